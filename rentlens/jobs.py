@@ -10,8 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlens.plans import reports, rental_reports
-from rentlens.sources import Catalog
+from rentlens.plans import (
+    approx,
+    catalog,
+    customers,
+    ml,
+    network,
+    quality,
+    rental_reports,
+    rentals,
+    reports,
+    revenue,
+    suite,
+)
+from rentlens.sources import RENTAL_TABLES, Catalog
+from rentlens.sources.tables import read_table, table_path
+from rentlens.sources.tablestore import TableStore
+from rentlens.streaming import feeds
 
 
 def _tables(spark: SparkSession, folder: str) -> Catalog:
@@ -96,3 +111,388 @@ def top_category_by_rental_hours(spark: SparkSession, folder: str) -> DataFrame:
     return rental_reports.top_category_by_rental_hours(
         t["rental"], t["inventory"], t["film_category"], t["category"], t["renter"], t["address"], t["city"]
     )
+
+
+# Catalog, cast and stock -----------------------------------------------------
+
+def films_by_replacement_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.films_by_replacement_cost(_tables(spark, folder)["film"])
+
+
+def top_stocked_films(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return catalog.top_stocked_films(t["inventory"], t["film"])
+
+
+def store_with_most_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.store_with_most_customers(_tables(spark, folder)["renter"])
+
+
+def actor_film_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return catalog.actor_film_pairs(t["actor"], t["film_actor"], t["film"])
+
+
+def film_title_search(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.film_title_search(_tables(spark, folder)["film"])
+
+
+def duplicate_titles_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.duplicate_titles_normalized(_tables(spark, folder)["film"])
+
+
+def actor_namesakes(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.actor_namesakes(_tables(spark, folder)["actor"])
+
+
+def renter_email_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.renter_email_duplicates(_tables(spark, folder)["renter"])
+
+
+def copies_per_film_store(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.copies_per_film_store(_tables(spark, folder)["inventory"])
+
+
+def rating_mix_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return catalog.rating_mix_per_store(t["inventory"], t["film"])
+
+
+def store_catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return catalog.store_catalog_coverage(t["inventory"], t["film"])
+
+
+def actor_category_mix(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return catalog.actor_category_mix(t["actor"], t["film_actor"], t["film_category"], t["category"])
+
+
+def film_catalog_wide(spark: SparkSession, folder: str, table: str = "film_catalog") -> DataFrame:
+    """Build the wide catalog, replace table ``table`` with it and return the stored table."""
+    t = _tables(spark, folder)
+    wide = catalog.film_catalog_wide(
+        t["film"], t["film_category"], t["category"], t["film_actor"], t["actor"], t["inventory"]
+    )
+    return TableStore(spark).overwrite(table, wide)
+
+
+def top_films_per_category_by_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return catalog.top_films_per_category_by_rentals(
+        t["rental"], t["inventory"], t["film"], t["film_category"], t["category"]
+    )
+
+
+# Rental activity -------------------------------------------------------------
+
+def daily_rentals_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return rentals.daily_rentals_per_store(t["rental"], t["inventory"])
+
+
+def peak_rental_hours(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return rentals.peak_rental_hours(t["rental"], t["inventory"])
+
+
+def rolling_7day_rentals_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return rentals.rolling_7day_rentals_per_store(t["rental"], t["inventory"])
+
+
+def overdue_returns(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return rentals.overdue_returns(t["rental"], t["inventory"], t["film"])
+
+
+def open_rentals_overdue_asof(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return rentals.open_rentals_overdue_asof(t["rental"], t["inventory"], t["film"])
+
+
+def idle_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return rentals.idle_inventory(t["inventory"], t["rental"])
+
+
+def inventory_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return rentals.inventory_utilization(t["rental"], t["inventory"])
+
+
+def unpaid_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return rentals.unpaid_rentals(t["rental"], t["payment"])
+
+
+def repeat_film_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return rentals.repeat_film_rentals(t["rental"], t["inventory"])
+
+
+def rental_arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    return rentals.rental_arrival_lateness(_tables(spark, folder)["rental"])
+
+
+def film_peak_concurrent_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return rentals.film_peak_concurrent_rentals(t["rental"], t["inventory"])
+
+
+def heavy_hitter_films(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return rentals.heavy_hitter_films(t["rental"], t["inventory"])
+
+
+def rental_sample_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return rentals.rental_sample_per_store(t["rental"], t["inventory"])
+
+
+# Revenue ---------------------------------------------------------------------
+
+def monthly_revenue_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return revenue.monthly_revenue_per_store(t["payment"], t["rental"], t["inventory"])
+
+
+def monthly_revenue_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return revenue.monthly_revenue_per_category(
+        t["payment"], t["rental"], t["inventory"], t["film_category"], t["category"]
+    )
+
+
+def store_running_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return revenue.store_running_revenue(t["payment"], t["rental"], t["inventory"])
+
+
+def revenue_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return revenue.revenue_per_city(t["payment"], t["renter"], t["address"], t["city"])
+
+
+def refunds_per_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.refunds_per_customer(_tables(spark, folder)["payment"])
+
+
+def top_customers_by_spend(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return revenue.top_customers_by_spend(t["renter"], t["payment"])
+
+
+def actor_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return revenue.actor_revenue(t["payment"], t["rental"], t["inventory"], t["film_actor"], t["actor"])
+
+
+def film_payback(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return revenue.film_payback(t["film"], t["inventory"], t["rental"], t["payment"])
+
+
+# Renters ---------------------------------------------------------------------
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return customers.customer_lifetime_value(t["renter"], t["rental"], t["payment"])
+
+
+def lapsed_customers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return customers.lapsed_customers(t["renter"], t["rental"])
+
+
+def customers_per_store_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customers_per_store_activity(_tables(spark, folder)["renter"])
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_cohort_retention(_tables(spark, folder)["rental"])
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return customers.customer_rfm_scores(t["renter"], t["rental"], t["payment"])
+
+
+def customer_rental_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_rental_sessions(_tables(spark, folder)["rental"])
+
+
+# Networks --------------------------------------------------------------------
+
+def co_actor_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return network.co_actor_pairs(_tables(spark, folder)["film_actor"])
+
+
+def actor_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    return network.actor_connected_components(_tables(spark, folder)["film_actor"])
+
+
+def actor_degrees_of_separation(spark: SparkSession, folder: str) -> DataFrame:
+    return network.actor_degrees_of_separation(_tables(spark, folder)["film_actor"])
+
+
+def actor_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return network.actor_pagerank(_tables(spark, folder)["film_actor"])
+
+
+def film_co_rental_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return network.film_co_rental_pairs(t["rental"], t["inventory"])
+
+
+def similar_films_by_renters(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return network.similar_films_by_renters(t["rental"], t["inventory"])
+
+
+def similar_films_minhash(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return network.similar_films_minhash(t["rental"], t["inventory"])
+
+
+# Distributions ---------------------------------------------------------------
+
+def approx_distinct_renters_per_film(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return approx.approx_distinct_renters_per_film(t["rental"], t["inventory"])
+
+
+def approx_daily_active_renters(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_daily_active_renters(_tables(spark, folder)["rental"])
+
+
+def approx_rental_hours_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return approx.approx_rental_hours_quantiles(t["rental"], t["inventory"], t["film_category"], t["category"])
+
+
+def category_rental_hours_median(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return approx.category_rental_hours_median(t["rental"], t["inventory"], t["film_category"], t["category"])
+
+
+# Models ----------------------------------------------------------------------
+
+def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return ml.customer_segments_kmeans(t["renter"], t["rental"], t["payment"])
+
+
+def late_return_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return ml.late_return_classifier(t["rental"], t["inventory"], t["film"], t["renter"])
+
+
+def film_recommendations_als(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return ml.film_recommendations_als(t["rental"], t["inventory"], t["film"])
+
+
+def store_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return ml.store_demand_forecast(t["rental"], t["inventory"])
+
+
+def renter_churn_scores(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return ml.renter_churn_scores(t["renter"], t["rental"], t["payment"])
+
+
+# Cleaning, checks and loading ------------------------------------------------
+
+def film_drop_blank_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.film_drop_blank_rows(_tables(spark, folder)["film"])
+
+
+def film_query_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.film_query_extract(_tables(spark, folder)["film"])
+
+
+def payment_dedup(spark: SparkSession, folder: str, table: str = "payment_unique") -> DataFrame:
+    """Write the deduplicated payments to ``table`` and return the stored table."""
+    return TableStore(spark).overwrite(table, quality.payment_dedup(_tables(spark, folder)["payment"]))
+
+
+def rental_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the rental feed into a current-state table kept for this folder and return its rows.
+
+    Running the job again over the same folder merges the same rows and
+    leaves the table unchanged.
+    """
+    source = table_path(folder, "rental")
+    table, _ = feeds.stream_names(spark, "rental_current", source)
+    quality.upsert_current_state(_tables(spark, folder)["rental"], table)
+    return quality.current_state_table(spark, table).select(*quality.RENTAL_COLUMNS)
+
+
+def rental_validate_quarantine(
+    spark: SparkSession, folder: str, clean_table: str = "rental_clean", quarantine_table: str = "rental_quarantine"
+) -> DataFrame:
+    """Split the rental rows into a clean and a quarantine table; return the quarantined rows."""
+    t = _tables(spark, folder)
+    quality.split_validated(
+        quality.rental_validation(t["rental"], t["inventory"], t["renter"]), clean_table, quarantine_table
+    )
+    return TableStore(spark).read(quarantine_table).select("rental_id", "last_update", "reason")
+
+
+def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.referential_integrity_report(_tables(spark, folder))
+
+
+def catalog_table_load(spark: SparkSession, folder: str, prefix: str = "snapshot_") -> DataFrame:
+    """Load all twelve tables, write one snapshot table each and return the rows stored per table."""
+    t = _tables(spark, folder)
+    return suite.snapshot_tables(spark, {name: t[name] for name in RENTAL_TABLES}, prefix)
+
+
+def report_suite_run(spark: SparkSession, folder: str, prefix: str = "report_") -> DataFrame:
+    """Load the ten catalog tables once, write the eight reports and return their row counts."""
+    tables = {name: read_table(spark, folder, name, check=False) for name in suite.REPORT_COLUMNS}
+    return suite.run_report_suite(spark, tables, prefix)
+
+
+# Streams (run until the feed is drained, then return the maintained table) ----
+
+def rental_stream_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    source = table_path(folder, "rental")
+    prefix, checkpoint = feeds.stream_names(spark, "rental_stream_current_state", source)
+    feeds.rental_current_state_stream(spark, source, checkpoint, prefix).awaitTermination()
+    return feeds.read_table(spark, prefix).select(*quality.RENTAL_COLUMNS)
+
+
+def rental_stream_store_day_counts(spark: SparkSession, folder: str) -> DataFrame:
+    source = table_path(folder, "rental")
+    prefix, checkpoint = feeds.stream_names(spark, "rental_stream_store_day_counts", source)
+    inventory = _tables(spark, folder)["inventory"]
+    feeds.rental_store_day_counts(spark, source, inventory, checkpoint, prefix).awaitTermination()
+    return feeds.read_table(spark, f"{prefix}_counts")
+
+
+def open_rentals_stream_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    source = table_path(folder, "rental")
+    prefix, checkpoint = feeds.stream_names(spark, "open_rentals_stream_per_store", source)
+    inventory = _tables(spark, folder)["inventory"]
+    feeds.open_rentals_per_store(spark, source, inventory, checkpoint, prefix).awaitTermination()
+    return feeds.read_table(spark, f"{prefix}_open")
+
+
+def payment_stream_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
+    source = table_path(folder, "payment")
+    prefix, checkpoint = feeds.stream_names(spark, "payment_stream_customer_totals", source)
+    feeds.payment_customer_totals(spark, source, checkpoint, prefix).awaitTermination()
+    return feeds.read_table(spark, prefix).select("customer_id", "payments", "total")
+
+
+def late_rental_versions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    source = table_path(folder, "rental")
+    prefix, checkpoint = feeds.stream_names(spark, "late_rental_versions_stream", source)
+    feeds.late_rental_versions(
+        spark, source, checkpoint, f"{prefix}_late", f"{prefix}_main"
+    ).awaitTermination()
+    return feeds.read_table(spark, f"{prefix}_late").select("rental_id", "last_update", "delay_hours").distinct()
