@@ -135,7 +135,7 @@ def late_return_examples(rental: DataFrame, inventory: DataFrame, film: DataFram
         F.coalesce(F.col("replacement_cost").cast("double"), F.lit(0.0)).alias("f_cost"),
         F.hour("rental_date").cast("double").alias("f_hour"),
         F.dayofweek("rental_date").cast("double").alias("f_weekday"),
-        (F.col("active") == 1).cast("double").alias("f_active"),
+        F.coalesce(F.col("active") == 1, F.lit(False)).cast("double").alias("f_active"),
         F.coalesce(F.col("rental_duration") == 3, F.lit(False)).cast("double").alias("f_short"),
     )
 
