@@ -174,7 +174,9 @@ def film_catalog_wide(spark: SparkSession, folder: str, table: str = "film_catal
     wide = catalog.film_catalog_wide(
         t["film"], t["film_category"], t["category"], t["film_actor"], t["actor"], t["inventory"]
     )
-    return TableStore(spark).overwrite(table, wide)
+    store = TableStore(spark)
+    store.overwrite(table, wide)
+    return store.read(table)
 
 
 def top_films_per_category_by_rentals(spark: SparkSession, folder: str) -> DataFrame:
@@ -415,7 +417,9 @@ def film_query_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_dedup(spark: SparkSession, folder: str, table: str = "payment_unique") -> DataFrame:
     """Write the deduplicated payments to ``table`` and return the stored table."""
-    return TableStore(spark).overwrite(table, quality.payment_dedup(_tables(spark, folder)["payment"]))
+    store = TableStore(spark)
+    store.overwrite(table, quality.payment_dedup(_tables(spark, folder)["payment"]))
+    return store.read(table)
 
 
 def rental_current_state(spark: SparkSession, folder: str) -> DataFrame:

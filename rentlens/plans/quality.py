@@ -81,7 +81,7 @@ def upsert_current_state(
     version: str = "last_update",
     block_size: int = 100_000,
     store: TableStore | None = None,
-) -> DataFrame:
+) -> None:
     """Merge row versions into a current-state table keyed by ``key``; the newest version wins.
 
     The table is partitioned by ``id_block = floor(key / block_size)``. A merge
@@ -90,23 +90,24 @@ def upsert_current_state(
     partition overwrite). Because the newest version always wins and equal
     versions are identical, merging batches in any order or merging the same
     rows again gives the same table. Feeds that arrive roughly in key order
-    touch few blocks per merge. Returns the stored table.
+    touch few blocks per merge.
     """
     tables = store or TableStore(versions.sparkSession)
     incoming = newest_versions(versions, key, version).withColumn(
         "id_block", F.floor(F.col(key) / F.lit(block_size))
     )
     if not tables.exists(table):
-        return tables.overwrite(table, incoming, ["id_block"])
+        tables.overwrite(table, incoming, ["id_block"])
+        return
     current = tables.read(table)
     blocks = [row[0] for row in incoming.select("id_block").distinct().collect()]
     if not blocks:
-        return current
+        return
     touched = current.where(F.col("id_block").isin(blocks))
     merged = newest_versions(touched.unionByName(incoming.select(*current.columns)), key, version)
     # Detach the merged rows from the files they were read from before those files are replaced.
     merged = cut_lineage(merged.select(*current.columns))
-    return tables.overwrite_partitions(table, merged, ["id_block"])
+    tables.overwrite_partitions(table, merged, ["id_block"])
 
 
 def current_state_table(spark, table: str, store: TableStore | None = None) -> DataFrame:

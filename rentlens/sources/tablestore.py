@@ -34,22 +34,24 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace the whole table with ``df``."""
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return self._register(name)
+        self._register(name)
 
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace only the partitions that ``df`` has rows for; create the table if needed."""
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return self._register(name)
+        self._register(name)
 
-    def _register(self, name: str) -> DataFrame:
+    def _register(self, name: str) -> None:
+        """Make ``name`` visible in the session catalog once the folder holds data."""
+        if not self.exists(name):
+            return
         location = self.path(name).replace("'", "\\'")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` USING parquet LOCATION '{location}'")
         self.spark.catalog.refreshTable(name)
-        return self.read(name)

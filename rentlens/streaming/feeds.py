@@ -113,7 +113,9 @@ def rental_store_day_counts(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         merge_with_deltas(batch, batch_id, state, deltas, contribution, ["store_id", "rental_day"])
-        TableStore(spark).overwrite(counts, totals_from_deltas(spark, deltas, ["store_id", "rental_day"], "rentals"))
+        empty = contribution(spark.createDataFrame([], RENTAL_SCHEMA))
+        totals = totals_from_deltas(spark, deltas, ["store_id", "rental_day"], "rentals", empty)
+        TableStore(spark).overwrite(counts, totals)
 
     stream = stream_table(spark, source, RENTAL_SCHEMA, max_files_per_trigger)
     return _start(stream, each, checkpoint, f"store_day_{table_prefix}", available_now, interval)
@@ -140,7 +142,9 @@ def open_rentals_per_store(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         merge_with_deltas(batch, batch_id, state, deltas, contribution, ["store_id"])
-        TableStore(spark).overwrite(result, totals_from_deltas(spark, deltas, ["store_id"], "open_rentals"))
+        empty = contribution(spark.createDataFrame([], RENTAL_SCHEMA))
+        totals = totals_from_deltas(spark, deltas, ["store_id"], "open_rentals", empty)
+        TableStore(spark).overwrite(result, totals)
 
     stream = stream_table(spark, source, RENTAL_SCHEMA, max_files_per_trigger)
     return _start(stream, each, checkpoint, f"open_{table_prefix}", available_now, interval)

@@ -71,10 +71,18 @@ def merge_with_deltas(
     upsert_current_state(batch, state_table, key, version, store=tables)
 
 
-def totals_from_deltas(spark: SparkSession, delta_table: str, group_cols: Sequence[str], value_name: str) -> DataFrame:
-    """Sum of logged deltas per group, keeping groups whose total is positive."""
+def totals_from_deltas(
+    spark: SparkSession, delta_table: str, group_cols: Sequence[str], value_name: str, empty: DataFrame
+) -> DataFrame:
+    """Sum of logged deltas per group, keeping groups whose total is positive.
+
+    ``empty`` has the shape of a contribution (``group_cols`` and ``weight``)
+    and stands in for the log while no batch has logged a change yet.
+    """
+    tables = TableStore(spark)
+    log = tables.read(delta_table) if tables.exists(delta_table) else empty
     return (
-        TableStore(spark).read(delta_table)
+        log
         .groupBy(*group_cols)
         .agg(F.sum("weight").cast("bigint").alias(value_name))
         .where(F.col(value_name) > 0)
