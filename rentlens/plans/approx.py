@@ -19,13 +19,25 @@ from rentlens.operators import order_statistics
 from rentlens.plans.common import current_rentals, film_category_names, rentals_with_copy
 
 
-def approx_distinct_renters_per_film(rental: DataFrame, inventory: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct renters per film (relative standard deviation ``rsd``)."""
+def approx_distinct_renters_per_film(rental: DataFrame, inventory: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct renters per film from mergeable HyperLogLog sketches.
+
+    One sketch of renters is built per rented copy, so only one row per copy
+    (not one per rental) meets the inventory table; the copies' sketches are
+    then unioned per film. With ``lg_config_k = 14`` the relative error is
+    below 1 % (about 0.8 % standard error), and small sets are counted
+    exactly.
+    """
+    per_copy = (
+        current_rentals(rental)
+        .groupBy("inventory_id")
+        .agg(F.hll_sketch_agg("customer_id", lg_config_k).alias("_sketch"))
+    )
     return (
-        rentals_with_copy(rental, inventory)
-        .where(F.col("film_id").isNotNull())
+        per_copy.join(inventory.select("inventory_id", "film_id").where(F.col("film_id").isNotNull()), "inventory_id")
         .groupBy("film_id")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("renters_estimate"))
+        .agg(F.hll_union_agg("_sketch").alias("_sketch"))
+        .select("film_id", F.hll_sketch_estimate("_sketch").cast("double").alias("renters_estimate"))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions import full_name, normalized_text, trimmed_lower
 from rentlens.operators import top_k, top_k_with_ties
-from rentlens.plans.common import distinct_links, film_category_names, rentals_with_copy
+from rentlens.plans.common import distinct_links, film_category_names, rentals_per_film
 
 
 def films_by_replacement_cost(film: DataFrame) -> DataFrame:
@@ -272,7 +272,7 @@ def top_films_per_category_by_rentals(
     places: int = 3,
 ) -> DataFrame:
     """The most rented films in each category name, keeping ties (rank at most ``places``)."""
-    per_film = rentals_with_copy(rental, inventory).groupBy("film_id").agg(F.count("*").alias("rentals"))
+    per_film = rentals_per_film(rental, inventory).where(F.col("film_id").isNotNull())
     in_category = per_film.join(film_category_names(film_category, category), "film_id")
     best = top_k_with_ties(in_category, places, [F.desc("rentals")], partition_by=["category_name"])
     titles = film.where(F.col("film_id").isNotNull()).select("film_id", "title")

@@ -19,6 +19,20 @@ def rentals_with_copy(rental: DataFrame, inventory: DataFrame) -> DataFrame:
     return current_rentals(rental).join(copies, "inventory_id")
 
 
+def rentals_per_film(rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Current rentals per film_id (copies with a NULL film_id form one NULL group).
+
+    Rentals are counted per copy first, so only one row per rented copy -
+    not one per rental - meets the inventory table.
+    """
+    per_copy = current_rentals(rental).groupBy("inventory_id").agg(F.count("*").alias("_rentals"))
+    return (
+        per_copy.join(inventory.select("inventory_id", "film_id"), "inventory_id")
+        .groupBy("film_id")
+        .agg(F.sum("_rentals").alias("rentals"))
+    )
+
+
 def unique_payments(payment: DataFrame) -> DataFrame:
     """One row per payment_id (rows sharing an id are identical copies)."""
     return dedup_by_key(payment, "payment_id")

@@ -19,6 +19,7 @@ from rentlens.plans.common import (
     distinct_links,
     film_category_names,
     payment_copies,
+    rentals_per_film,
 )
 from rentlens.plans.reports import city_activity
 
@@ -27,18 +28,11 @@ def top_actors_by_rental_count(
     rental: DataFrame, inventory: DataFrame, film_actor: DataFrame, actor: DataFrame, limit: int = 10
 ) -> DataFrame:
     """Actors whose films were rented most, counted in distinct rentals."""
-    rentals_per_film = (
-        current_rentals(rental)
-        .select("inventory_id")
-        .join(inventory.select("inventory_id", "film_id"), "inventory_id")
-        .groupBy("film_id")
-        .agg(F.count("*").alias("_rentals"))
-    )
     per_actor = (
         distinct_links(film_actor)
-        .join(rentals_per_film, "film_id")
+        .join(rentals_per_film(rental, inventory), "film_id")
         .groupBy("actor_id")
-        .agg(F.sum("_rentals").alias("rental_count"))
+        .agg(F.sum("rentals").alias("rental_count"))
     )
     named = per_actor.join(actor.select("actor_id", "first_name", "last_name"), "actor_id")
     best = top_k(named, limit, [F.desc("rental_count"), F.asc("actor_id")])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rentlens.functions import calendar_day, hours_between, micros_between, month_start
 from rentlens.functions.columns import MICROS_PER_HOUR
 from rentlens.operators import group_prefix_sums, top_k
-from rentlens.plans.common import current_rentals, rentals_with_copy
+from rentlens.plans.common import current_rentals, rentals_per_film, rentals_with_copy
 
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 DEFAULT_AS_OF = "2027-01-01 00:00:00"
@@ -324,10 +324,9 @@ def heavy_hitter_films(rental: DataFrame, inventory: DataFrame, k: int = 20) ->
     meet any error bound a one-pass sketch would promise.
     """
     counts = (
-        rentals_with_copy(rental, inventory)
+        rentals_per_film(rental, inventory)
         .where(F.col("film_id").isNotNull())
-        .groupBy("film_id")
-        .agg(F.count("*").alias("rentals_estimate"))
+        .select("film_id", F.col("rentals").alias("rentals_estimate"))
     )
     return top_k(counts, k, [F.desc("rentals_estimate"), F.asc("film_id")])
 
