@@ -16,6 +16,7 @@ from rentlens.plans import (
     customers,
     ml,
     network,
+    primitives,
     quality,
     rental_reports,
     rentals,
@@ -500,3 +501,103 @@ def late_rental_versions_stream(spark: SparkSession, folder: str) -> DataFrame:
         spark, source, checkpoint, f"{prefix}_late", f"{prefix}_main"
     ).awaitTermination()
     return feeds.read_table(spark, f"{prefix}_late").select("rental_id", "last_update", "delay_hours").distinct()
+
+
+# Single operators ------------------------------------------------------------
+
+def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.project_columns(_tables(spark, folder)["film"])
+
+
+def alias_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.alias_columns(_tables(spark, folder)["category"])
+
+
+def rename_column(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.rename_column(_tables(spark, folder)["film"])
+
+
+def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.filter_equals(_tables(spark, folder)["category"])
+
+
+def filter_like_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.filter_like_prefix(_tables(spark, folder)["film"])
+
+
+def filter_like_contains(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.filter_like_contains(_tables(spark, folder)["film"])
+
+
+def drop_all_null_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.film_drop_blank_rows(_tables(spark, folder)["film"])
+
+
+def join_inner(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return primitives.join_inner(t["film_category"], t["category"])
+
+
+def join_then_filter(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return primitives.join_then_filter(t["film"], t["film_actor"])
+
+
+def join_left_anti(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return primitives.join_left_anti(t["film"], t["inventory"])
+
+
+def join_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return primitives.join_bridge(t["actor"], t["film_actor"], t["film"])
+
+
+def join_snowflake_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.join_snowflake_fanout(*_pair_tables(_tables(spark, folder)))
+
+
+def group_count(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.group_count(_tables(spark, folder)["inventory"])
+
+
+def group_sum_integer(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return primitives.group_sum_integer(t["film"], t["film_actor"])
+
+
+def group_sum_decimal(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return primitives.group_sum_decimal(t["film"], t["film_category"])
+
+
+def group_conditional_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.group_conditional_counts(_tables(spark, folder)["renter"])
+
+
+def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.distinct_rows(_tables(spark, folder)["film"])
+
+
+def sort_descending(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.sort_descending(_tables(spark, folder)["film"])
+
+
+def sort_by_hidden_key(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.sort_by_hidden_key(_tables(spark, folder)["film"])
+
+
+def top_k(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.top_k_copies(_tables(spark, folder)["inventory"])
+
+
+def top_one(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.top_one(_tables(spark, folder)["renter"])
+
+
+def concat_strings(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.concat_strings(_tables(spark, folder)["actor"])
+
+
+def case_when(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.case_when(_tables(spark, folder)["renter"])
