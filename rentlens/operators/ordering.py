@@ -12,6 +12,10 @@ every group across partitions instead:
 3. each task computes running totals inside its own range, and the totals of
    earlier ranges of the same group are added from a summary that holds one
    row per (range, group).
+
+The range-partitioned histogram is checkpointed together with its range
+number, so the running totals and the summary read the same stored ranges and
+the upstream plan is not evaluated twice.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentlens.operators.lineage import cut_lineage
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -59,7 +65,9 @@ def group_prefix_sums(
     groups = list(group_cols)
     n = _partitions(df, partitions)
     hist = df.groupBy(*groups, order_col).agg(F.sum(weight_col).alias("weight"))
-    ranged = hist.repartitionByRange(n, *groups, order_col).withColumn("_range", F.spark_partition_id())
+    ranged = cut_lineage(
+        hist.repartitionByRange(n, *groups, order_col).withColumn("_range", F.spark_partition_id())
+    )
 
     in_range = ["_range", *groups]
     running = Window.partitionBy(*in_range).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)

@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.functions import calendar_day, micros_between, month_start
-from rentlens.operators import smaller_counts
+from rentlens.functions import micros_between, month_start
+from rentlens.operators import cut_lineage, smaller_counts
 from rentlens.plans.common import current_rentals, unique_payments
 from rentlens.plans.rentals import DEFAULT_AS_OF, MICROS_PER_DAY
 
@@ -165,8 +165,10 @@ def customer_rfm_scores(
     A score is ``1 + floor(5 * (renters strictly worse) / n)``. The counts of
     strictly smaller values come from the skew-safe ranking operator rather
     than from a window over the whole table, which would run in one task.
+    The per-renter features (one row per renter) are checkpointed once and
+    ranked three times.
     """
-    base = rfm_features(renter, rental, payment, as_of)
+    base = cut_lineage(rfm_features(renter, rental, payment, as_of))
     n = base.select(F.count("*")).scalar()
     ranked = smaller_counts(base, "frequency", out_col="_f_below")
     ranked = smaller_counts(ranked, "monetary", out_col="_m_below")
@@ -204,46 +206,53 @@ FROM b
 """
 
 
-def customer_rental_sessions(rental: DataFrame, gap_hours: float = 2.0) -> DataFrame:
+def customer_rental_sessions(rental: DataFrame, gap_hours: float = 2.0, partitions: int | None = None) -> DataFrame:
     """Each renter's rentals grouped into visits separated by more than ``gap_hours``.
 
     A window over all of a customer's rentals would put the house account in
-    one task. Instead rentals are windowed per (customer, calendar day), which
-    bounds every window partition by one customer-day; the last rental time
-    of earlier days and the last visit start of earlier days come from a
-    small per-(customer, day) summary carried forward with a window whose
-    partition holds at most one row per day. Visits are then aggregated by
+    one task. Instead the current rentals are range-partitioned on
+    (customer, rental time) and checkpointed with their range number, so even
+    a customer holding a third of all rentals is cut into consecutive time
+    ranges spread over many tasks. Windows run per (range, customer); what a
+    range needs from the ranges before it - the customer's previous rental
+    time and the start of the visit still open - comes from a summary with
+    one row per (range, customer). Visits are then aggregated by
     (customer, visit start) with a map-side partial step.
     """
     gap = int(round(gap_hours * 3_600_000_000))
-    rentals = current_rentals(rental).select(
-        "customer_id", "rental_date", calendar_day("rental_date").alias("_day")
+    n = partitions or int(rental.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = cut_lineage(
+        current_rentals(rental)
+        .select("customer_id", "rental_date")
+        .repartitionByRange(n, "customer_id", "rental_date")
+        .withColumn("_range", F.spark_partition_id())
     )
-    by_day = Window.partitionBy("customer_id", "_day").orderBy("rental_date")
-    local = rentals.withColumn("_prev_same_day", F.lag("rental_date").over(by_day))
-
-    days = rentals.groupBy("customer_id", "_day").agg(F.max("rental_date").alias("_day_last"))
-    over_days = Window.partitionBy("customer_id").orderBy("_day")
-    days = days.withColumn("_prev_day_last", F.lag("_day_last").over(over_days))
-
-    flagged = local.join(days.select("customer_id", "_day", "_prev_day_last"), ["customer_id", "_day"]).withColumn(
-        "_prev", F.coalesce("_prev_same_day", "_prev_day_last")
-    ).withColumn(
-        "_starts", F.col("_prev").isNull() | (micros_between(F.col("_prev"), F.col("rental_date")) > F.lit(gap))
+    in_range = Window.partitionBy("_range", "customer_id").orderBy("rental_date")
+    over_ranges = Window.partitionBy("customer_id").orderBy("_range")
+
+    ends = ranged.groupBy("_range", "customer_id").agg(F.max("rental_date").alias("_range_last"))
+    ends = ends.withColumn("_prev_range_last", F.lag("_range_last").over(over_ranges))
+    flagged = (
+        ranged.withColumn("_prev_here", F.lag("rental_date").over(in_range))
+        .join(ends.select("_range", "customer_id", "_prev_range_last"), ["_range", "customer_id"])
+        .withColumn("_prev", F.coalesce("_prev_here", "_prev_range_last"))
+        .withColumn(
+            "_start",
+            F.when(
+                F.col("_prev").isNull() | (micros_between(F.col("_prev"), F.col("rental_date")) > F.lit(gap)),
+                F.col("rental_date"),
+            ),
+        )
+        # a RANGE frame treats rentals at the same instant alike, whatever their order
+        .withColumn("_local_start", F.max("_start").over(in_range.rangeBetween(Window.unboundedPreceding, 0)))
     )
-    starts = flagged.withColumn("_start", F.when(F.col("_starts"), F.col("rental_date")))
-    running = by_day.rowsBetween(Window.unboundedPreceding, 0)
-    starts = starts.withColumn("_local_start", F.max("_start").over(running))
-
-    day_starts = starts.groupBy("customer_id", "_day").agg(F.max("_start").alias("_day_start"))
-    carried = day_starts.withColumn(
+    opened = flagged.groupBy("_range", "customer_id").agg(F.max("_start").alias("_range_start"))
+    carried = opened.withColumn(
         "_carried_start",
-        F.last("_day_start", ignorenulls=True).over(over_days.rowsBetween(Window.unboundedPreceding, -1)),
-    )
-    sessions = starts.join(carried.select("customer_id", "_day", "_carried_start"), ["customer_id", "_day"]).withColumn(
-        "session_start", F.coalesce("_local_start", "_carried_start")
+        F.last("_range_start", ignorenulls=True).over(over_ranges.rowsBetween(Window.unboundedPreceding, -1)),
     )
-    return sessions.groupBy("customer_id", "session_start").agg(
+    sessions = flagged.join(carried.select("_range", "customer_id", "_carried_start"), ["_range", "customer_id"])
+    return sessions.groupBy("customer_id", F.coalesce("_local_start", "_carried_start").alias("session_start")).agg(
         F.max("rental_date").alias("session_end"), F.count("*").alias("rentals")
     )
 
@@ -257,7 +266,7 @@ o AS (
   FROM current_rental WINDOW w AS (PARTITION BY customer_id ORDER BY rental_date)
 ),
 s AS (SELECT *, sum(starts) OVER (PARTITION BY customer_id ORDER BY rental_date
-                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM o)
+                                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM o)
 SELECT customer_id, min(rental_date) AS session_start, max(rental_date) AS session_end, count(*) AS rentals
 FROM s GROUP BY customer_id, session_no
 """

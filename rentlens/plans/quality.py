@@ -196,20 +196,32 @@ def referential_integrity_report(
 ) -> DataFrame:
     """Per relation ``child.column``: child rows, NULL references and references to no parent row.
 
-    Each relation is one aggregate over the child left-joined to the parent's
-    distinct ids; the fourteen aggregates are unioned into one result.
+    Child references are first counted per distinct value (a map-side
+    partial aggregate), so a value held by a third of the rows reaches the
+    join as one row; the counts are then left-joined to the parent's
+    distinct ids. The fourteen results are unioned into one.
     """
     parts = []
     for child, column, parent in relations:
         parent_ids = tables[parent].select(F.col(column).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
         parent_ids = parent_ids.withColumn("_found", F.lit(True))
-        refs = tables[child].select(F.col(column).alias("_ref")).join(parent_ids, "_ref", "left")
+        refs = (
+            tables[child].groupBy(F.col(column).alias("_ref")).agg(F.count("*").alias("_rows"))
+            .join(parent_ids, "_ref", "left")
+        )
         parts.append(
             refs.agg(
-                F.count("*").alias("child_rows"),
-                F.count_if(F.col("_ref").isNull()).alias("null_refs"),
-                F.count_if(F.col("_ref").isNotNull() & F.col("_found").isNull()).alias("orphan_refs"),
-            ).select(F.lit(f"{child}.{column}").alias("relation"), "child_rows", "null_refs", "orphan_refs")
+                F.sum("_rows").alias("child_rows"),
+                F.sum(F.when(F.col("_ref").isNull(), F.col("_rows")).otherwise(F.lit(0))).alias("null_refs"),
+                F.sum(
+                    F.when(F.col("_ref").isNotNull() & F.col("_found").isNull(), F.col("_rows")).otherwise(F.lit(0))
+                ).alias("orphan_refs"),
+            ).select(
+                F.lit(f"{child}.{column}").alias("relation"),
+                F.coalesce(F.col("child_rows"), F.lit(0)).cast("bigint").alias("child_rows"),
+                F.coalesce(F.col("null_refs"), F.lit(0)).cast("bigint").alias("null_refs"),
+                F.coalesce(F.col("orphan_refs"), F.lit(0)).cast("bigint").alias("orphan_refs"),
+            )
         )
     return reduce(DataFrame.unionByName, parts)
 
