@@ -1,9 +1,9 @@
 """Approximate and exact distribution summaries of rentals.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) and
-quantiles use Greenwald-Khanna summaries (``percentile_approx``); both are
-aggregate buffers of fixed size that merge map-side, so their cost does not
-depend on how skewed the groups are. The exact median is computed with the
+Distinct counts use mergeable HyperLogLog sketches (``hll_sketch_agg`` and
+``hll_union_agg``) and quantiles use Greenwald-Khanna summaries
+(``percentile_approx``); both are aggregate buffers of bounded size that
+merge map-side, so their cost does not depend on how skewed the groups are. The exact median is computed with the
 skew-safe order-statistics operator instead of an aggregate that holds every
 value of a group in one buffer.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rentlens.functions import calendar_day, micros_between
 from rentlens.functions.columns import MICROS_PER_HOUR
 from rentlens.operators import order_statistics
-from rentlens.plans.common import current_rentals, film_category_names, rentals_with_copy
+from rentlens.plans.common import current_rentals, film_category_names
 
 
 def approx_distinct_renters_per_film(rental: DataFrame, inventory: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -41,12 +41,17 @@ def approx_distinct_renters_per_film(rental: DataFrame, inventory: DataFrame, lg
     )
 
 
-def approx_daily_active_renters(rental: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct renters per calendar day of rental_date."""
+def approx_daily_active_renters(rental: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct renters per calendar day of rental_date.
+
+    A DataSketches HyperLogLog sketch per day (about 0.4 % standard error at
+    ``lg_config_k = 16``) keeps small days in a compact exact list and only
+    grows to its full size on busy days, so partial aggregates stay small.
+    """
     return (
         current_rentals(rental)
         .groupBy(calendar_day("rental_date").alias("rental_day"))
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("double").alias("active_estimate"))
     )
 
 

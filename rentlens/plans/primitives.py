@@ -222,13 +222,18 @@ SELECT film_id, replacement_cost FROM film ORDER BY replacement_cost DESC NULLS
 """
 
 
-def sort_by_hidden_key(film: DataFrame, limit: int = 20) -> DataFrame:
-    """The first ``limit`` titles in film id order (NULL ids first); the id is not output."""
-    ordered = top_k(film.select("film_id", "title"), limit, [F.asc_nulls_first("film_id"), F.asc_nulls_last("title")])
+def sort_by_hidden_key(film: DataFrame, limit: int | None = None) -> DataFrame:
+    """Titles in film id order (NULL ids first); the id orders the rows but is not output.
+
+    ``limit`` keeps only the first rows, for display.
+    """
+    order = [F.asc_nulls_first("film_id"), F.asc_nulls_last("title")]
+    films = film.select("film_id", "title")
+    ordered = top_k(films, limit, order) if limit is not None else films.orderBy(*order)
     return ordered.select("title")
 
 
-SORT_BY_HIDDEN_KEY_SQL = "SELECT title FROM film ORDER BY film_id NULLS FIRST, title NULLS LAST LIMIT 20"
+SORT_BY_HIDDEN_KEY_SQL = "SELECT title FROM film ORDER BY film_id NULLS FIRST, title NULLS LAST"
 
 
 def top_one(renter: DataFrame) -> DataFrame:
