@@ -11,6 +11,7 @@ from rentlens.sources.tables import (
 from rentlens.sources.jdbc import (
     JdbcSource,
     postgres_url,
+    slice_options,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "require_columns",
     "JdbcSource",
     "postgres_url",
+    "slice_options",
 ]

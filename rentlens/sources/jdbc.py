@@ -23,6 +23,24 @@ def postgres_url(host: str, port: int | str, dbname: str) -> str:
     return f"jdbc:postgresql://{host}:{port}/{dbname}"
 
 
+def slice_options(column: str, lowest, highest, slices: int) -> dict[str, str]:
+    """Reader options that split a table into ``slices`` ranges of ``column``.
+
+    Spark turns them into one ``WHERE`` range per task; the first range also
+    takes NULLs and values below ``lowest``, the last values above
+    ``highest``, so no row is lost. Returns no options when a split is
+    pointless (one slice, no bounds, or a single value).
+    """
+    if slices <= 1 or lowest is None or highest is None or highest <= lowest:
+        return {}
+    return {
+        "partitionColumn": column,
+        "lowerBound": str(lowest),
+        "upperBound": str(highest + 1),
+        "numPartitions": str(min(slices, highest - lowest + 1)),
+    }
+
+
 @dataclass(frozen=True)
 class JdbcSource:
     """One set of connection settings shared by every table read.
@@ -81,13 +99,7 @@ class JdbcSource:
             if column is None:
                 column = reader.load().columns[0]
             lo, hi = self.bounds(spark, table, column)
-            if lo is not None and hi is not None and hi > lo:
-                reader = (
-                    reader.option("partitionColumn", column)
-                    .option("lowerBound", str(lo))
-                    .option("upperBound", str(hi + 1))
-                    .option("numPartitions", str(slices))
-                )
+            reader = reader.options(**slice_options(column, lo, hi, slices))
         df = reader.load()
         return require_columns(df, table) if check else df
 

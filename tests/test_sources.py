@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rentlens.plans import quality, suite
-from rentlens.sources import Catalog, JdbcSource, MissingColumnError, postgres_url, require_columns
+from rentlens.sources import Catalog, JdbcSource, MissingColumnError, postgres_url, require_columns, slice_options
 from rentlens.sources.tablestore import TableStore
 
 
@@ -63,3 +63,13 @@ def test_upsert_is_idempotent_and_order_free(spark, sf001):
     got = quality.current_state_table(spark, "t_upsert").select(*quality.RENTAL_COLUMNS)
     expected = quality.rental_current_state(rental)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_slice_options_cover_the_whole_key_range():
+    assert slice_options("film_id", 1, 1000, 8) == {
+        "partitionColumn": "film_id", "lowerBound": "1", "upperBound": "1001", "numPartitions": "8",
+    }
+    assert slice_options("film_id", 5, 7, 16)["numPartitions"] == "3"
+    assert slice_options("film_id", None, None, 8) == {}
+    assert slice_options("film_id", 4, 4, 8) == {}
+    assert slice_options("film_id", 1, 1000, 1) == {}
