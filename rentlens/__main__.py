@@ -1,7 +1,7 @@
 """Run one query over a folder of rental tables from the command line.
 
-    spark-submit -m rentlens films_per_category /data/rentals --show 20
-    python -m rentlens top_category_by_revenue /data/rentals --out /data/reports/revenue
+    python -m rentlens films_per_category /data/rentals --show 20
+    spark-submit --py-files rentlens.zip rentlens/__main__.py top_category_by_revenue /data/rentals --out /data/reports/revenue
 
 ``--out`` writes the result as Parquet; otherwise the first rows are shown.
 ``--list`` prints the query names.
