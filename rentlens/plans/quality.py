@@ -79,18 +79,25 @@ def upsert_current_state(
     table: str,
     key: str = "rental_id",
     version: str = "last_update",
-    block_size: int = 100_000,
+    block_size: int = 1_000_000,
     store: TableStore | None = None,
+    listed_blocks: int = 10_000,
 ) -> None:
     """Merge row versions into a current-state table keyed by ``key``; the newest version wins.
 
     The table is partitioned by ``id_block = floor(key / block_size)``. A merge
-    reads only the blocks the incoming rows touch, keeps the newest version
-    per key over old and new rows, and replaces just those blocks (dynamic
-    partition overwrite). Because the newest version always wins and equal
-    versions are identical, merging batches in any order or merging the same
-    rows again gives the same table. Feeds that arrive roughly in key order
-    touch few blocks per merge.
+    reads only the blocks the incoming rows touch, keeps the newest
+    version per key over old and new rows, and replaces just those blocks
+    (dynamic partition overwrite). Because the newest version always wins and
+    equal versions are identical, merging batches in any order or merging the
+    same rows again gives the same table. Feeds that arrive roughly in key
+    order touch few blocks per merge; ``block_size`` trades the number of
+    partitions against the bytes rewritten per touched block.
+
+    Up to ``listed_blocks`` touched block numbers are fetched (a bounded list)
+    and turned into a partition filter on the scan; when more blocks are
+    touched, most of the table is read anyway and a semi-join on the block
+    column selects them.
     """
     tables = store or TableStore(versions.sparkSession)
     incoming = newest_versions(versions, key, version).withColumn(
@@ -100,10 +107,14 @@ def upsert_current_state(
         tables.overwrite(table, incoming, ["id_block"])
         return
     current = tables.read(table)
-    blocks = [row[0] for row in incoming.select("id_block").distinct().collect()]
-    if not blocks:
+    blocks = incoming.select("id_block").distinct()
+    listed = [row[0] for row in blocks.limit(listed_blocks + 1).collect()]
+    if not listed:
         return
-    touched = current.where(F.col("id_block").isin(blocks))
+    if len(listed) <= listed_blocks:
+        touched = current.where(F.col("id_block").isin(listed))
+    else:
+        touched = current.join(blocks, "id_block", "left_semi")
     merged = newest_versions(touched.unionByName(incoming.select(*current.columns)), key, version)
     # Detach the merged rows from the files they were read from before those files are replaced.
     merged = cut_lineage(merged.select(*current.columns))

@@ -175,7 +175,7 @@ def payment_customer_totals(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         versioned = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        upsert_current_state(versioned, totals_table, key="customer_id", version="batch_id", block_size=1_000_000)
+        upsert_current_state(versioned, totals_table, key="customer_id", version="batch_id")
 
     writer = (
         totals.writeStream.queryName(f"payment_totals_{totals_table}")

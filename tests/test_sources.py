@@ -59,7 +59,8 @@ def test_upsert_is_idempotent_and_order_free(spark, sf001):
     early, late = rental.where("rental_id % 2 = 0"), rental.where("rental_id % 2 = 1")
     quality.upsert_current_state(late, "t_upsert", block_size=1000)
     quality.upsert_current_state(early, "t_upsert", block_size=1000)
-    quality.upsert_current_state(rental, "t_upsert", block_size=1000)
+    # more touched blocks than listed: the merge selects them with a semi-join
+    quality.upsert_current_state(rental, "t_upsert", block_size=1000, listed_blocks=3)
     got = quality.current_state_table(spark, "t_upsert").select(*quality.RENTAL_COLUMNS)
     expected = quality.rental_current_state(rental)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
