@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Columns each rental table must provide; any others are carried along unread.
 TABLE_COLUMNS: Mapping[str, tuple[str, ...]] = {
@@ -69,9 +70,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Schema found at the first read of each table path in this process.
+_SCHEMAS: dict[str, StructType] = {}
+
+
 def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
-    """Read one Parquet table lazily; the scan only reads the columns a query uses."""
-    df = spark.read.parquet(table_path(root, name))
+    """Read one Parquet table lazily; the scan only reads the columns a query uses.
+
+    The first read of a path infers its schema from the files; later reads in
+    the same process pass that schema back to the reader, which saves opening
+    file footers every time a query is built.
+    """
+    path = table_path(root, name)
+    known = _SCHEMAS.get(path)
+    if known is None:
+        df = spark.read.parquet(path)
+        _SCHEMAS[path] = df.schema
+    else:
+        df = spark.read.schema(known).parquet(path)
     return require_columns(df, name) if check else df
 
 
