@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,19 +15,19 @@ def newest_versions(
 ) -> DataFrame:
     """Keep, for every key, the row with the largest ``version``.
 
-    Rows that tie on (key, version) are identical copies in the rental feed, so
-    which one survives does not matter. Spark plans ``row_number() = 1`` with a
-    partial window-group limit before the shuffle, so repeated versions are
-    already dropped map-side; columns a caller does not use are pruned below
-    the window.
+    Rows that tie on (key, version) are identical copies in the rental feed,
+    so every column can be taken independently with ``max_by(column,
+    version)``: a hash aggregate with a map-side partial step, no sort, and
+    repeated versions combined before the shuffle. Catalyst drops the
+    ``max_by`` of every column a caller does not use.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    order = Window.partitionBy(*keys).orderBy(F.col(version).desc_nulls_last())
-    return (
-        df.withColumn("_version_rank", F.row_number().over(order))
-        .where(F.col("_version_rank") == 1)
-        .drop("_version_rank")
+    others = [c for c in df.columns if c not in keys and c != version]
+    newest = df.groupBy(*keys).agg(
+        *[F.max_by(c, version).alias(c) for c in others],
+        F.max(version).alias(version),
     )
+    return newest.select(*df.columns)
 
 
 def dedup_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:

@@ -44,9 +44,10 @@ def test_top_k_does_not_sort_everything(spark, sf001):
     assert "TakeOrderedAndProject" in text
 
 
-def test_newest_version_is_trimmed_before_the_shuffle(spark, sf001):
+def test_newest_version_is_combined_before_the_shuffle(spark, sf001):
     text = plan(jobs.daily_rentals_per_store(spark, sf001))
-    assert "WindowGroupLimit" in text and "Partial" in text
+    assert "partial_max_by" in text
+    assert "Window" not in text
 
 
 def test_pair_counts_never_join_renters_row_by_row(spark, sf001):
