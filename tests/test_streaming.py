@@ -106,3 +106,21 @@ def test_late_versions_split_depends_only_on_rows(spark, sf001, rental_feed, scr
     assert late.count() + main.count() == source.count()
     expected = feeds.classify_lateness(source).where("is_late").select("rental_id", "last_update", "delay_hours").distinct()
     assert same_rows(late.select("rental_id", "last_update", "delay_hours").distinct().collect(), expected.collect())
+
+
+def test_counts_stay_right_when_files_arrive_later(spark, sf001, scratch):
+    """New files after a stop are picked up once; nothing is lost or counted twice."""
+    source = spark.read.parquet(f"{sf001}/rental.parquet")
+    landing = str(scratch / "feeds" / "landing")
+    first = source.where(F.pmod(F.xxhash64("rental_id", "last_update"), F.lit(3)) != 0)
+    later = source.where(F.pmod(F.xxhash64("rental_id", "last_update"), F.lit(3)) == 0)
+    first.repartition(3).write.mode("append").parquet(landing)
+    inventory = spark.read.parquet(f"{sf001}/inventory.parquet")
+    checkpoint = str(scratch / "ck_landing")
+    run(feeds.rental_store_day_counts(spark, landing, inventory, checkpoint, "t_land", max_files_per_trigger=1))
+    partial = feeds.read_table(spark, "t_land_counts").collect()
+    assert same_rows(partial, rentals.daily_rentals_per_store(first, inventory).collect())
+    later.repartition(2).write.mode("append").parquet(landing)
+    run(feeds.rental_store_day_counts(spark, landing, inventory, checkpoint, "t_land", max_files_per_trigger=1))
+    final = feeds.read_table(spark, "t_land_counts").collect()
+    assert same_rows(final, rentals.daily_rentals_per_store(source, inventory).collect())
