@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions import micros_between
+from rentlens.operators import cut_lineage
 from rentlens.plans.common import current_rentals, rentals_with_copy, unique_payments
 from rentlens.plans.customers import rfm_features
 from rentlens.plans.rentals import DEFAULT_AS_OF, MICROS_PER_DAY, daily_rentals_per_store
@@ -69,9 +70,11 @@ def customer_segments_kmeans(
     MLlib's k-means (k-means|| start) finds the centres; a few Lloyd rounds
     then make the assignment consistent with the final segment means, so
     every renter is nearest to the mean of its own segment. A segment left
-    empty is restarted from the point farthest from its own mean.
+    empty is restarted from the point farthest from its own mean. The
+    per-renter features (one row per renter) are checkpointed once, so the
+    rounds never go back to the rental feed.
     """
-    features = rfm_features(renter, rental, payment, as_of)
+    features = cut_lineage(rfm_features(renter, rental, payment, as_of))
     scaled, z_cols = _standardized(features, RFM_COLUMNS)
     assembled = VectorAssembler(inputCols=z_cols, outputCol="_features").transform(scaled)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="_features").fit(assembled)
@@ -147,7 +150,9 @@ def late_return_classifier(
 
     Logistic regression is trained on the other rentals only. Besides film
     and timing features, each renter's smoothed late share is taken from
-    training rentals alone, so no held-out label leaks into a feature.
+    training rentals alone, so no held-out label leaks into a feature. The
+    labelled examples are checkpointed once and read by both fitting and
+    scoring.
     """
     examples = late_return_examples(rental, inventory, film, renter)
     held_out = F.col("rental_id") % holdout_modulus == 0
@@ -157,8 +162,10 @@ def late_return_classifier(
     history = history.select(
         "customer_id", ((F.col("_late") + F.lit(prior * 5)) / (F.col("_n") + F.lit(5))).alias("f_customer_late")
     )
-    with_history = examples.join(history, "customer_id", "left").withColumn(
-        "f_customer_late", F.coalesce("f_customer_late", F.lit(prior))
+    with_history = cut_lineage(
+        examples.join(history, "customer_id", "left").withColumn(
+            "f_customer_late", F.coalesce("f_customer_late", F.lit(prior))
+        )
     )
     feature_cols = [c for c in with_history.columns if c.startswith("f_")]
     assembled = VectorAssembler(inputCols=feature_cols, outputCol="_features").transform(with_history)
@@ -181,9 +188,11 @@ def film_recommendations_als(
 ) -> DataFrame:
     """Ten films each renter has not rented, ranked by an implicit-feedback ALS model.
 
-    Renters who rented almost everything get as many films as remain. Scores
-    come from ``recommendForAllUsers``; renters whose seen films could crowd
-    the unseen ones out of that first list get a second, longer list.
+    Renters who rented almost everything get as many films as remain. Each
+    renter's list comes from ``recommendForUserSubset``, long enough to hold
+    ten unseen films after the seen ones are removed: renters with few seen
+    films share one short length, the others get a length covering the
+    broadest of them. The (renter, film) counts are checkpointed once.
     """
     films = film.where(F.col("film_id").isNotNull()).select("film_id").distinct()
     seen = (
@@ -192,8 +201,10 @@ def film_recommendations_als(
         .groupBy("customer_id", "film_id")
         .agg(F.count("*").cast("float").alias("_rentals"))
     )
-    ratings = seen.select(
-        F.col("customer_id").cast("int").alias("_user"), F.col("film_id").cast("int").alias("_item"), "_rentals"
+    ratings = cut_lineage(
+        seen.select(
+            F.col("customer_id").cast("int").alias("_user"), F.col("film_id").cast("int").alias("_item"), "_rentals"
+        )
     )
     als = ALS(
         rank=rank, maxIter=10, regParam=0.05, implicitPrefs=True, alpha=10.0, seed=seed,
@@ -229,9 +240,10 @@ def store_demand_forecast(
 
     A seasonal-naive forecast: for each store and weekday, the mean of that
     weekday's rentals over the last ``history_weeks`` weeks, counting days
-    without rentals as zero. All steps run on the per-store daily totals.
+    without rentals as zero. All steps run on the per-store daily totals,
+    which are checkpointed once.
     """
-    daily = daily_rentals_per_store(rental, inventory)
+    daily = cut_lineage(daily_rentals_per_store(rental, inventory))
     last_day = daily.agg(F.max("rental_day")).first()[0]
     if last_day is None:
         return daily.select(
@@ -255,31 +267,6 @@ def store_demand_forecast(
     return future.join(profile, ["store_id", "_weekday"]).select("store_id", "forecast_day", "rentals_forecast")
 
 
-def _customer_snapshot(rentals: DataFrame, payments: DataFrame, moment) -> DataFrame:
-    """Per customer, features from rentals and payments strictly before ``moment``."""
-    past = rentals.where(F.col("rental_date") < moment)
-    recent_start = F.timestamp_add("DAY", F.lit(-90), moment)
-    per_customer = past.groupBy("customer_id").agg(
-        F.count("*").alias("f_rentals"),
-        F.count_if(F.col("rental_date") >= recent_start).alias("f_recent_rentals"),
-        F.max("rental_date").alias("_last"),
-        F.min("rental_date").alias("_first"),
-    )
-    paid = (
-        payments.where(F.col("payment_date") < moment)
-        .groupBy("customer_id")
-        .agg(F.sum("amount").cast("double").alias("f_paid"))
-    )
-    return per_customer.join(paid, "customer_id", "left").select(
-        "customer_id",
-        F.col("f_rentals").cast("double").alias("f_rentals"),
-        F.col("f_recent_rentals").cast("double").alias("f_recent_rentals"),
-        F.coalesce("f_paid", F.lit(0.0)).alias("f_paid"),
-        (micros_between(F.col("_last"), moment) / F.lit(float(MICROS_PER_DAY))).alias("f_recency_days"),
-        (micros_between(F.col("_first"), moment) / F.lit(float(MICROS_PER_DAY))).alias("f_tenure_days"),
-    )
-
-
 def renter_churn_scores(
     renter: DataFrame, rental: DataFrame, payment: DataFrame, horizon_days: int = 90
 ) -> DataFrame:
@@ -288,7 +275,10 @@ def renter_churn_scores(
     A logistic regression learns from a past cut-off ``horizon_days`` before
     the end of the data: renters active before it are labelled by whether
     they rented in the following ``horizon_days``. The model then scores
-    every renter's features as of the end of the data.
+    every renter's features as of the end of the data. Both snapshots -
+    features at the cut-off and at the end - come from one conditional
+    aggregate over the rentals and one over the payments, checkpointed as a
+    table with one row per renter.
     """
     rentals = current_rentals(rental).select("customer_id", "rental_date").join(
         renter.select("customer_id"), "customer_id", "left_semi"
@@ -296,22 +286,58 @@ def renter_churn_scores(
     payments = unique_payments(payment).select("customer_id", "amount", "payment_date")
     end = rentals.agg(F.max("rental_date")).first()[0]
     if end is None:
-        return renter.select("customer_id", F.lit(0.0).alias("churn_score")).limit(0)
-    end_moment = F.lit(end + dt.timedelta(microseconds=1)).cast("timestamp_ntz")
-    cutoff = F.lit(end - dt.timedelta(days=horizon_days)).cast("timestamp_ntz")
-    came_back = rentals.where((F.col("rental_date") >= cutoff)).select("customer_id").distinct().withColumn(
-        "_back", F.lit(1)
+        return renter.select(
+            "customer_id", F.lit(0.0).alias("churn_score"), F.lit(0.0).alias("days_since_last_rental")
+        ).limit(0)
+    now = end + dt.timedelta(microseconds=1)
+    cutoff = end - dt.timedelta(days=horizon_days)
+    marks = {"cut": cutoff, "now": now}
+
+    def ts(value):
+        return F.lit(value).cast("timestamp_ntz")
+
+    date = F.col("rental_date")
+    per_renter = rentals.groupBy("customer_id").agg(
+        F.min("rental_date").alias("_first"),
+        F.count_if(date >= ts(cutoff)).alias("_came_back"),
+        *[
+            agg
+            for tag, moment in marks.items()
+            for agg in (
+                F.count_if(date < ts(moment)).alias(f"_rentals_{tag}"),
+                F.count_if((date < ts(moment)) & (date >= ts(moment - dt.timedelta(days=90)))).alias(f"_recent_{tag}"),
+                F.max(F.when(date < ts(moment), date)).alias(f"_last_{tag}"),
+            )
+        ],
+    )
+    paid = payments.groupBy("customer_id").agg(
+        *[
+            F.sum(F.when(F.col("payment_date") < ts(moment), F.col("amount"))).cast("double").alias(f"_paid_{tag}")
+            for tag, moment in marks.items()
+        ]
     )
-    train = _customer_snapshot(rentals, payments, cutoff).join(came_back, "customer_id", "left").withColumn(
-        "churned", F.when(F.col("_back").isNull(), 1.0).otherwise(0.0)
+    table = cut_lineage(per_renter.join(paid, "customer_id", "left"))
+
+    def features(tag: str):
+        moment = ts(marks[tag])
+        return [
+            F.col(f"_rentals_{tag}").cast("double").alias("f_rentals"),
+            F.col(f"_recent_{tag}").cast("double").alias("f_recent_rentals"),
+            F.coalesce(F.col(f"_paid_{tag}"), F.lit(0.0)).alias("f_paid"),
+            (micros_between(F.col(f"_last_{tag}"), moment) / F.lit(float(MICROS_PER_DAY))).alias("f_recency_days"),
+            (micros_between(F.col("_first"), moment) / F.lit(float(MICROS_PER_DAY))).alias("f_tenure_days"),
+        ]
+
+    train = table.where(F.col("_rentals_cut") > 0).select(
+        *features("cut"), F.when(F.col("_came_back") == 0, 1.0).otherwise(0.0).alias("churned")
     )
     feature_cols = ["f_rentals", "f_recent_rentals", "f_paid", "f_recency_days", "f_tenure_days"]
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="_features")
     model = LogisticRegression(featuresCol="_features", labelCol="churned", maxIter=50, regParam=0.01).fit(
         assembler.transform(train)
     )
-    now = _customer_snapshot(rentals, payments, end_moment)
-    scored = model.transform(assembler.transform(now))
+    current = table.select("customer_id", *features("now"))
+    scored = model.transform(assembler.transform(current))
     return scored.select(
         "customer_id",
         vector_to_array("probability")[1].alias("churn_score"),
