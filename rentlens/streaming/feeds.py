@@ -101,6 +101,7 @@ def rental_store_day_counts(
     available_now: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
+    rollup_every: int = 20,
 ) -> StreamingQuery:
     """Keep ``<prefix>_counts`` = rentals per store and day, updated after every micro-batch.
 
@@ -114,7 +115,7 @@ def rental_store_day_counts(
     def each(batch: DataFrame, batch_id: int) -> None:
         merge_with_deltas(batch, batch_id, state, deltas, contribution, ["store_id", "rental_day"])
         empty = contribution(spark.createDataFrame([], RENTAL_SCHEMA))
-        totals = totals_from_deltas(spark, deltas, ["store_id", "rental_day"], "rentals", empty)
+        totals = totals_from_deltas(spark, deltas, ["store_id", "rental_day"], "rentals", empty, batch_id, rollup_every)
         TableStore(spark).overwrite(counts, totals)
 
     stream = stream_table(spark, source, RENTAL_SCHEMA, max_files_per_trigger)
@@ -130,6 +131,7 @@ def open_rentals_per_store(
     available_now: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
+    rollup_every: int = 20,
 ) -> StreamingQuery:
     """Keep ``<prefix>_open`` = copies currently out per store, updated after every micro-batch.
 
@@ -143,7 +145,7 @@ def open_rentals_per_store(
     def each(batch: DataFrame, batch_id: int) -> None:
         merge_with_deltas(batch, batch_id, state, deltas, contribution, ["store_id"])
         empty = contribution(spark.createDataFrame([], RENTAL_SCHEMA))
-        totals = totals_from_deltas(spark, deltas, ["store_id"], "open_rentals", empty)
+        totals = totals_from_deltas(spark, deltas, ["store_id"], "open_rentals", empty, batch_id, rollup_every)
         TableStore(spark).overwrite(result, totals)
 
     stream = stream_table(spark, source, RENTAL_SCHEMA, max_files_per_trigger)

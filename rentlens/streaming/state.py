@@ -72,18 +72,38 @@ def merge_with_deltas(
 
 
 def totals_from_deltas(
-    spark: SparkSession, delta_table: str, group_cols: Sequence[str], value_name: str, empty: DataFrame
+    spark: SparkSession,
+    delta_table: str,
+    group_cols: Sequence[str],
+    value_name: str,
+    empty: DataFrame,
+    batch_id: int | None = None,
+    rollup_every: int = 20,
 ) -> DataFrame:
     """Sum of logged deltas per group, keeping groups whose total is positive.
 
     ``empty`` has the shape of a contribution (``group_cols`` and ``weight``)
     and stands in for the log while no batch has logged a change yet.
+
+    So that the work per batch does not grow with the age of the stream,
+    every ``rollup_every`` batches the totals so far are stored as partition
+    ``batch_id`` of ``<delta_table>_rollup``; totals are then the newest
+    rollup plus the deltas logged after it. A rollup is derived from stored
+    deltas only, so writing it again on a replayed batch gives the same rows.
     """
     tables = TableStore(spark)
-    log = tables.read(delta_table) if tables.exists(delta_table) else empty
-    return (
-        log
-        .groupBy(*group_cols)
-        .agg(F.sum("weight").cast("bigint").alias(value_name))
-        .where(F.col(value_name) > 0)
-    )
+    rollups = f"{delta_table}_rollup"
+    log = tables.read(delta_table) if tables.exists(delta_table) else empty.withColumn("batch_id", F.lit(-1).cast("bigint"))
+    base = None
+    if tables.exists(rollups):
+        newest = tables.read(rollups).agg(F.max("batch_id")).first()[0]
+        if newest is not None:
+            base = tables.read(rollups).where(F.col("batch_id") == newest).select(*group_cols, "weight")
+            log = log.where(F.col("batch_id") > newest)
+    recent = log.select(*group_cols, "weight")
+    combined = recent if base is None else base.unionByName(recent)
+    totals = combined.groupBy(*group_cols).agg(F.sum("weight").alias("weight"))
+    if batch_id is not None and rollup_every > 0 and batch_id % rollup_every == rollup_every - 1:
+        write_batch_partition(cut_lineage(totals), rollups, batch_id, tables)
+        totals = tables.read(rollups).where(F.col("batch_id") == batch_id).select(*group_cols, "weight")
+    return totals.select(*group_cols, F.col("weight").cast("bigint").alias(value_name)).where(F.col(value_name) > 0)

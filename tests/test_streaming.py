@@ -49,7 +49,11 @@ def test_current_state_stream_survives_restart(spark, sf001, rental_feed, scratc
 def test_store_day_counts_stream_equals_batch(spark, sf001, rental_feed, scratch):
     inventory = spark.read.parquet(f"{sf001}/inventory.parquet")
     checkpoint = str(scratch / "ck_counts")
-    run(feeds.rental_store_day_counts(spark, rental_feed, inventory, checkpoint, "t_days", max_files_per_trigger=1))
+    run(
+        feeds.rental_store_day_counts(
+            spark, rental_feed, inventory, checkpoint, "t_days", max_files_per_trigger=1, rollup_every=2
+        )
+    )
     got = feeds.read_table(spark, "t_days_counts").collect()
     expected = rentals.daily_rentals_per_store(spark.read.parquet(f"{sf001}/rental.parquet"), inventory).collect()
     assert same_rows(got, expected)
@@ -58,7 +62,11 @@ def test_store_day_counts_stream_equals_batch(spark, sf001, rental_feed, scratch
 def test_open_rentals_stream_equals_batch(spark, sf001, rental_feed, scratch):
     inventory = spark.read.parquet(f"{sf001}/inventory.parquet")
     checkpoint = str(scratch / "ck_open")
-    run(feeds.open_rentals_per_store(spark, rental_feed, inventory, checkpoint, "t_open", max_files_per_trigger=3))
+    run(
+        feeds.open_rentals_per_store(
+            spark, rental_feed, inventory, checkpoint, "t_open", max_files_per_trigger=1, rollup_every=4
+        )
+    )
     got = feeds.read_table(spark, "t_open_open").collect()
     current = quality.rental_current_state(spark.read.parquet(f"{sf001}/rental.parquet"))
     expected = (
