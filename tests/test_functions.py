@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from rentlens.functions import hours_between, month_start, normalized_text, trimmed_lower
 
