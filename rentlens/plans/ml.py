@@ -190,9 +190,11 @@ def film_recommendations_als(
 
     Renters who rented almost everything get as many films as remain. Each
     renter's list comes from ``recommendForUserSubset``, long enough to hold
-    ten unseen films after the seen ones are removed: renters with few seen
-    films share one short length, the others get a length covering the
-    broadest of them. The (renter, film) counts are checkpointed once.
+    ten unseen films after the seen ones are removed: renters are grouped by
+    the power of two just above their number of seen films, so a house
+    account with a huge history does not lengthen everyone else's list. The
+    number of groups grows with the logarithm of the largest history. The
+    (renter, film) counts are checkpointed once.
     """
     films = film.where(F.col("film_id").isNotNull()).select("film_id").distinct()
     seen = (
@@ -211,14 +213,28 @@ def film_recommendations_als(
         userCol="_user", itemCol="_item", ratingCol="_rentals", coldStartStrategy="drop",
     )
     model = als.fit(ratings)
+    # Renters are bucketed by the power of two at or above their number of
+    # seen films; a bucket's lists are that long plus ``count``, so each list
+    # still holds ``count`` unseen films and the total list length stays
+    # within about twice the rental history plus ``count`` per renter.
     breadth = ratings.groupBy("_user").agg(F.count("*").alias("_seen"))
-    first_pass = 4 * count
-    light = breadth.where(F.col("_seen") <= first_pass - count)
-    heavy = breadth.where(F.col("_seen") > first_pass - count)
-    lists = model.recommendForUserSubset(light.select("_user"), first_pass)
-    max_heavy = heavy.agg(F.max("_seen")).first()[0]
-    if max_heavy is not None:
-        lists = lists.unionByName(model.recommendForUserSubset(heavy.select("_user"), int(max_heavy) + count))
+    bucketed = breadth.select(
+        "_user",
+        F.greatest(F.lit(4), F.ceil(F.log2(F.col("_seen").cast("double")))).cast("int").alias("_bucket"),
+    )
+    buckets = sorted(row[0] for row in bucketed.select("_bucket").distinct().collect())
+    lists = None
+    for bucket in buckets:
+        users = bucketed.where(F.col("_bucket") == bucket).select("_user")
+        part = model.recommendForUserSubset(users, (1 << bucket) + count)
+        lists = part if lists is None else lists.unionByName(part)
+    if lists is None:
+        return ratings.select(
+            F.col("_user").cast("bigint").alias("customer_id"),
+            F.col("_item").cast("bigint").alias("film_id"),
+            F.lit(0.0).alias("score"),
+            F.lit(0).alias("place"),
+        ).limit(0)
     candidates = lists.select("_user", F.explode("recommendations").alias("_r")).select(
         "_user", F.col("_r._item").alias("_item"), F.col("_r.rating").alias("score")
     )
