@@ -43,6 +43,11 @@ def film_query_extract(film: DataFrame, rating: str = "PG-13") -> DataFrame:
     return film.where(F.col("rating") == F.lit(rating)).select("film_id", "title", "rental_rate")
 
 
+def extract_films_from_database(spark, source, rating: str = "PG-13") -> DataFrame:
+    """Films of one rating read through ``source`` (a ``JdbcSource``): the database filters and projects."""
+    return source.query(spark, film_extract_sql(rating))
+
+
 FILM_QUERY_EXTRACT_SQL = """
 SELECT film_id, title, rental_rate FROM film WHERE rating = 'PG-13'
 """
