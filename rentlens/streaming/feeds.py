@@ -234,13 +234,15 @@ def stream_names(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     """Stable table prefix and checkpoint folder for running ``job`` over ``source``.
 
     The checkpoint sits under the shared folder named by
-    ``spark.checkpoint.dir``; running the same job over the same source again
-    resumes from it.
+    ``spark.checkpoint.dir``; running the same job over the same source, with
+    the same table folder, again resumes from it. The name covers the table
+    folder too, so a checkpoint is never paired with tables it did not write.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; streaming jobs keep their progress there")
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:10]
+    identity = f"{source}\n{TableStore(spark).root}"
+    tag = hashlib.sha1(identity.encode("utf-8")).hexdigest()[:10]
     return f"{job}_{tag}", f"{root.rstrip('/')}/streams/{job}_{tag}"
 
 
