@@ -74,3 +74,17 @@ def test_slice_options_cover_the_whole_key_range():
     assert slice_options("film_id", None, None, 8) == {}
     assert slice_options("film_id", 4, 4, 8) == {}
     assert slice_options("film_id", 1, 1000, 1) == {}
+
+
+def test_quarantine_split_keeps_every_row_once(spark, odd):
+    from rentlens import jobs
+
+    quarantined = jobs.rental_validate_quarantine(spark, odd, clean_table="t_clean", quarantine_table="t_quarantine")
+    store = TableStore(spark)
+    rental = spark.read.parquet(f"{odd}/rental.parquet")
+    clean = store.read("t_clean").select(*rental.columns)
+    bad = store.read("t_quarantine").select(*rental.columns)
+    both = clean.unionByName(bad)
+    assert both.exceptAll(rental).count() == 0 and rental.exceptAll(both).count() == 0
+    assert quarantined.count() == bad.count()
+    assert {r[0] for r in quarantined.select("reason").distinct().collect()} <= set(quality.QUARANTINE_REASONS)
