@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -22,16 +23,18 @@ def scratch() -> Path:
 
 @pytest.fixture(scope="session")
 def spark(scratch: Path) -> SparkSession:
-    session = (
+    builder = (
         SparkSession.builder.master("local[*]")
         .appName("rentlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
-        .getOrCreate()
     )
+    # keep a configured shared checkpoint folder; name a scratch one only when none is set
+    if not SparkConf().get("spark.checkpoint.dir", None):
+        builder = builder.config("spark.checkpoint.dir", str(scratch / "checkpoints"))
+    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
