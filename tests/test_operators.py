@@ -113,3 +113,15 @@ def test_top_k_with_ties_keeps_everyone_at_the_cut(spark):
     assert got == [1, 2, 3]
     dense = sorted(r["id"] for r in top_k_with_ties(df, 2, [F.desc("score")], dense=True).collect())
     assert dense == [1, 2, 3]
+
+
+def test_order_statistics_without_groups(spark):
+    values = [5, 3, 9, 3, 1, 7, 7, 2]
+    df = spark.createDataFrame([(v,) for v in values], "v int")
+    stats = order_statistics(
+        df, [], "v", {"lower_median": lambda n: F.ceil(n / F.lit(2)), "top": lambda n: n}, partitions=3
+    ).first()
+    ordered = sorted(values)
+    assert stats["n"] == len(values)
+    assert stats["lower_median"] == ordered[math.ceil(len(values) / 2) - 1]
+    assert stats["top"] == ordered[-1]
