@@ -541,7 +541,7 @@ def rental_stream_current_state(spark: SparkSession, folder: str) -> DataFrame:
     source = table_path(folder, "rental")
     prefix, checkpoint = feeds.stream_names(spark, "rental_stream_current_state", source)
     feeds.rental_current_state_stream(spark, source, checkpoint, prefix).awaitTermination()
-    return feeds.read_table(spark, prefix).select(*quality.RENTAL_COLUMNS)
+    return feeds.read_table(spark, prefix, quality.RENTAL_SCHEMA).select(*quality.RENTAL_COLUMNS)
 
 
 def rental_stream_store_day_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -567,7 +567,8 @@ def payment_stream_customer_totals(spark: SparkSession, folder: str) -> DataFram
     source = table_path(folder, "payment")
     prefix, checkpoint = feeds.stream_names(spark, "payment_stream_customer_totals", source)
     feeds.payment_customer_totals(spark, source, checkpoint, prefix).awaitTermination()
-    return feeds.read_table(spark, prefix).select("customer_id", "payments", "total")
+    schema = "customer_id BIGINT, payments BIGINT, total DECIMAL(15,2)"
+    return feeds.read_table(spark, prefix, schema).select("customer_id", "payments", "total")
 
 
 def late_rental_versions_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -577,7 +578,9 @@ def late_rental_versions_stream(spark: SparkSession, folder: str) -> DataFrame:
     feeds.late_rental_versions(
         spark, source, checkpoint, f"{prefix}_late", f"{prefix}_main"
     ).awaitTermination()
-    return feeds.read_table(spark, f"{prefix}_late").select("rental_id", "last_update", "delay_hours").distinct()
+    schema = "rental_id BIGINT, last_update TIMESTAMP_NTZ, delay_hours DOUBLE"
+    late = feeds.read_table(spark, f"{prefix}_late", schema)
+    return late.select("rental_id", "last_update", "delay_hours").distinct()
 
 
 # Single operators ------------------------------------------------------------

@@ -75,6 +75,8 @@ def customer_segments_kmeans(
     rounds never go back to the rental feed.
     """
     features = cut_lineage(rfm_features(renter, rental, payment, as_of))
+    if features.limit(1).count() == 0:
+        return features.select("customer_id", *RFM_COLUMNS, F.lit(0).cast("int").alias("segment"))
     scaled, z_cols = _standardized(features, RFM_COLUMNS)
     assembled = VectorAssembler(inputCols=z_cols, outputCol="_features").transform(scaled)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="_features").fit(assembled)
@@ -167,6 +169,11 @@ def late_return_classifier(
             "f_customer_late", F.coalesce("f_customer_late", F.lit(prior))
         )
     )
+    if with_history.where(~held_out).limit(1).count() == 0:
+        # nothing to learn from: every held-out rental gets the uninformed probability
+        return with_history.where(held_out).select(
+            "rental_id", F.col("late").cast("int"), F.lit(prior).cast("double").alias("p_late")
+        )
     feature_cols = [c for c in with_history.columns if c.startswith("f_")]
     assembled = VectorAssembler(inputCols=feature_cols, outputCol="_features").transform(with_history)
     model = LogisticRegression(featuresCol="_features", labelCol="late", maxIter=50, regParam=0.01).fit(
@@ -208,6 +215,13 @@ def film_recommendations_als(
             F.col("customer_id").cast("int").alias("_user"), F.col("film_id").cast("int").alias("_item"), "_rentals"
         )
     )
+    if ratings.limit(1).count() == 0:
+        return ratings.select(
+            F.col("_user").cast("bigint").alias("customer_id"),
+            F.col("_item").cast("bigint").alias("film_id"),
+            F.lit(0.0).alias("score"),
+            F.lit(0).alias("place"),
+        )
     als = ALS(
         rank=rank, maxIter=10, regParam=0.05, implicitPrefs=True, alpha=10.0, seed=seed,
         userCol="_user", itemCol="_item", ratingCol="_rentals", coldStartStrategy="drop",

@@ -126,9 +126,20 @@ def upsert_current_state(
     tables.overwrite_partitions(table, merged, ["id_block"])
 
 
-def current_state_table(spark, table: str, store: TableStore | None = None) -> DataFrame:
-    """Read a current-state table written by :func:`upsert_current_state` without its block column."""
-    return (store or TableStore(spark)).read(table).drop("id_block")
+RENTAL_SCHEMA = (
+    "rental_id BIGINT, rental_date TIMESTAMP_NTZ, inventory_id BIGINT, customer_id BIGINT, "
+    "return_date TIMESTAMP_NTZ, staff_id BIGINT, last_update TIMESTAMP_NTZ"
+)
+
+
+def current_state_table(
+    spark, table: str, store: TableStore | None = None, schema: str = RENTAL_SCHEMA
+) -> DataFrame:
+    """Read a current-state table written by :func:`upsert_current_state` without its block column.
+
+    An empty ``schema`` frame stands in while no row has been merged yet.
+    """
+    return (store or TableStore(spark)).read_or_empty(table, schema).drop("id_block")
 
 
 # Checks in order; the first that fails is the row's reason.

@@ -34,6 +34,15 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def read_or_empty(self, name: str, schema: str) -> DataFrame:
+        """Read the table, or an empty frame of ``schema`` when nothing was ever stored.
+
+        A partitioned write of no rows leaves no files to read a schema from.
+        """
+        if self.exists(name):
+            return self.read(name)
+        return self.spark.createDataFrame([], schema)
+
     def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace the whole table with ``df``."""
         writer = df.write.mode("overwrite")

@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentlens.functions import calendar_day, hours_between
-from rentlens.plans.quality import RENTAL_COLUMNS, upsert_current_state
+from rentlens.plans.quality import RENTAL_COLUMNS, RENTAL_SCHEMA, upsert_current_state
 from rentlens.sources.tablestore import TableStore
 from rentlens.streaming.state import merge_with_deltas, totals_from_deltas, write_batch_partition
 
-RENTAL_SCHEMA = (
-    "rental_id BIGINT, rental_date TIMESTAMP_NTZ, inventory_id BIGINT, customer_id BIGINT, "
-    "return_date TIMESTAMP_NTZ, staff_id BIGINT, last_update TIMESTAMP_NTZ"
-)
 PAYMENT_SCHEMA = (
     "payment_id BIGINT, customer_id BIGINT, staff_id BIGINT, rental_id BIGINT, "
     "amount DECIMAL(5,2), payment_date TIMESTAMP_NTZ"
@@ -246,9 +242,14 @@ def stream_names(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     return f"{job}_{tag}", f"{root.rstrip('/')}/streams/{job}_{tag}"
 
 
-def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """Read a table maintained by these jobs (current-state tables without their block column)."""
-    return TableStore(spark).read(table).drop("id_block")
+def read_table(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+    """Read a table maintained by these jobs (current-state tables without their block column).
+
+    With ``schema``, an empty frame of that shape stands in for a table no batch has written yet.
+    """
+    store = TableStore(spark)
+    df = store.read_or_empty(table, schema) if schema else store.read(table)
+    return df.drop("id_block")
 
 
 # Results the streams must reach once the whole feed is processed.
