@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rentlens import jobs
+from rentlens.__main__ import available
 
 
 def plan(df) -> str:
@@ -55,3 +56,25 @@ def test_pair_counts_never_join_renters_row_by_row(spark, sf001):
     # renters are aggregated per store before they meet the copies
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [store_id" in text
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+
+
+# MLlib's recommendForUserSubset scores blocks of user factors against blocks of item factors
+# (a blocked product that keeps only a bounded top-k per user); every other query is equi-joined.
+BLOCKED_PRODUCT = {"film_recommendations_als"}
+
+
+@pytest.mark.parametrize("name", sorted(available()))
+def test_every_plan_is_join_keyed_and_jvm_only(spark, data_root_sf0001, name):
+    text = plan(available()[name](spark, data_root_sf0001))
+    if name not in BLOCKED_PRODUCT:
+        assert "CartesianProduct" not in text
+    assert "BroadcastNestedLoopJoin" not in text
+    assert not any(node in text for node in PYTHON_NODES)
+
+
+@pytest.fixture(scope="module")
+def data_root_sf0001(sf001):
+    return sf001.replace("sf0.01", "sf0.001")
