@@ -63,11 +63,10 @@ def customer_segments_kmeans(
     as_of: str | dt.datetime = DEFAULT_AS_OF,
     k: int = 5,
     seed: int = 11,
-    max_refinements: int = 50,
 ) -> DataFrame:
     """Five behaviour segments of renters from standardized recency, frequency and spend.
 
-    MLlib's k-means (k-means|| start) finds the centres; a few Lloyd rounds
+    MLlib's k-means (k-means|| start) finds the centres; Lloyd rounds
     then make the assignment consistent with the final segment means, so
     every renter is nearest to the mean of its own segment. A segment left
     empty is restarted from the point farthest from its own mean. The
@@ -84,7 +83,7 @@ def customer_segments_kmeans(
     points = scaled.select("customer_id", *RFM_COLUMNS, *z_cols)
     distinct_points = points.select(*z_cols).distinct().limit(k).count()
     assigned = _nearest(points, z_cols, centres)
-    for _ in range(max_refinements):
+    while True:
         rows = assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in z_cols]).collect()
         means = {r["segment"]: tuple(r[c] for c in z_cols) for r in rows}
         if len(means) < min(k, distinct_points):
@@ -264,30 +263,33 @@ def film_recommendations_als(
 
 
 def store_demand_forecast(
-    rental: DataFrame, inventory: DataFrame, horizon_days: int = 14, history_weeks: int = 8
+    rental: DataFrame, inventory: DataFrame, horizon_days: int = 14, half_life_weeks: float = 4.0
 ) -> DataFrame:
     """Daily rentals per store for the ``horizon_days`` days after the last rental day.
 
     A seasonal-naive forecast: for each store and weekday, the mean of that
-    weekday's rentals over the last ``history_weeks`` weeks, counting days
-    without rentals as zero. All steps run on the per-store daily totals,
+    weekday's rentals over the whole history, counting days without rentals
+    as zero. A day ``half_life_weeks`` older counts half as much. All steps run on the per-store daily totals,
     which are checkpointed once.
     """
     daily = cut_lineage(daily_rentals_per_store(rental, inventory))
-    last_day = daily.agg(F.max("rental_day")).first()[0]
+    first_day, last_day = daily.agg(F.min("rental_day"), F.max("rental_day")).first()
     if last_day is None:
         return daily.select(
             "store_id", F.col("rental_day").alias("forecast_day"), F.lit(0.0).alias("rentals_forecast")
         ).limit(0)
-    first_day = last_day - dt.timedelta(days=7 * history_weeks - 1)
     stores = daily.select("store_id").distinct()
     grid = stores.select(
         "store_id", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("rental_day")
     )
     filled = grid.join(daily, ["store_id", "rental_day"], "left").select(
-        "store_id", F.dayofweek("rental_day").alias("_weekday"), F.coalesce("rentals", F.lit(0)).alias("rentals")
+        "store_id",
+        F.dayofweek("rental_day").alias("_weekday"),
+        F.coalesce("rentals", F.lit(0)).alias("rentals"),
+        F.pow(F.lit(0.5), F.datediff(F.lit(last_day), "rental_day") / (7 * half_life_weeks)).alias("_weight"),
     )
-    profile = filled.groupBy("store_id", "_weekday").agg(F.avg("rentals").alias("rentals_forecast"))
+    mean = F.sum(F.col("rentals") * F.col("_weight")) / F.sum("_weight")
+    profile = filled.groupBy("store_id", "_weekday").agg(mean.alias("rentals_forecast"))
     future = stores.select(
         "store_id",
         F.explode(
@@ -361,12 +363,17 @@ def renter_churn_scores(
     train = table.where(F.col("_rentals_cut") > 0).select(
         *features("cut"), F.when(F.col("_came_back") == 0, 1.0).otherwise(0.0).alias("churned")
     )
+    current = table.select("customer_id", *features("now"))
+    if train.limit(1).count() == 0:
+        # a history shorter than the horizon teaches nothing about coming back
+        return current.select(
+            "customer_id", F.lit(0.5).alias("churn_score"), F.col("f_recency_days").alias("days_since_last_rental")
+        )
     feature_cols = ["f_rentals", "f_recent_rentals", "f_paid", "f_recency_days", "f_tenure_days"]
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="_features")
     model = LogisticRegression(featuresCol="_features", labelCol="churned", maxIter=50, regParam=0.01).fit(
         assembler.transform(train)
     )
-    current = table.select("customer_id", *features("now"))
     scored = model.transform(assembler.transform(current))
     return scored.select(
         "customer_id",

@@ -86,7 +86,6 @@ def upsert_current_state(
     version: str = "last_update",
     block_size: int = 1_000_000,
     store: TableStore | None = None,
-    listed_blocks: int = 10_000,
 ) -> None:
     """Merge row versions into a current-state table keyed by ``key``; the newest version wins.
 
@@ -99,31 +98,21 @@ def upsert_current_state(
     order touch few blocks per merge; ``block_size`` trades the number of
     partitions against the bytes rewritten per touched block.
 
-    Up to ``listed_blocks`` touched block numbers are fetched (a bounded list)
-    and turned into a partition filter on the scan; when more blocks are
-    touched, most of the table is read anyway and a semi-join on the block
-    column selects them.
+    The touched blocks are joined to the table on the block column, so the scan
+    reads their partitions only, and rows are gathered by block before writing,
+    so files grow with the data.
     """
     tables = store or TableStore(versions.sparkSession)
     incoming = newest_versions(versions, key, version).withColumn(
         "id_block", F.floor(F.col(key) / F.lit(block_size))
     )
-    if not tables.exists(table):
-        tables.overwrite(table, incoming, ["id_block"])
-        return
-    current = tables.read(table)
-    blocks = incoming.select("id_block").distinct()
-    listed = [row[0] for row in blocks.limit(listed_blocks + 1).collect()]
-    if not listed:
-        return
-    if len(listed) <= listed_blocks:
-        touched = current.where(F.col("id_block").isin(listed))
-    else:
-        touched = current.join(blocks, "id_block", "left_semi")
-    merged = newest_versions(touched.unionByName(incoming.select(*current.columns)), key, version)
-    # Detach the merged rows from the files they were read from before those files are replaced.
-    merged = cut_lineage(merged.select(*current.columns))
-    tables.overwrite_partitions(table, merged, ["id_block"])
+    tables.finish_write(table, ["id_block"])
+    if tables.exists(table):
+        current = tables.read(table)
+        touched = current.join(incoming.select("id_block").distinct(), "id_block", "left_semi")
+        incoming = newest_versions(touched.unionByName(incoming.select(*current.columns)), key, version)
+        incoming = incoming.select(*current.columns)
+    tables.overwrite_partitions(table, incoming.hint("rebalance", "id_block"), ["id_block"])
 
 
 RENTAL_SCHEMA = (

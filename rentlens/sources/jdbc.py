@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.sources.tables import RENTAL_TABLES, require_columns
 
+#: Tables that film-rental databases commonly keep under another name.
+SOURCE_NAMES = {"renter": "customer"}
+
 
 def postgres_url(host: str, port: int | str, dbname: str) -> str:
     """JDBC URL of a PostgreSQL database."""
@@ -67,7 +70,8 @@ class JdbcSource:
         return opts
 
     def _reader(self, spark: SparkSession):
-        return spark.read.format("jdbc").options(**self.options())
+        # timestamps without a zone stay as stored, whatever the session's time zone
+        return spark.read.format("jdbc").option("preferTimestampNTZ", "true").options(**self.options())
 
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
         """Run ``sql`` in the database and read its result."""
@@ -108,6 +112,11 @@ class JdbcSource:
         spark: SparkSession,
         tables: Iterable[str] = RENTAL_TABLES,
         slices: int = 1,
+        source_names: Mapping[str, str] = SOURCE_NAMES,
     ) -> dict[str, DataFrame]:
-        """Read a named set of tables with these connection settings."""
-        return {name: self.table(spark, name, slices=slices) for name in tables}
+        """Read a named set of tables with these connection settings.
+
+        ``source_names`` maps our table names to the database's where they differ.
+        """
+        read = {name: self.table(spark, source_names.get(name, name), slices=slices, check=False) for name in tables}
+        return {name: require_columns(df, name) for name, df in read.items()}

@@ -49,18 +49,41 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        self._register(name)
+        self._register(name, partition_by)
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
-        """Replace only the partitions that ``df`` has rows for; create the table if needed."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        self._register(name)
+        """Replace only the partitions that ``df`` has rows for; create the table if needed.
+
+        The rows are first written whole to ``<name>_pending``, then put in
+        place. A stop in between loses nothing: :meth:`finish_write` puts the
+        pending rows in place again. ``df`` may read the table itself.
+        """
+        df.write.mode("overwrite").parquet(self.path(f"{name}_pending"))
+        self.finish_write(name, partition_by)
 
-    def _register(self, name: str) -> None:
-        """Make ``name`` visible in the session catalog once the folder holds data."""
+    def finish_write(self, name: str, partition_by: Sequence[str]) -> None:
+        """Put completely written pending rows of ``name`` in place, if a stop left any."""
+        pending = self.path(f"{name}_pending")
+        if not self._complete(pending):
+            return
+        rows = self.spark.read.parquet(pending)
+        if not rows.isEmpty():
+            writer = rows.hint("rebalance", *partition_by).write.mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(self.path(name))
+            self._register(name, partition_by)
+            self.spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(pending)
+
+    def _complete(self, path: str) -> bool:
+        """Whether a write to ``path`` has ended, as the marker file written last says."""
+        marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+        return marker.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(marker)
+
+    def _register(self, name: str, partition_by: Sequence[str] = ()) -> None:
+        """Make ``name`` and its partitions visible in the session catalog once the folder holds data."""
         if not self.exists(name):
             return
         location = self.path(name).replace("'", "\\'")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` USING parquet LOCATION '{location}'")
+        if partition_by:
+            self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)

@@ -51,6 +51,7 @@ def merge_with_deltas(
     sum of ``weight`` per group over the delta log.
     """
     tables = TableStore(batch.sparkSession)
+    tables.finish_write(state_table, ["id_block"])
     incoming = newest_versions(batch, key, version)
     if not _has_batch(tables, delta_table, batch_id):
         if tables.exists(state_table):

@@ -6,7 +6,6 @@ import os
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -48,11 +47,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_root() / "odd")
-
-
-def duckdb_rows(folder: str, sql: str) -> list[tuple]:
-    """Run ``sql`` in DuckDB over views named after the Parquet tables in ``folder``."""
-    con = duckdb.connect()
-    for path in Path(folder).glob("*.parquet"):
-        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from rentlens.__main__ import available, main
-from tests.tiny import write_tiny
+from tiny_tables import write_tiny
 
 
 def test_every_job_is_listed():

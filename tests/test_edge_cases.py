@@ -7,8 +7,8 @@ import datetime as dt
 import pytest
 
 from rentlens import jobs
-from tests.helpers import rows
-from tests.tiny import write_tiny
+from row_compare import rows
+from tiny_tables import write_tiny
 
 
 @pytest.fixture(scope="module")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rentlens.__main__ import available
-from tests.tiny import SCHEMAS
+from tiny_tables import SCHEMAS
 
 COUNTING = {"catalog_table_load", "referential_integrity_report", "report_suite_run"}
 

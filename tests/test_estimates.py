@@ -9,7 +9,9 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from rentlens import jobs
-from tests.conftest import duckdb_rows
+from rentlens.plans import ml
+from rentlens.plans.rentals import daily_rentals_per_store
+from row_compare import duckdb_rows
 
 CURRENT = """WITH cr AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) AS rn FROM rental)
@@ -154,3 +156,40 @@ def test_churn_scores_are_probabilities(spark, sf001, name):
     assert scores
     assert all(0.0 <= r["churn_score"] <= 1.0 for r in scores)
     assert len({r["customer_id"] for r in scores}) == len(scores)
+
+
+def history_until(spark, folder, days_before_end):
+    """The rental and payment feeds as they were some days before the last rental, and that moment."""
+    rental, payment = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("rental", "payment"))
+    moment = rental.agg(F.max("rental_date") - F.expr(f"interval {days_before_end} days")).first()[0]
+    until = F.lit(moment).cast("timestamp_ntz")
+    return rental.where(F.col("rental_date") < until), payment.where(F.col("payment_date") < until), until
+
+
+def test_churn_scores_tell_who_comes_back(spark, sf001):
+    renter = spark.read.parquet(f"{sf001}/renter.parquet")
+    rental, payment, until = history_until(spark, sf001, 90)
+    later = spark.read.parquet(f"{sf001}/rental.parquet").where(F.col("rental_date") >= until).select("customer_id").distinct()
+    scores = ml.renter_churn_scores(renter, rental, payment)
+    judged = scores.join(later.withColumn("back", F.lit(0.0)), "customer_id", "left").withColumn("churned", F.coalesce("back", F.lit(1.0)))
+    assert BinaryClassificationEvaluator(rawPredictionCol="churn_score", labelCol="churned").evaluate(judged) > 0.6
+
+
+def test_churn_scores_of_a_short_history_are_uninformed(spark, sf001):
+    renter, rental, payment = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("renter", "rental", "payment"))
+    start = rental.agg(F.max("rental_date") - F.expr("interval 30 days")).first()[0]
+    recent = rental.where(F.col("rental_date") >= F.lit(start).cast("timestamp_ntz"))
+    scores = ml.renter_churn_scores(renter, recent, payment).collect()
+    assert scores and {r["churn_score"] for r in scores} == {0.5}
+
+
+def test_forecast_beats_the_overall_mean(spark, sf001):
+    inventory, whole = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("inventory", "rental"))
+    rental, _, _ = history_until(spark, sf001, 14)
+    actual = {(r[0], r[1]): r[2] for r in daily_rentals_per_store(whole, inventory).select("store_id", "rental_day", "rentals").collect()}
+    known = daily_rentals_per_store(rental, inventory).select("store_id", "rental_day", "rentals").collect()
+    mean = sum(r["rentals"] for r in known) / len({r["store_id"] for r in known}) / len({r["rental_day"] for r in known})
+    forecast = ml.store_demand_forecast(rental, inventory).collect()
+    truth = [actual.get((r["store_id"], r["forecast_day"]), 0) for r in forecast]
+    error = sum(abs(r["rentals_forecast"] - t) for r, t in zip(forecast, truth, strict=True))
+    assert error < 0.9 * sum(abs(mean - t) for t in truth)

@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rentlens import jobs
-from tests.conftest import duckdb_rows
-from tests.helpers import same_rows
+from row_compare import duckdb_rows, same_rows
 
 LITERAL = """
 SELECT c.name AS category_name, count(*) AS count

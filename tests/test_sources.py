@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from rentlens.operators import cut_lineage
 from rentlens.plans import quality, suite
 from rentlens.sources import Catalog, JdbcSource, MissingColumnError, postgres_url, require_columns, slice_options
+from rentlens.sources.tables import read_table
 from rentlens.sources.tablestore import TableStore
+from tiny_tables import SCHEMAS
 
 
 def test_missing_column_names_table_and_column(spark):
@@ -59,11 +62,49 @@ def test_upsert_is_idempotent_and_order_free(spark, sf001):
     early, late = rental.where("rental_id % 2 = 0"), rental.where("rental_id % 2 = 1")
     quality.upsert_current_state(late, "t_upsert", block_size=1000)
     quality.upsert_current_state(early, "t_upsert", block_size=1000)
-    # more touched blocks than listed: the merge selects them with a semi-join
-    quality.upsert_current_state(rental, "t_upsert", block_size=1000, listed_blocks=3)
+    quality.upsert_current_state(rental, "t_upsert", block_size=1000)
     got = quality.current_state_table(spark, "t_upsert").select(*quality.RENTAL_COLUMNS)
     expected = quality.rental_current_state(rental)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert spark.table("t_upsert").count() == expected.count()
+
+
+def test_a_merge_stopped_while_replacing_blocks_loses_nothing(spark, sf001, monkeypatch):
+    rental = spark.read.parquet(f"{sf001}/rental.parquet")
+    store = TableStore(spark)
+    quality.upsert_current_state(rental.where("rental_id % 3 > 0"), "t_stopped", block_size=1000, store=store)
+    with monkeypatch.context() as stopped:
+        # the merged rows are written, but a block is gone before they are in place
+        stopped.setattr(TableStore, "finish_write", lambda self, name, partition_by: None)
+        quality.upsert_current_state(rental, "t_stopped", block_size=1000, store=store)
+    left = cut_lineage(store.read("t_stopped").where("id_block > 2"))
+    store.overwrite("t_stopped", left, ["id_block"])
+    quality.upsert_current_state(rental.limit(1), "t_stopped", block_size=1000, store=store)
+    got = quality.current_state_table(spark, "t_stopped").select(*quality.RENTAL_COLUMNS)
+    expected = quality.rental_current_state(rental)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_a_column_lost_by_a_rewrite_is_reported(spark, scratch):
+    folder = str(scratch / "rewritten")
+    category = spark.createDataFrame([(1, "Drama", None)], "category_id bigint, name string, last_update timestamp_ntz")
+    category.write.parquet(f"{folder}/category.parquet")
+    assert read_table(spark, folder, "category").count() == 1
+    category.drop("name").write.mode("overwrite").parquet(f"{folder}/category.parquet")
+    with pytest.raises(MissingColumnError, match="'category' has no column 'name'"):
+        read_table(spark, folder, "category")
+
+
+def test_database_names_and_timestamps(spark, monkeypatch):
+    asked = {}
+
+    def table(self, session, name, slices=1, slice_column=None, check=True):
+        asked[name] = slices
+        return session.createDataFrame([], SCHEMAS["renter" if name == "customer" else name])
+
+    monkeypatch.setattr(JdbcSource, "table", table)
+    assert set(JdbcSource("jdbc:x").catalog(spark, ["renter", "category"], slices=3)) == {"renter", "category"}
+    assert asked == {"customer": 3, "category": 3}
 
 
 def test_slice_options_cover_the_whole_key_range():

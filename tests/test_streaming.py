@@ -9,7 +9,7 @@ from rentlens.plans import quality, rentals
 from rentlens.sources.tablestore import TableStore
 from rentlens.streaming import feeds
 from rentlens.streaming.state import merge_with_deltas
-from tests.helpers import same_rows
+from row_compare import same_rows
 
 
 def split_feed(spark, folder: str, name: str, target: str, parts: int = 6) -> str:
