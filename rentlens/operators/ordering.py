@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.operators.lineage import cut_lineage
+from rentlens.operators.skew import every_part, part_of
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -107,8 +108,10 @@ def smaller_counts(
     counted = group_prefix_sums(
         df.select(*groups, value_col).withColumn("_one", F.lit(1)),
         groups, value_col, "_one", partitions,
-    ).select(*groups, value_col, F.col("before").alias(out_col))
-    return _null_safe_join(df, counted, [*groups, value_col], how="left")
+    ).select(*groups, value_col, F.col("before").alias(out_col), every_part().alias("_part"))
+    # many rows may share one value, so each value is joined in parts
+    dealt = df.withColumn("_part", part_of(*df.columns))
+    return _null_safe_join(dealt, counted, [*groups, value_col, "_part"], how="left").drop("_part")
 
 
 def order_statistics(

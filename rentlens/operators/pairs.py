@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.operators.skew import split_join
+
 
 def co_occurrence_pairs(
     links: DataFrame,
@@ -32,7 +34,7 @@ def co_occurrence_pairs(
     )
     sizes = distinct.groupBy("_g").agg(F.count("*").alias("_size"))
     blocked = (
-        distinct.join(sizes.where(F.col("_size") > 1), "_g")
+        split_join(distinct, sizes.where(F.col("_size") > 1), "_g", "_item")
         .withColumn("_blocks", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(block_size))).cast("int"))
         .withColumn("_blk", F.pmod(F.xxhash64("_item"), F.col("_blocks")).cast("int"))
     )

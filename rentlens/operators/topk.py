@@ -22,18 +22,25 @@ def top_k_with_ties(
     df: DataFrame,
     k: int,
     order: Sequence[Column | str],
-    partition_by: Sequence[str] = (),
+    partition_by: Sequence[str],
     rank_col: str = "place",
     dense: bool = False,
 ) -> DataFrame:
-    """Rows whose ``rank()`` (or ``dense_rank()``) by ``order`` is at most ``k``.
+    """Rows whose ``rank()`` (or ``dense_rank()``) by ``order`` within their group is at most ``k``.
 
-    With or without ``partition_by``, Spark inserts a partial window-group
-    limit before the shuffle, so each input partition forwards only its own
-    top ``k`` (with ties) per group.
+    Spark inserts a partial window-group limit before the shuffle, so each
+    input partition forwards only its own top ``k`` (with ties) per group.
     """
-    window = Window.orderBy(*order)
-    if partition_by:
-        window = Window.partitionBy(*partition_by).orderBy(*order)
+    window = Window.partitionBy(*partition_by).orderBy(*order)
     ranker = F.dense_rank() if dense else F.rank()
     return df.withColumn(rank_col, ranker.over(window)).where(F.col(rank_col) <= k)
+
+
+def top_values(df: DataFrame, k: int, column: str) -> DataFrame:
+    """Every row whose ``column`` is at least the ``k``-th largest; NULLs never are.
+
+    Only that value is looked up, by :func:`top_k`, so rows tied at the cut
+    stay where they are however many they are.
+    """
+    best = top_k(df.select(column).where(F.col(column).isNotNull()), k, [F.desc(column)])
+    return df.where(F.col(column) >= best.select(F.min(column)).scalar())

@@ -66,9 +66,10 @@ def category_rental_hours(
         current_rentals(rental)
         .where(F.col("return_date").isNotNull() & (F.col("return_date") >= F.col("rental_date")))
         .select("inventory_id", (micros_between("rental_date", "return_date") / F.lit(float(MICROS_PER_HOUR))).alias("hours"))
-        .join(inventory.select("inventory_id", "film_id"), "inventory_id")
     )
-    return returned.join(film_category_names(film_category, category), "film_id").select("category_name", "hours")
+    # categories meet the copies first, so a film that is rented very often is never one join key
+    copies = inventory.select("inventory_id", "film_id").join(film_category_names(film_category, category), "film_id")
+    return returned.join(copies, "inventory_id").select("category_name", "hours")
 
 
 def approx_rental_hours_quantiles(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions import full_name, normalized_text, trimmed_lower
@@ -140,10 +140,14 @@ RATING_COLUMNS = (("G", "g"), ("PG", "pg"), ("PG-13", "pg_13"), ("R", "r"), ("NC
 def rating_mix_per_store(inventory: DataFrame, film: DataFrame) -> DataFrame:
     """Copies per store split by their film's rating; anything else is ``unrated``."""
     ratings = film.where(F.col("film_id").isNotNull()).select("film_id", "rating")
-    rated = inventory.select("store_id", "film_id").join(ratings, "film_id", "left")
-    counts = [F.count_if(F.col("rating") == F.lit(value)).alias(name) for value, name in RATING_COLUMNS]
+    rated = copies_per_film_store(inventory).join(ratings, "film_id", "left")
     known = F.col("rating").isin(*[value for value, _ in RATING_COLUMNS])
-    return rated.groupBy("store_id").agg(*counts, F.count_if(known.isNull() | ~known).alias("unrated"))
+
+    def copies(condition: Column, name: str) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0)).alias(name)
+
+    counts = [copies(F.col("rating") == value, name) for value, name in RATING_COLUMNS]
+    return rated.groupBy("store_id").agg(*counts, copies(known.isNull() | ~known, "unrated"))
 
 
 RATING_MIX_PER_STORE_SQL = """

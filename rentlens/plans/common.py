@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.operators import dedup_by_key, newest_versions
@@ -53,16 +53,29 @@ def distinct_links(film_actor: DataFrame) -> DataFrame:
     return film_actor.select("actor_id", "film_id").distinct()
 
 
-def payment_copies(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Unique payments with the copy (film and store) of their rental's newest version.
+def copy_revenue(payment: DataFrame, rental: DataFrame, inventory: DataFrame, **periods: Column) -> DataFrame:
+    """Sum (``amount``) and number (``payments``) of unique payments per rented copy, with its film and store.
 
-    Payments with no rental id, or whose rental or copy is unknown, drop out.
+    ``periods`` name further grouping columns computed from a payment. A payment
+    belongs to the copy of its rental's newest version; payments with no rental
+    id, or whose rental or copy is unknown, drop out. Payments are distributed by
+    rental once, which serves both removing their duplicates and the join.
     """
     rentals = current_rentals(rental).select("rental_id", "inventory_id")
-    copies = inventory.select("inventory_id", "film_id", "store_id")
-    return (
-        unique_payments(payment)
-        .where(F.col("rental_id").isNotNull())
-        .join(rentals, "rental_id")
-        .join(copies, "inventory_id")
+    paid = dedup_by_key(payment.where(F.col("rental_id").isNotNull()).repartition("rental_id"), ["rental_id", "payment_id"])
+    per_copy = (
+        paid.join(rentals, "rental_id")
+        .groupBy("inventory_id", *[period.alias(name) for name, period in periods.items()])
+        .agg(F.sum("amount").alias("amount"), F.count("*").alias("payments"))
     )
+    return per_copy.join(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
+
+
+def film_loan_days(inventory: DataFrame, film: DataFrame, *film_columns: str) -> DataFrame:
+    """Copies with their film's loan period, and more of the film's columns; films without one drop out.
+
+    Loans meet this table by copy, so a film that is rented very often is never one join key.
+    """
+    known = film.where(F.col("film_id").isNotNull() & F.col("rental_duration").isNotNull())
+    films = known.select("film_id", "rental_duration", *film_columns)
+    return inventory.select("inventory_id", "film_id", "store_id").join(films, "film_id")

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.operators import cut_lineage, newest_versions
+from rentlens.operators import cut_lineage, newest_versions, split_join
 from rentlens.plans.common import current_rentals, unique_payments
 from rentlens.sources.tablestore import TableStore
 
@@ -79,12 +79,33 @@ SELECT rental_id, rental_date, inventory_id, customer_id, return_date, staff_id,
 """
 
 
+BLOCK_SIZE = 1_000_000
+
+
+def in_blocks(df: DataFrame, key: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Add ``id_block``, the range of ``block_size`` keys that the row's key lies in."""
+    return df.withColumn("id_block", F.floor(F.col(key) / F.lit(block_size)))
+
+
+def touched_blocks(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The rows of a table partitioned by ``id_block`` in blocks that ``incoming`` has rows for.
+
+    The lowest and highest block prune the table's partitions when the query is
+    planned, and the list of blocks prunes those between when it runs. That list
+    has one number per block at most, so it is small enough to send everywhere.
+    """
+    lowest, highest = incoming.agg(F.min("id_block"), F.max("id_block")).first()
+    within = F.col("id_block").between(F.lit(lowest), F.lit(highest))
+    blocks = incoming.where(within).select("id_block").distinct()
+    return current.where(within).join(F.broadcast(blocks), "id_block", "left_semi")
+
+
 def upsert_current_state(
     versions: DataFrame,
     table: str,
     key: str = "rental_id",
     version: str = "last_update",
-    block_size: int = 1_000_000,
+    block_size: int = BLOCK_SIZE,
     store: TableStore | None = None,
 ) -> None:
     """Merge row versions into a current-state table keyed by ``key``; the newest version wins.
@@ -103,13 +124,11 @@ def upsert_current_state(
     so files grow with the data.
     """
     tables = store or TableStore(versions.sparkSession)
-    incoming = newest_versions(versions, key, version).withColumn(
-        "id_block", F.floor(F.col(key) / F.lit(block_size))
-    )
+    incoming = cut_lineage(in_blocks(newest_versions(versions, key, version), key, block_size))
     tables.finish_write(table, ["id_block"])
     if tables.exists(table):
         current = tables.read(table)
-        touched = current.join(incoming.select("id_block").distinct(), "id_block", "left_semi")
+        touched = touched_blocks(current, incoming)
         incoming = newest_versions(touched.unionByName(incoming.select(*current.columns)), key, version)
         incoming = incoming.select(*current.columns)
     tables.overwrite_partitions(table, incoming.hint("rebalance", "id_block"), ["id_block"])
@@ -143,7 +162,8 @@ def rental_validation(rental: DataFrame, inventory: DataFrame, renter: DataFrame
     """
     copies = inventory.select("inventory_id").distinct().withColumn("_copy_known", F.lit(True))
     renters = renter.select("customer_id").distinct().withColumn("_renter_known", F.lit(True))
-    checked = rental.join(copies, "inventory_id", "left").join(renters, "customer_id", "left")
+    checked = split_join(rental, copies, "inventory_id", "rental_id", "left")
+    checked = split_join(checked, renters, "customer_id", "rental_id", "left")
     reason = (
         F.when(F.col("inventory_id").isNull(), F.lit(QUARANTINE_REASONS[0]))
         .when(F.col("return_date") < F.col("rental_date"), F.lit(QUARANTINE_REASONS[1]))

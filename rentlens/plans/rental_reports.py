@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from rentlens.functions import full_name, micros_between
 from rentlens.functions.columns import MICROS_PER_HOUR
-from rentlens.operators import top_k, top_k_with_ties
+from rentlens.operators import split_join, top_k, top_k_with_ties, top_values
 from rentlens.plans.common import (
+    copy_revenue,
     current_rentals,
     distinct_links,
     film_category_names,
-    payment_copies,
     rentals_per_film,
 )
 from rentlens.plans.reports import city_activity
@@ -64,7 +64,7 @@ def category_revenue(
 ) -> DataFrame:
     """Money taken per category name; a film in two categories credits both in full."""
     per_film = (
-        payment_copies(payment, rental, inventory)
+        copy_revenue(payment, rental, inventory)
         .groupBy("film_id")
         .agg(F.sum("amount").alias("_amount"))
     )
@@ -127,8 +127,7 @@ def top_actors_in_category_with_ties(
         .agg(F.count("*").alias("film_count"))
     )
     named = per_actor.join(actor.select("actor_id", "first_name", "last_name"), "actor_id")
-    ranked = top_k_with_ties(named, places, [F.desc("film_count")])
-    return ranked.orderBy(F.desc("film_count"), "actor_id").select(
+    return top_values(named, places, "film_count").orderBy(F.desc("film_count"), "actor_id").select(
         full_name().alias("actor_name"), "film_count"
     )
 
@@ -201,13 +200,16 @@ def top_category_by_rental_hours(
     micros = (
         current_rentals(rental)
         .where(F.col("return_date").isNotNull())
-        .select("inventory_id", "customer_id", micros_between("rental_date", "return_date").alias("_micros"))
-        .join(inventory.select("inventory_id", "film_id"), "inventory_id")
-        .groupBy("customer_id", "film_id")
+        .select("rental_id", "inventory_id", "customer_id", micros_between("rental_date", "return_date").alias("_micros"))
+    )
+    # renters of other cities drop out before anything is summed or meets the copies
+    per_copy = (
+        split_join(micros, renter_groups, "customer_id", "rental_id")
+        .groupBy("city_group", "inventory_id")
         .agg(F.sum("_micros").alias("_micros"))
     )
     per_group_film = (
-        micros.join(renter_groups, "customer_id")
+        per_copy.join(inventory.select("inventory_id", "film_id"), "inventory_id")
         .groupBy("city_group", "film_id")
         .agg(F.sum("_micros").alias("_micros"))
     )

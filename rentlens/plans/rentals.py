@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rentlens.functions import calendar_day, hours_between, micros_between, month_start
 from rentlens.functions.columns import MICROS_PER_HOUR
 from rentlens.operators import group_prefix_sums, top_k
-from rentlens.plans.common import current_rentals, rentals_per_film, rentals_with_copy
+from rentlens.plans.common import current_rentals, film_loan_days, rentals_per_film, rentals_with_copy
 
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 DEFAULT_AS_OF = "2027-01-01 00:00:00"
@@ -100,17 +100,10 @@ FROM daily
 
 def overdue_returns(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
     """Returned rentals that came back after rental_date plus the film's loan days."""
-    durations = film.where(F.col("film_id").isNotNull() & F.col("rental_duration").isNotNull()).select(
-        "film_id", "rental_duration"
-    )
     returned = current_rentals(rental).where(F.col("return_date").isNotNull()).select(
         "rental_id", "customer_id", "inventory_id", "rental_date", "return_date"
     )
-    due = (
-        returned.join(inventory.select("inventory_id", "film_id"), "inventory_id")
-        .join(durations, "film_id")
-        .withColumn("_due", _due_time())
-    )
+    due = returned.join(film_loan_days(inventory, film), "inventory_id").withColumn("_due", _due_time())
     return due.where(F.col("return_date") > F.col("_due")).select(
         "rental_id", "customer_id", "film_id", hours_between("_due", "return_date").alias("overdue_hours")
     )
@@ -132,17 +125,10 @@ def open_rentals_overdue_asof(
 ) -> DataFrame:
     """Rentals still out at ``as_of`` whose due time has passed, with whole days overdue."""
     moment = _timestamp(as_of)
-    durations = film.where(F.col("film_id").isNotNull() & F.col("rental_duration").isNotNull()).select(
-        "film_id", "rental_duration"
-    )
     open_now = current_rentals(rental).where(
         F.col("return_date").isNull() & (F.col("rental_date") <= moment)
     ).select("rental_id", "customer_id", "inventory_id", "rental_date")
-    due = (
-        open_now.join(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
-        .join(durations, "film_id")
-        .withColumn("due_time", _due_time())
-    )
+    due = open_now.join(film_loan_days(inventory, film), "inventory_id").withColumn("due_time", _due_time())
     return due.where(F.col("due_time") < moment).select(
         "rental_id", "customer_id", "store_id", "due_time", _whole_days(F.col("due_time"), moment).alias("days_overdue")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators import cut_lineage, newest_versions
-from rentlens.plans.quality import upsert_current_state
+from rentlens.plans.quality import in_blocks, touched_blocks, upsert_current_state
 from rentlens.sources.tablestore import TableStore
 
 
@@ -52,11 +52,11 @@ def merge_with_deltas(
     """
     tables = TableStore(batch.sparkSession)
     tables.finish_write(state_table, ["id_block"])
-    incoming = newest_versions(batch, key, version)
+    incoming = cut_lineage(in_blocks(newest_versions(batch, key, version), key))
     if not _has_batch(tables, delta_table, batch_id):
         if tables.exists(state_table):
-            state = tables.read(state_table).drop("id_block")
-            old = state.join(incoming.select(key), key, "left_semi")
+            state = touched_blocks(tables.read(state_table), incoming)
+            old = state.join(incoming.select("id_block", key), ["id_block", key], "left_semi")
         else:
             old = incoming.limit(0)
         new = newest_versions(old.unionByName(incoming.select(*old.columns)), key, version)
@@ -69,7 +69,7 @@ def merge_with_deltas(
             .where(F.col("weight") != 0)
         )
         write_batch_partition(cut_lineage(deltas), delta_table, batch_id, tables)
-    upsert_current_state(batch, state_table, key, version, store=tables)
+    upsert_current_state(incoming.drop("id_block"), state_table, key, version, store=tables)
 
 
 def totals_from_deltas(

@@ -7,6 +7,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from rentlens.operators import (
     newest_versions,
     order_statistics,
     smaller_counts,
+    split_join,
     top_k_with_ties,
+    top_values,
 )
 
 
@@ -108,13 +111,31 @@ def test_newest_versions_keep_largest_version(spark):
 
 
 def test_top_k_with_ties_keeps_everyone_at_the_cut(spark):
-    df = spark.createDataFrame([(1, 10), (2, 9), (3, 9), (4, 8), (5, 8)], "id int, score int")
-    got = sorted(r["id"] for r in top_k_with_ties(df, 2, [F.desc("score")]).collect())
+    df = spark.createDataFrame([(1, 10), (2, 9), (3, 9), (4, 8), (5, 8)], "id int, score int").withColumn("g", F.lit(1))
+    got = sorted(r["id"] for r in top_k_with_ties(df, 2, [F.desc("score")], ["g"]).collect())
     assert got == [1, 2, 3]
-    dense = sorted(r["id"] for r in top_k_with_ties(df, 2, [F.desc("score")], dense=True).collect())
+    dense = sorted(r["id"] for r in top_k_with_ties(df, 2, [F.desc("score")], ["g"], dense=True).collect())
     assert dense == [1, 2, 3]
 
 
+@pytest.mark.parametrize(("k", "expected"), [(1, [1]), (2, [1, 2, 3]), (3, [1, 2, 3]), (4, [1, 2, 3, 4, 5]), (9, [1, 2, 3, 4, 5])])
+def test_top_values_keeps_everyone_at_the_cut(spark, k, expected):
+    df = spark.createDataFrame([(1, 10), (2, 9), (3, 9), (4, 8), (5, 8), (6, None)], "id int, score int")
+    assert sorted(r["id"] for r in top_values(df, k, "score").collect()) == expected
+    assert top_values(df.where("id = 6"), k, "score").count() == 0
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_split_join_equals_a_plain_join_on_hot_and_missing_keys(spark, how):
+    keys = [1] * 200 + [None] * 50 + [2, 3, 3, 4]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id int, k int")
+    lookup = spark.createDataFrame([(1, "a"), (3, "b"), (3, "c"), (5, "d"), (None, "e")], "k int, name string")
+    got = split_join(rows, lookup, "k", "id", how)
+    plain = rows.join(lookup, "k", how)
+    assert got.columns == plain.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, plain.collect()))
+
+
 def test_order_statistics_without_groups(spark):
     values = [5, 3, 9, 3, 1, 7, 7, 2]
     df = spark.createDataFrame([(v,) for v in values], "v int")
