@@ -15,12 +15,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions import micros_between
-from rentlens.operators import cut_lineage
-from rentlens.plans.common import current_rentals, rentals_with_copy, unique_payments
+from rentlens.operators import co_occurrence_pairs, cut_lineage, group_prefix_sums, split_join, top_k_with_ties
+from rentlens.plans.common import current_rentals, film_loan_days, rentals_with_copy, unique_payments
 from rentlens.plans.customers import rfm_features
 from rentlens.plans.rentals import DEFAULT_AS_OF, MICROS_PER_DAY, daily_rentals_per_store
 
@@ -118,16 +118,10 @@ def _farthest_point(assigned: DataFrame, z_cols: list[str], means: dict) -> tupl
 
 def late_return_examples(rental: DataFrame, inventory: DataFrame, film: DataFrame, renter: DataFrame) -> DataFrame:
     """Returned rentals with a known copy and loan period, their features and the ``late`` label."""
-    films = film.where(F.col("film_id").isNotNull() & F.col("rental_duration").isNotNull()).select(
-        "film_id", "rental_duration", "rental_rate", "length", "replacement_cost", "rating"
-    )
+    copies = film_loan_days(inventory, film, "rental_rate", "length", "replacement_cost")
     returned = current_rentals(rental).where(F.col("return_date").isNotNull())
-    examples = (
-        returned.select("rental_id", "customer_id", "inventory_id", "rental_date", "return_date")
-        .join(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
-        .join(films, "film_id")
-        .join(renter.select("customer_id", "active"), "customer_id", "left")
-    )
+    loans = returned.select("rental_id", "customer_id", "inventory_id", "rental_date", "return_date").join(copies, "inventory_id")
+    examples = split_join(loans, renter.select("customer_id", "active"), "customer_id", "rental_id", "left")
     due = F.timestamp_add("DAY", F.col("rental_duration"), F.col("rental_date"))
     return examples.select(
         "rental_id",
@@ -164,7 +158,7 @@ def late_return_classifier(
         "customer_id", ((F.col("_late") + F.lit(prior * 5)) / (F.col("_n") + F.lit(5))).alias("f_customer_late")
     )
     with_history = cut_lineage(
-        examples.join(history, "customer_id", "left").withColumn(
+        split_join(examples, history, "customer_id", "rental_id", "left").withColumn(
             "f_customer_late", F.coalesce("f_customer_late", F.lit(prior))
         )
     )
@@ -184,82 +178,73 @@ def late_return_classifier(
     )
 
 
+def _numbered(df: DataFrame, order: str, name: str) -> DataFrame:
+    """The distinct values of ``order`` with their place from 0 in ascending order, as an int."""
+    places = group_prefix_sums(df.select(order).distinct().withColumn("_one", F.lit(1)), [], order, "_one")
+    return places.select(order, F.col("before").cast("int").alias(name))
+
+
 def film_recommendations_als(
     rental: DataFrame,
     inventory: DataFrame,
     film: DataFrame,
     count: int = 10,
+    neighbours: int = 10,
+    max_films: int = 1000,
     rank: int = 16,
     seed: int = 5,
 ) -> DataFrame:
     """Ten films each renter has not rented, ranked by an implicit-feedback ALS model.
 
-    Renters who rented almost everything get as many films as remain. Each
-    renter's list comes from ``recommendForUserSubset``, long enough to hold
-    ten unseen films after the seen ones are removed: renters are grouped by
-    the power of two just above their number of seen films, so a house
-    account with a huge history does not lengthen everyone else's list. The
-    number of groups grows with the logarithm of the largest history. The
-    (renter, film) counts are checkpointed once.
+    A renter's candidates are the ``neighbours`` films most often rented by the
+    renters of each film they know, and the most rented films overall, ``count``
+    more than they know. So at least ``count`` candidates are unseen where that
+    many films are, and the number of scored pairs grows with the rental history
+    instead of with renters times films. Renters who rented almost everything get
+    as many films as remain. Accounts with more than ``max_films`` films get their
+    list like anyone else, but don't say which films belong together.
+
+    ALS needs small whole numbers: renters are numbered in order of their id and
+    films in order of popularity, so ids of any size work.
     """
     films = film.where(F.col("film_id").isNotNull()).select("film_id").distinct()
-    seen = (
+    seen = cut_lineage(
         rentals_with_copy(rental, inventory)
+        .where(F.col("customer_id").isNotNull())
         .join(films, "film_id", "left_semi")
         .groupBy("customer_id", "film_id")
         .agg(F.count("*").cast("float").alias("_rentals"))
     )
-    ratings = cut_lineage(
-        seen.select(
-            F.col("customer_id").cast("int").alias("_user"), F.col("film_id").cast("int").alias("_item"), "_rentals"
-        )
-    )
-    if ratings.limit(1).count() == 0:
-        return ratings.select(
-            F.col("_user").cast("bigint").alias("customer_id"),
-            F.col("_item").cast("bigint").alias("film_id"),
-            F.lit(0.0).alias("score"),
-            F.lit(0).alias("place"),
-        )
-    als = ALS(
+    if seen.isEmpty():
+        return seen.select("customer_id", "film_id", F.lit(0.0).alias("score"), F.lit(0).alias("place"))
+    popularity = seen.groupBy("film_id").agg(F.struct(-F.sum("_rentals"), "film_id").alias("_order"))
+    items = cut_lineage(_numbered(popularity, "_order", "_item").select("_order.film_id", "_item"))
+    users = cut_lineage(_numbered(seen, "customer_id", "_user"))
+    ratings = split_join(split_join(seen, items, "film_id", "customer_id"), users, "customer_id", "film_id")
+    ratings = cut_lineage(ratings.select("_user", "_item", "_rentals"))
+    model = ALS(
         rank=rank, maxIter=10, regParam=0.05, implicitPrefs=True, alpha=10.0, seed=seed,
-        userCol="_user", itemCol="_item", ratingCol="_rentals", coldStartStrategy="drop",
-    )
-    model = als.fit(ratings)
-    # Renters are bucketed by the power of two at or above their number of
-    # seen films; a bucket's lists are that long plus ``count``, so each list
-    # still holds ``count`` unseen films and the total list length stays
-    # within about twice the rental history plus ``count`` per renter.
-    breadth = ratings.groupBy("_user").agg(F.count("*").alias("_seen"))
-    bucketed = breadth.select(
-        "_user",
-        F.greatest(F.lit(4), F.ceil(F.log2(F.col("_seen").cast("double")))).cast("int").alias("_bucket"),
-    )
-    buckets = sorted(row[0] for row in bucketed.select("_bucket").distinct().collect())
-    lists = None
-    for bucket in buckets:
-        users = bucketed.where(F.col("_bucket") == bucket).select("_user")
-        part = model.recommendForUserSubset(users, (1 << bucket) + count)
-        lists = part if lists is None else lists.unionByName(part)
-    if lists is None:
-        return ratings.select(
-            F.col("_user").cast("bigint").alias("customer_id"),
-            F.col("_item").cast("bigint").alias("film_id"),
-            F.lit(0.0).alias("score"),
-            F.lit(0).alias("place"),
-        ).limit(0)
-    candidates = lists.select("_user", F.explode("recommendations").alias("_r")).select(
-        "_user", F.col("_r._item").alias("_item"), F.col("_r.rating").alias("score")
-    )
-    unseen = candidates.join(ratings.select("_user", "_item"), ["_user", "_item"], "left_anti")
-    window = Window.partitionBy("_user").orderBy(F.desc("score"), F.asc("_item"))
-    ranked = unseen.withColumn("place", F.row_number().over(window)).where(F.col("place") <= count)
-    return ranked.select(
-        F.col("_user").cast("bigint").alias("customer_id"),
-        F.col("_item").cast("bigint").alias("film_id"),
-        F.col("score").cast("double").alias("score"),
-        F.col("place").cast("int").alias("place"),
+        userCol="_user", itemCol="_item", ratingCol="_rentals",
+    ).fit(ratings)
+
+    known = ratings.groupBy("_user").agg(F.count("*").cast("int").alias("_known"))
+    ordinary = split_join(ratings, known.where(F.col("_known") <= max_films), "_user", "_item", "left_semi")
+    pairs = co_occurrence_pairs(ordinary, "_user", "_item", "_a", "_b", "_shared")
+    both_ways = pairs.select(F.col("_a").alias("_item"), F.col("_b").alias("_near"), "_shared").union(
+        pairs.select("_b", "_a", "_shared")
     )
+    nearest = top_k_with_ties(both_ways, neighbours, [F.desc("_shared"), F.asc("_near")], ["_item"])
+    related = split_join(ratings.select("_user", "_item"), nearest, "_item", "_user").select("_user", F.col("_near").alias("_item"))
+    popular = known.select("_user", F.explode(F.sequence(F.lit(0), F.col("_known") + (count - 1))).alias("_item"))
+    unseen = related.union(popular).distinct().join(ratings, ["_user", "_item"], "left_anti")
+
+    item_factors = model.itemFactors.select(F.col("id").alias("_item"), F.col("features").alias("_film"))
+    user_factors = model.userFactors.select(F.col("id").alias("_user"), F.col("features").alias("_renter"))
+    factors = split_join(split_join(unseen, item_factors, "_item", "_user"), user_factors, "_user", "_item")
+    product = sum(F.col("_film")[i].cast("double") * F.col("_renter")[i] for i in range(rank))
+    scored = factors.select("_user", "_item", product.alias("score"))
+    best = top_k_with_ties(scored, count, [F.desc("score"), F.asc("_item")], ["_user"])
+    return best.join(users, "_user").join(items, "_item").select("customer_id", "film_id", "score", F.col("place").cast("int"))
 
 
 def store_demand_forecast(
@@ -269,8 +254,8 @@ def store_demand_forecast(
 
     A seasonal-naive forecast: for each store and weekday, the mean of that
     weekday's rentals over the whole history, counting days without rentals
-    as zero. A day ``half_life_weeks`` older counts half as much. All steps run on the per-store daily totals,
-    which are checkpointed once.
+    as zero. A day ``half_life_weeks`` older counts half as much. All steps run
+    on the per-store daily totals, which are checkpointed once.
     """
     daily = cut_lineage(daily_rentals_per_store(rental, inventory))
     first_day, last_day = daily.agg(F.min("rental_day"), F.max("rental_day")).first()

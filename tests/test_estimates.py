@@ -139,6 +139,20 @@ def test_recommendations_are_unseen_films(spark, sf001):
         assert len(places) == min(10, unseen)
 
 
+def test_recommendations_follow_taste_whatever_the_size_of_ids(spark):
+    """Made-up renters of two tastes: each gets the rest of the films of their own taste first."""
+    wide = 1 << 40
+    rented = [(wide + c, wide + f) for c in range(40) for f in range(12) if f % 2 == c % 2 and f // 2 != c // 2 % 6]
+    rental = spark.createDataFrame(
+        [(i, c, f) for i, (c, f) in enumerate(rented)], "rental_id long, customer_id long, inventory_id long"
+    ).withColumn("last_update", F.lit("2024-01-01").cast("timestamp_ntz"))
+    inventory = spark.createDataFrame([(wide + f, wide + f, 1) for f in range(12)], "inventory_id long, film_id long, store_id int")
+    recommended = ml.film_recommendations_als(rental, inventory, inventory.select("film_id"), rank=4).collect()
+    assert len(recommended) == 40 * 7
+    first = {r["customer_id"] - wide: r["film_id"] - wide for r in recommended if r["place"] == 1}
+    assert first == {c: c // 2 % 6 * 2 + c % 2 for c in range(40)}
+
+
 def test_forecast_covers_fourteen_days_per_store(spark, sf001):
     forecast = jobs.store_demand_forecast(spark, sf001).collect()
     stores = {s for (s,) in duckdb_rows(sf001, "SELECT DISTINCT store_id FROM inventory")}
