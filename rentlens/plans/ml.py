@@ -93,16 +93,10 @@ def customer_segments_kmeans(
                     means[idx] = far
                     break
         ordered = [means.get(i, (float("inf"),) * len(z_cols)) for i in range(k)]
-        updated = _nearest(points, z_cols, ordered)
-        moved = (
-            updated.select("customer_id", F.col("segment").alias("_new"))
-            .join(assigned.select("customer_id", "segment"), "customer_id")
-            .where(F.col("_new") != F.col("segment"))
-            .limit(1)
-            .count()
-        )
-        assigned = updated
-        if moved == 0 and len(means) >= min(k, distinct_points):
+        both = _nearest(assigned.withColumnRenamed("segment", "_before"), z_cols, ordered)
+        settled = both.where(F.col("_before") != F.col("segment")).isEmpty()
+        assigned = _nearest(points, z_cols, ordered)
+        if settled and len(means) >= min(k, distinct_points):
             break
     return assigned.select("customer_id", *RFM_COLUMNS, "segment")
 
