@@ -9,6 +9,7 @@ summary numbers (means, standard deviations, cluster centres) do.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions import micros_between
-from rentlens.operators import co_occurrence_pairs, cut_lineage, group_prefix_sums, split_join, top_k_with_ties
+from rentlens.operators import cut_lineage, group_prefix_sums, split_join, top_k_with_ties
 from rentlens.plans.common import current_rentals, film_loan_days, rentals_with_copy, unique_payments
 from rentlens.plans.customers import rfm_features
 from rentlens.plans.rentals import DEFAULT_AS_OF, MICROS_PER_DAY, daily_rentals_per_store
@@ -183,20 +184,19 @@ def film_recommendations_als(
     inventory: DataFrame,
     film: DataFrame,
     count: int = 10,
-    neighbours: int = 10,
-    max_films: int = 1000,
     rank: int = 16,
     seed: int = 5,
 ) -> DataFrame:
     """Ten films each renter has not rented, ranked by an implicit-feedback ALS model.
 
-    A renter's candidates are the ``neighbours`` films most often rented by the
-    renters of each film they know, and the most rented films overall, ``count``
-    more than they know. So at least ``count`` candidates are unseen where that
-    many films are, and the number of scored pairs grows with the rental history
-    instead of with renters times films. Renters who rented almost everything get
-    as many films as remain. Accounts with more than ``max_films`` films get their
-    list like anyone else, but don't say which films belong together.
+    Every film that anyone has rented is ranked for every renter. MLlib scores
+    blocks of renters against blocks of films and keeps only the best of each
+    renter, in a list long enough to hold ``count`` unseen films after the known
+    ones are removed. Renters are grouped by the power of two at or above their
+    number of known films, so an account with a huge history does not lengthen
+    everyone else's list. Renters who rented almost everything get as many films
+    as remain. The finished lists are checkpointed, because scoring is by far the
+    largest part and would be repeated by every use of the result.
 
     ALS needs small whole numbers: renters are numbered in order of their id and
     films in order of popularity, so ids of any size work.
@@ -221,23 +221,14 @@ def film_recommendations_als(
         userCol="_user", itemCol="_item", ratingCol="_rentals",
     ).fit(ratings)
 
-    known = ratings.groupBy("_user").agg(F.count("*").cast("int").alias("_known"))
-    ordinary = split_join(ratings, known.where(F.col("_known") <= max_films), "_user", "_item", "left_semi")
-    pairs = co_occurrence_pairs(ordinary, "_user", "_item", "_a", "_b", "_shared")
-    both_ways = pairs.select(F.col("_a").alias("_item"), F.col("_b").alias("_near"), "_shared").union(
-        pairs.select("_b", "_a", "_shared")
-    )
-    nearest = top_k_with_ties(both_ways, neighbours, [F.desc("_shared"), F.asc("_near")], ["_item"])
-    related = split_join(ratings.select("_user", "_item"), nearest, "_item", "_user").select("_user", F.col("_near").alias("_item"))
-    popular = known.select("_user", F.explode(F.sequence(F.lit(0), F.col("_known") + (count - 1))).alias("_item"))
-    unseen = related.union(popular).distinct().join(ratings, ["_user", "_item"], "left_anti")
-
-    item_factors = model.itemFactors.select(F.col("id").alias("_item"), F.col("features").alias("_film"))
-    user_factors = model.userFactors.select(F.col("id").alias("_user"), F.col("features").alias("_renter"))
-    factors = split_join(split_join(unseen, item_factors, "_item", "_user"), user_factors, "_user", "_item")
-    product = sum(F.col("_film")[i].cast("double") * F.col("_renter")[i] for i in range(rank))
-    scored = factors.select("_user", "_item", product.alias("score"))
-    best = top_k_with_ties(scored, count, [F.desc("score"), F.asc("_item")], ["_user"])
+    known = ratings.groupBy("_user").agg(F.count("*").alias("_known"))
+    grouped = cut_lineage(known.select("_user", F.greatest(F.lit(4), F.ceil(F.log2("_known"))).cast("int").alias("_power")))
+    powers = sorted(r["_power"] for r in grouped.select("_power").distinct().collect())
+    lists = [model.recommendForUserSubset(grouped.where(F.col("_power") == p), (1 << p) + count) for p in powers]
+    ranked = reduce(DataFrame.union, lists).select("_user", F.explode("recommendations").alias("_film"))
+    scored = ranked.select("_user", "_film._item", F.col("_film.rating").cast("double").alias("score"))
+    unseen = scored.join(ratings, ["_user", "_item"], "left_anti")
+    best = cut_lineage(top_k_with_ties(unseen, count, [F.desc("score"), F.asc("_item")], ["_user"]))
     return best.join(users, "_user").join(items, "_item").select("customer_id", "film_id", "score", F.col("place").cast("int"))
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+from collections import Counter
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -153,6 +155,38 @@ def test_recommendations_follow_taste_whatever_the_size_of_ids(spark):
     assert first == {c: c // 2 % 6 * 2 + c % 2 for c in range(40)}
 
 
+def test_recommendations_are_the_best_of_all_unseen_films(spark, monkeypatch):
+    """Made-up renters of films of uneven popularity, one of whom knows nearly all: every film counts, not only popular or related ones."""
+    models = []
+
+    class KeptALS(ml.ALS):
+        def fit(self, ratings):
+            models.append(super().fit(ratings))
+            return models[-1]
+
+    monkeypatch.setattr(ml, "ALS", KeptALS)
+    rng = random.Random(8)
+    rented = {(c, int(400 * rng.random() ** 2)) for c in range(1, 150) for _ in range(rng.randint(1, 12))}
+    rented |= {(0, f) for f in range(400) if f % 50}
+    rental = spark.createDataFrame(
+        [(i, c, f) for i, (c, f) in enumerate(sorted(rented))], "rental_id long, customer_id long, inventory_id long"
+    ).withColumn("last_update", F.lit("2024-01-01").cast("timestamp_ntz"))
+    inventory = spark.createDataFrame([(f, f, 1) for f in range(400)], "inventory_id long, film_id long, store_id int")
+    got = {}
+    for r in ml.film_recommendations_als(rental, inventory, inventory.select("film_id")).collect():
+        got.setdefault(r["customer_id"], {})[r["film_id"]] = r["score"]
+
+    times = Counter(f for _, f in rented)
+    films = sorted(times, key=lambda f: (-times[f], f))
+    renters = {r["id"]: r["features"] for r in models[0].userFactors.collect()}
+    for item in models[0].itemFactors.collect():
+        film = films[item["id"]]
+        for c, scores in got.items():
+            if film not in scores and (c, film) not in rented:
+                assert sum(a * b for a, b in zip(renters[c], item["features"], strict=True)) <= min(scores.values()) + 1e-5
+    assert {c: len(scores) for c, scores in got.items()} == {c: min(10, len(films) - sum(x == c for x, _ in rented)) for c in renters}
+
+
 def test_forecast_covers_fourteen_days_per_store(spark, sf001):
     forecast = jobs.store_demand_forecast(spark, sf001).collect()
     stores = {s for (s,) in duckdb_rows(sf001, "SELECT DISTINCT store_id FROM inventory")}
