@@ -7,7 +7,9 @@ finds the region.
 
 The weights come from labelled pages, those that mark their main text with an
 ``article`` element. They tell how likely words are main text inside each kind of
-container (element or class name), and how likely each tag is to occur in it.
+container (element or class name), and how likely each tag is to occur in it. Tags
+are priced by their use in the same kind of container, so a list in an article costs
+next to nothing even if other lists are menus.
 Words in containers that hold page furniture score nothing and are left out of
 the region's text.
 """
@@ -106,21 +108,33 @@ def pieces(page: str) -> Iterator[Piece]:
 
 
 def main_text_counts(page: str) -> Counter[tuple[str, str, bool]]:
-    """Of a labelled page: words per container name and tags per name, inside and outside of the main text."""
+    """Of a labelled page: words per container name, tags per name and tags per container, inside and outside of the main text."""
     counts: Counter[tuple[str, str, bool]] = Counter()
     for piece in pieces(page):
         main = "article" in piece.inside and FURNITURE.isdisjoint(piece.inside)
         if piece.tag:
             counts["tag", piece.tag, main] += 1
+            # furniture in an article doesn't tell how the article itself uses a tag
+            for name in piece.inside if main or "article" not in piece.inside else ():
+                counts["tag in", f"{name} {piece.tag}", main] += 1
         elif words := len(piece.text.split()):
             for name in piece.inside:
                 counts["words", name, main] += words
     return counts
 
 
+def tag_weight(odds: float) -> float:
+    """The price of a tag from the log odds that it lies in main text."""
+    return -max(0.01, min(MOST, 1 - odds / 2))
+
+
 @dataclass(frozen=True)
 class Weights:
-    """What a word in a container and a tag add to a region's score."""
+    """What a word in a container and a tag add to a region's score.
+
+    ``tags`` holds tags by name, for text in unknown containers, and by container
+    and name where such containers have the tag outside of main text too.
+    """
 
     containers: dict[str, float]
     tags: dict[str, float]
@@ -132,6 +146,11 @@ class Weights:
             return 0.0
         return max(known, default=UNKNOWN_WORD)
 
+    def tag(self, tag: str, inside: tuple[str, ...]) -> float:
+        """By the container that speaks most for main text, else by the tag alone."""
+        known = [self.tags.get(f"{name} {tag}", tag_weight(self.containers[name])) for name in inside if name in self.containers]
+        return max(known, default=self.tags.get(tag, -1.0))
+
     def extract(self, page: str) -> str:
         """The blocks of the best region, white space collapsed, joined by blank lines."""
         scored = []
@@ -139,7 +158,7 @@ class Weights:
             weight = self.word(piece.inside)
             if piece.tag:
                 # furniture inside an article is left out anyway, so it may lie in the region
-                weight = self.tags.get(piece.tag, -1.0) if weight else -0.01
+                weight = self.tag(piece.tag, piece.inside) if weight else -0.01
             scored.append((weight * (1 if piece.tag else len(piece.text.split())), piece))
         best = total = 0.0
         first = start = end = 0
@@ -174,10 +193,11 @@ def fit_weights(pages: DataFrame, max_pages: int = 20_000, max_names: int = 10_0
     main, times = F.col("main"), F.col("times")
     counted = sample.mapInArrow(count, "kind string, name string, main boolean, times long").groupBy("kind", "name")
     sums = counted.agg(F.sum(F.when(main, times).otherwise(0)).alias("main"), F.sum(F.when(main, 0).otherwise(times)).alias("rest"))
-    odds = {(r.kind, r.name): math.log((r.main + 1) / (r.rest + 1)) for r in sums.orderBy(F.desc(F.col("main") + F.col("rest")), "kind", "name").limit(max_names).collect()}
+    sums = sums.where((F.col("kind") != "tag in") | (F.col("rest") > 0))
+    odds = {(r.kind, r.name): math.log((r.main + 1) / (r.rest + 1)) for r in sums.orderBy(F.col("kind") == "tag in", F.desc(F.col("main") + F.col("rest")), "kind", "name").limit(max_names).collect()}
     return Weights(
         {name: max(-MOST, min(MOST, value)) for (kind, name), value in odds.items() if kind == "words"},
-        {name: -max(0.1, min(MOST, 1 - value / 2)) for (kind, name), value in odds.items() if kind == "tag"},
+        {name: tag_weight(value) for (kind, name), value in odds.items() if kind != "words"},
     )
 
 

@@ -11,6 +11,10 @@ LABELLED = f"""<html><head><title>T</title><script>if (a < b) document.write("<p
 <article><h1>Heading</h1><p>{PROSE}</p><p>{PROSE}</p></article><div class="teaser">More to read elsewhere</div><footer>&copy; us</footer></body></html>"""
 
 
+def linked_list(items):
+    return "<ul>" + "<li><a href='/x'>item</a></li>" * items + "</ul>"
+
+
 @pytest.fixture(scope="module")
 def weights(frame):
     return main_text.fit_weights(frame([(LABELLED,)] * 5 + [(None,), ("",)], "html string"))
@@ -24,6 +28,9 @@ def weights(frame):
         (f"<article><p>{PROSE}</p><div class='ad'>Offer</div><aside>Side</aside><form>Name</form><p>End</p></article>", f"{PROSE}\n\nEnd"),
         (f"<div class=content><p>{PROSE}<p>{PROSE}</div><div id='comments'><p>First! {PROSE}</p></div>", f"{PROSE}\n\n{PROSE}"),
         (f"<ul><li><a>A</a><li><a>B</a><li><a>C</a></ul><div>{PROSE}</div><div class=teaser>More</div>", PROSE),
+        (f"<article><p>{PROSE}</p>{linked_list(3)}</article><footer>Us</footer>", "\n\n".join([PROSE, *["item"] * 3])),
+        (f"<article><p>{PROSE}</p>{linked_list(40)}<p>{PROSE}</p></article>", "\n\n".join([PROSE, *["item"] * 40, PROSE])),
+        (f"<article><p>{PROSE}</p><ul>{'<li>item</li>' * 40}</ul><p>End</p></article>{linked_list(9)}", "\n\n".join([PROSE, *["item"] * 40, "End"])),
         ("no markup", "no markup"),
         ("<p>cut off <a href='x", "cut off"),
         ("<nav>Home</nav><!-- <p>x</p>", ""),
