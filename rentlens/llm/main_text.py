@@ -11,7 +11,8 @@ container (element or class name), and how likely each tag is to occur in it. Ta
 are priced by their use in the same kind of container, so a list in an article costs
 next to nothing even if other lists are menus.
 Words in containers that hold page furniture score nothing and are left out of
-the region's text.
+the region's text. A container around most of an article or of the page's prose is
+no furniture, whatever its name.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-NAME = re.compile(r"[a-z]+")
+DIGITS = re.compile(r"[0-9]+")
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that run inside a line of text; all others begin a new block.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
@@ -53,36 +55,68 @@ FURNITURE = set(
     "copyright dialog disqus footer form header login masthead menu modal nav navbar navigation newsletter "
     "notice pagination popup promo related reply search share sidebar social sponsored subscribe widget".split()
 )
+#: Furniture that has prose and articles of its own, often more than the main text.
+TALK = {"comment", "comments", "disqus", "reply"}
 UNKNOWN_WORD, MOST = 0.3, 4.0
+#: Text runs of at least so many words are prose.
+PROSE_WORDS = 10
 
 
 @dataclass(frozen=True)
 class Piece:
-    """A run of text or a tag, with the container names around it."""
+    """A run of text or a tag, with the container names around it.
+
+    ``around`` has the names of containers that hold most of the page's main text
+    as well, and ``inside`` those of all others.
+    """
 
     block: int
     tag: str
     text: str
     inside: tuple[str, ...]
+    around: tuple[str, ...] = ()
+
+
+@dataclass(eq=False)
+class Container:
+    """An element with names, and how many words of articles and of prose it holds."""
+
+    names: tuple[str, ...]
+    article: int = 0
+    prose: int = 0
 
 
 def container_names(tag: str, attributes: str) -> tuple[str, ...]:
-    named = {n for m in NAMED.finditer(attributes) for n in NAME.findall((m[1] or m[2] or m[3] or "").lower())}
+    """The element's name, if it says anything, and its whole class names, id and role; numbers in them count as 0."""
+    named = {DIGITS.sub("0", n) for m in NAMED.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()}
     return tuple(sorted(named | ({tag} - NEUTRAL)))
 
 
-def pieces(page: str) -> Iterator[Piece]:
+def pieces(page: str) -> list[Piece]:
     """The text runs and tags of a page in order; scripts, styles and comments are skipped."""
+    whole = Container(())
     open_tags: list[str] = []
-    inside: list[tuple[str, ...]] = [()]
+    inside: list[tuple[Container, ...]] = [()]
+    found_pieces: list[tuple[int, str, str, tuple[Container, ...]]] = []
     block = at = 0
 
     def close(depth: int) -> None:
         del open_tags[depth:], inside[depth + 1 :]
 
+    def add_text(text: str) -> None:
+        text = html.unescape(text)
+        found_pieces.append((block, "", text, inside[-1]))
+        words = len(text.split())
+        article = words if "article" in open_tags else 0
+        prose = words if words >= PROSE_WORDS else 0
+        if article or prose:
+            for container in (whole, *inside[-1]):
+                container.article += article
+                container.prose += prose
+
     for found in MARKUP.finditer(page):
         if found.start() > at:
-            yield Piece(block, "", html.unescape(page[at : found.start()]), inside[-1])
+            add_text(page[at : found.start()])
         at = found.end()
         tag = (found["tag"] or "").lower()
         if not tag:
@@ -90,35 +124,50 @@ def pieces(page: str) -> Iterator[Piece]:
         if tag not in INLINE:
             block += 1
         elif tag == "br":
-            yield Piece(block, "", " ", inside[-1])
+            found_pieces.append((block, "", " ", inside[-1]))
         if found["end"]:
-            yield Piece(block, tag, "", inside[-1])
+            found_pieces.append((block, tag, "", inside[-1]))
             if tag in open_tags:
                 close(len(open_tags) - 1 - open_tags[::-1].index(tag))
         elif tag not in EMPTY:
             if tag not in INLINE and "p" in open_tags:
                 # a paragraph ends where the next block begins
                 close(open_tags.index("p"))
+            outer = inside[-1]
+            if tag in HEADINGS and "article" in open_tags and "header" in open_tags[open_tags.index("article") :]:
+                # the title in an article's own header is main text
+                outer = tuple(c for c in outer if "header" not in c.names)
             names = container_names(tag, found["attributes"])
             open_tags.append(tag)
-            inside.append(tuple(sorted({*inside[-1], *names})) if names else inside[-1])
-            yield Piece(block, tag, "", inside[-1])
+            inside.append((*outer, Container(names)) if names else outer)
+            found_pieces.append((block, tag, "", inside[-1]))
     if at < len(page):
-        yield Piece(block, "", html.unescape(page[at:]), inside[-1])
+        add_text(page[at:])
+
+    def split_names(containers: tuple[Container, ...]) -> tuple[tuple[str, ...], tuple[str, ...]]:
+        names: tuple[set[str], set[str]] = set(), set()
+        for c in containers:
+            most = 2 * c.article > whole.article if whole.article else 2 * c.prose > whole.prose
+            names[most and TALK.isdisjoint(c.names)].update(c.names)
+        return tuple(sorted(names[0])), tuple(sorted(names[1]))
+
+    split = {containers: split_names(containers) for containers in {p[3] for p in found_pieces}}
+    return [Piece(block, tag, text, *split[containers]) for block, tag, text, containers in found_pieces]
 
 
 def main_text_counts(page: str) -> Counter[tuple[str, str, bool]]:
     """Of a labelled page: words per container name, tags per name and tags per container, inside and outside of the main text."""
     counts: Counter[tuple[str, str, bool]] = Counter()
     for piece in pieces(page):
-        main = "article" in piece.inside and FURNITURE.isdisjoint(piece.inside)
+        names = {*piece.inside, *piece.around}
+        main = "article" in names and FURNITURE.isdisjoint(piece.inside)
         if piece.tag:
             counts["tag", piece.tag, main] += 1
             # furniture in an article doesn't tell how the article itself uses a tag
-            for name in piece.inside if main or "article" not in piece.inside else ():
+            for name in names if main or "article" not in names else ():
                 counts["tag in", f"{name} {piece.tag}", main] += 1
         elif words := len(piece.text.split()):
-            for name in piece.inside:
+            for name in names:
                 counts["words", name, main] += words
     return counts
 
@@ -139,26 +188,29 @@ class Weights:
     containers: dict[str, float]
     tags: dict[str, float]
 
-    def word(self, inside: tuple[str, ...]) -> float:
+    def word(self, piece: Piece) -> float:
         """Zero in furniture, else the best sign that this is main text."""
-        known = [self.containers[name] for name in inside if name in self.containers]
-        if not FURNITURE.isdisjoint(inside) or min(known, default=0) < 0:
+        known = [self.containers[name] for name in piece.inside if name in self.containers]
+        if not FURNITURE.isdisjoint(piece.inside) or min(known, default=0) < 0:
             return 0.0
+        # names around most of the main text can only speak for it
+        known += [w for name in piece.around if (w := self.containers.get(name, 0)) > 0]
         return max(known, default=UNKNOWN_WORD)
 
-    def tag(self, tag: str, inside: tuple[str, ...]) -> float:
+    def tag(self, piece: Piece) -> float:
         """By the container that speaks most for main text, else by the tag alone."""
-        known = [self.tags.get(f"{name} {tag}", tag_weight(self.containers[name])) for name in inside if name in self.containers]
-        return max(known, default=self.tags.get(tag, -1.0))
+        names = [name for name in (*piece.inside, *piece.around) if self.containers.get(name, -1) > 0]
+        known = [self.tags.get(f"{name} {piece.tag}", tag_weight(self.containers[name])) for name in names]
+        return max(known, default=self.tags.get(piece.tag, -1.0))
 
     def extract(self, page: str) -> str:
         """The blocks of the best region, white space collapsed, joined by blank lines."""
         scored = []
         for piece in pieces(page):
-            weight = self.word(piece.inside)
+            weight = self.word(piece)
             if piece.tag:
                 # furniture inside an article is left out anyway, so it may lie in the region
-                weight = self.tag(piece.tag, piece.inside) if weight else -0.01
+                weight = self.tag(piece) if weight else -0.01
             scored.append((weight * (1 if piece.tag else len(piece.text.split())), piece))
         best = total = 0.0
         first = start = end = 0
@@ -170,7 +222,7 @@ class Weights:
                 best, first, end = total, start, at + 1
         blocks: dict[int, list[str]] = {}
         for _, piece in scored[first:end]:
-            if piece.text and self.word(piece.inside) > 0:
+            if piece.text and self.word(piece) > 0:
                 blocks.setdefault(piece.block, []).append(piece.text)
         texts = (" ".join("".join(parts).split()) for parts in blocks.values())
         return "\n\n".join(text for text in texts if text)

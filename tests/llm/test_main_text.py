@@ -31,6 +31,11 @@ def weights(frame):
         (f"<article><p>{PROSE}</p>{linked_list(3)}</article><footer>Us</footer>", "\n\n".join([PROSE, *["item"] * 3])),
         (f"<article><p>{PROSE}</p>{linked_list(40)}<p>{PROSE}</p></article>", "\n\n".join([PROSE, *["item"] * 40, PROSE])),
         (f"<article><p>{PROSE}</p><ul>{'<li>item</li>' * 40}</ul><p>End</p></article>{linked_list(9)}", "\n\n".join([PROSE, *["item"] * 40, "End"])),
+        (f"<body class='has-sidebar'><div class='no-comments'><article><p>{PROSE}</p></article></div></body>", PROSE),
+        (f"<body class='page sidebar'><form id=f><nav>Home</nav><article><p>{PROSE}</p></article><footer>Us</footer></form></body>", PROSE),
+        (f"<form><nav>Home</nav><div><p>{PROSE}</p><p>{PROSE}</p></div><footer>Us</footer></form>", f"{PROSE}\n\n{PROSE}"),
+        (f"<header>Site</header><article><header><h1>Title</h1><a>Share</a></header><p>{PROSE}</p></article>", f"Title\n\n{PROSE}"),
+        (f"<article><p>{PROSE}</p></article><div class=comments><article>{PROSE} {PROSE}</article></div>", PROSE),
         ("no markup", "no markup"),
         ("<p>cut off <a href='x", "cut off"),
         ("<nav>Home</nav><!-- <p>x</p>", ""),
