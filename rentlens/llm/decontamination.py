@@ -9,7 +9,8 @@ Items lie in blocks, and the index knows the largest weight of each word in each
 block. The sum of these over a passage's words bounds the score of every item in
 the block, so only blocks whose bound reaches the threshold are scored. Found
 items are then verified: the passage must repeat the item's question in order
-and hold the words of its answer.
+and hold the words of its answer. Items of fewer than five words are too short
+to compare in parts and are found as an exact sequence of words.
 """
 
 from __future__ import annotations
@@ -30,6 +31,13 @@ from rentlens.operators.lineage import cut_lineage
 from rentlens.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
+#: Letters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = (
+    r"\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u1000-\u103f\u1780-\u17d3\u3005-\u3007\u3041-\u309f\u30a1-\u30fa"
+    r"\u30fc-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+)
+UNSPACED_LETTER = re.compile(f"[{UNSPACED}]")
+WORD_OR_LETTER = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 BLOCK_ITEMS = 8
@@ -38,7 +46,8 @@ CHUNK_PASSAGES = 1024
 
 
 def words_of(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    """The words of ``text`` in lower case; in scripts without spaces each letter is one."""
+    return (WORD_OR_LETTER if UNSPACED_LETTER.search(text) else WORD).findall(text.lower())
 
 
 def shingles(words: list[str]) -> set[tuple[str, ...]]:
@@ -74,11 +83,14 @@ class BenchmarkIndex:
     """BM25 weights of up to a few hundred items, with the largest weight of each word per block of items."""
 
     def __init__(self, items: list[Item]):
+        self.short = [item for item in items if 0 < len(item.words) < SHINGLE_WORDS]
+        self.short_sizes = {len(item.words) for item in self.short}
+        items = [item for item in items if len(item.words) >= SHINGLE_WORDS]
         self.items = sorted(items, key=lambda item: len(item.words))
-        self.stride = max(len(item.words) for item in items)
+        self.stride = max((len(item.words) for item in items), default=1)
         spread = Counter(word for item in items for word in set(item.words))
         self.words = {word: at for at, word in enumerate(spread)}
-        average = sum(len(item.words) for item in items) / len(items)
+        average = sum(len(item.words) for item in items) / max(1, len(items))
         blocks = -(-len(items) // BLOCK_ITEMS)
         self.weights = np.zeros((len(spread), blocks * BLOCK_ITEMS), np.float32)
         for at, item in enumerate(self.items):
@@ -89,6 +101,11 @@ class BenchmarkIndex:
         self.weights /= np.maximum(self.weights.sum(axis=0), 1e-9)
         self.block_max = self.weights.reshape(len(spread), blocks, BLOCK_ITEMS).max(axis=2)
 
+    def short_matches(self, words: list[str]) -> list[int | None]:
+        """Ids of the short items whose words stand in ``words`` one after the other."""
+        runs = {run for size in self.short_sizes for run in zip(*(words[i:] for i in range(size)), strict=False)}
+        return [item.item_id for item in self.short if tuple(item.words) in runs]
+
     def candidates(self, words: list[str], threshold: float) -> Iterator[tuple[int, int]]:
         """Every (passage, item position) that scores at least ``threshold``.
 
@@ -115,12 +132,12 @@ class BenchmarkIndex:
                     yield first + int(passages[starts[row]]), int(block * BLOCK_ITEMS + hit)
 
     def search(self, text: str, threshold: float, share: float) -> list[int | None]:
-        """Ids of the items that ``text`` contains, in order of position in the index, each once."""
+        """Ids of the items that ``text`` contains, short ones first, each item once."""
         words, found = words_of(text), {}
-        for passage, at in self.candidates(words, threshold):
+        for passage, at in self.candidates(words, threshold) if self.items else ():
             if at not in found and self.items[at].overlaps(words[passage * self.stride :][: 2 * self.stride], share):
                 found[at] = self.items[at].item_id
-        return list(found.values())
+        return self.short_matches(words) + list(found.values())
 
     def matches(self, text: Column, threshold: float, share: float) -> Column:
         """Column form of :meth:`search`; NULL texts contain nothing."""
@@ -138,14 +155,13 @@ def index_parts(benchmark: DataFrame, part_items: int = 512) -> Iterator[Benchma
     """Indexes over all items of ``benchmark`` (``item_id``, ``text``), each of about ``part_items`` items.
 
     Only one part at a time passes through the driver or is held by a task, so
-    a benchmark of any size can be searched. Items of fewer than five words, or
-    without text, can't be told from ordinary prose and are left out.
+    a benchmark of any size can be searched. Only items without any word are left out.
     """
     parts = max(1, -(-benchmark.count() // part_items))
     numbered = benchmark.select("item_id", "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)).alias("part"))
     for part in range(parts):
         rows = numbered.where((F.col("part") == part) & F.col("text").isNotNull()).collect()
-        items = [item for r in rows if len((item := Item.parse(r.item_id, r.text)).words) >= SHINGLE_WORDS]
+        items = [item for r in rows if (item := Item.parse(r.item_id, r.text)).words]
         if items:
             yield BenchmarkIndex(items)
 

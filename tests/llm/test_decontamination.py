@@ -48,9 +48,21 @@ def test_documents_with_items_are_found_and_others_left(frame):
     benchmark = frame([*items, (90, None), (91, ""), (92, "the of"), (None, items[6][1])], "item_id long, text string")
     got = sorted(map(tuple, dec.contaminated_documents(docs, benchmark).collect()), key=repr)
     expected = [(i, i // 2) for i in range(0, 80, 4)] + [(None, 3), (103, 5), (103, 5), (12, None)]
+    expected += [(i, 92) for i, text in [*rows, *odd] if " the of " in f" {' '.join(dec.words_of(text or ''))} "]
     assert got == sorted(expected, key=repr)
 
 
+def test_short_items_and_scripts_without_spaces_are_found(frame):
+    """Items and texts are made up for this test."""
+    items = [(1, "Blue whale?"), (2, "Quokka"), (3, "世界上最高的山峰是哪一座？珠穆朗玛峰。"), (4, "東京タワー"), (5, "ภูเขาที่สูงที่สุดในโลกคืออะไร"), (6, "!")]
+    texts = ["It was a BLUE, whale of a time", "a whale, blue", "quokkas", "one quokka!", "他问：世界上最高的山峰是哪一座？珠穆朗玛峰。大家都知道。", "昨日は東京タワーに行った", "東京のタワー", "เขาถามว่าภูเขาที่สูงที่สุดในโลกคืออะไรครับ"]
+    docs = frame(list(enumerate(texts)), "doc_id long, text string")
+    for part in (items, items[:2]):
+        found = dec.contaminated_documents(docs, frame(part, "item_id long, text string")).collect()
+        ids = {i for i, _ in part}
+        assert sorted(map(tuple, found)) == [(d, i) for d, i in [(0, 1), (3, 2), (4, 3), (5, 4), (7, 5)] if i in ids]
+
+
 def test_removal_keeps_clean_rows_whole_whatever_the_number_of_index_parts(frame, monkeypatch):
     rng = random.Random(6)
     items = made_up_items(rng, 12)
