@@ -6,20 +6,19 @@ the corpus (relative Lempel-Ziv parsing, with the corpus itself as reference).
 Every run of ``length`` words is a window. Its key is the least hash of the short
 word runs inside, so equal windows have equal keys wherever they stand. A phrase
 is a stretch whose windows all get their key from the same words; phrases cut a
-document into pieces of about half a window. The index holds all phrases with
-their first place in the corpus. It is dealt over the cluster by key, so a
+document into pieces of about half a window. The index holds all phrases. It is dealt over the cluster by key, so a
 document is factored against every part of the reference while only phrases with
 equal keys ever meet.
 
-A document's phrases are looked up in order. Found ones whose places continue each
-other extend a factor. At the ends of factors a phrase is usually known only in
+A document's phrases are looked up in order. Neighbours found in the same source
+document extend a factor. At the ends of factors a phrase is usually known only in
 part. Such phrases are taken apart, and their windows are looked up one by one, so
 factors are exact to the word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentlens.llm.columns import spare_names, stored
-from rentlens.operators.skew import split_join
 from rentlens.sources.tables import read_table
 
 KEY_WORDS = 8
@@ -104,21 +102,36 @@ def _rows(batch: pa.RecordBatch, keep: str, names: list[str], found: Iterator[li
         yield collected()
 
 
-def index_phrases(rows: DataFrame, length: int) -> DataFrame:
-    """All phrases of ``rows`` (columns ``document`` and ``text``)."""
+def _cut(rows: DataFrame, keep: str, fields: str, found: Callable[[pa.RecordBatch], Iterator[list[np.ndarray]]]) -> DataFrame:
+    """Rows with the columns ``fields`` for the arrays that ``found`` gives for each row of a batch."""
+    names = [field.split()[0] for field in fields.split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = (phrases(text.as_py(), length) for text in batch["text"])
-            yield from _rows(batch, "document", ["first", "last", "key", "phrase"], found)
+            yield from _rows(batch, keep, names, found(batch))
 
-    kind = rows.schema["document"].dataType.simpleString()
-    return rows.select("document", F.col("text").cast("binary").alias("text")).mapInArrow(cut, f"document {kind}, first int, last int, key long, phrase long")
+    return rows.mapInArrow(cut, f"`{keep}` long, {fields}").withColumnRenamed(keep, "document")
 
 
-def _windows(rows: DataFrame, unclear: DataFrame, length: int) -> DataFrame:
-    """The windows of ``unclear`` phrases, with how often their phrase occurs (``times``)."""
-    wanted = unclear.groupBy("document").agg(F.collect_list(F.struct("first", "last", "key", "times")).alias("phrases"))
+def _factors(docs: DataFrame, document: str, text_col: str, length: int) -> DataFrame:
+    """Factors by ``document``: ``begin``, ``end`` and the ``source``, the least document that has the same words.
+
+    ``document`` names a column of ``docs`` with numbers for its rows.
+    """
+    texts = lambda batch: batch[text_col].cast(pa.binary())
+    index = stored(
+        _cut(docs.select(document, text_col), document, "first int, last int, key long, phrase long", lambda batch: (phrases(text.as_py(), length) for text in texts(batch)))
+    )
+    # a key with a single place is unique, and so are the windows of its phrase
+    keys = index.groupBy("key").agg(
+        F.count("*").alias("places"), F.min("document").alias("source"), (F.min("phrase") < F.max("phrase")).alias("mixed")
+    )
+    found = stored(index.join(keys.where("places > 1").drop("places"), "key"))
+
+    # different phrases with one key may still share windows, so one example of each is taken apart
+    example = [F.first(name).alias(name) for name in ("document", "first", "last")]
+    mixed = stored(found.where("mixed").groupBy("key", "phrase").agg(F.count("*").alias("times"), F.min("document").alias("source"), *example))
+    wanted = mixed.groupBy(F.col("document").alias(document)).agg(F.collect_list(F.struct("first", "last", "key", "times")).alias("phrases"))
 
     def windows(text: bytes, found: pa.Scalar) -> list[np.ndarray]:
         first, last, key, times = (found.values.field(name).to_numpy() for name in ("first", "last", "key", "times"))
@@ -127,64 +140,41 @@ def _windows(rows: DataFrame, unclear: DataFrame, length: int) -> DataFrame:
         hashes = WordHashes(text).of(start, start + length)
         return [start.astype(np.int32), np.repeat(key, sizes), hashes.view(np.int64), np.repeat(times, sizes)]
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = (windows(text.as_py(), wanted) for text, wanted in zip(batch["text"], batch["phrases"], strict=True))
-            yield from _rows(batch, "document", ["start", "key", "window", "times"], found)
-
-    kind = rows.schema["document"].dataType.simpleString()
-    joined = rows.join(wanted, "document").select("document", F.col("text").cast("binary").alias("text"), "phrases")
-    return joined.mapInArrow(cut, f"document {kind}, start int, key long, window long, times long")
-
-
-def _factors(rows: DataFrame, length: int) -> DataFrame:
-    """Factors by ``document``: ``begin``, ``end``, and where these words stand first (``source``, ``source_begin``)."""
-    index = stored(index_phrases(rows, length).withColumn("content", F.struct("key", "phrase")).drop("key", "phrase"))
-    place = F.struct("document", "first", "last").alias("place")
-    entries = stored(index.groupBy("content").agg(F.count("*").alias("times"), F.min(place).alias("place")).withColumn("key", F.col("content.key")))
-
-    repeated = entries.where("times > 1").select("content", F.col("place").alias("source"))
-    whole = split_join(index, repeated, "content", ["document", "first"]).select(
-        "document", F.col("first").alias("begin"), (F.col("last") + length).alias("end"),
-        F.col("source.document").alias("source"), F.col("source.first").alias("source_begin"),
+    apart = _cut(
+        docs.join(wanted, document), document, "start int, key long, window long, times long",
+        lambda batch: (windows(text.as_py(), wanted) for text, wanted in zip(texts(batch), batch["phrases"], strict=True)),
     )
+    known = apart.groupBy("key", "window").agg(F.sum("times").alias("all"), F.min("document").alias("source")).where("all > 1").drop("all")
+    parts = apart.where("times = 1").join(known, ["key", "window"])
 
-    # different phrases with one key may still share windows
-    shared_keys = entries.groupBy("key").agg(F.count("*").alias("entries")).where("entries > 1")
-    unclear = split_join(entries, shared_keys, "key", "content").select("place.*", "key", "times")
-    windows = stored(_windows(rows, unclear, length).withColumn("content", F.struct("key", "window")))
-    known = windows.groupBy("content").agg(F.sum("times").alias("all"), F.min(F.struct("document", "start")).alias("source")).where("all > 1")
-    parts = split_join(windows.where("times = 1"), known, "content", ["document", "start"]).select(
-        "document", F.col("start").alias("begin"), (F.col("start") + length).alias("end"),
-        F.col("source.document").alias("source"), F.col("source.start").alias("source_begin"),
+    repeated = mixed.where("times > 1").select("key", "phrase", "source")
+    whole = found.where("NOT mixed").unionByName(found.where("mixed").drop("source").join(repeated, ["key", "phrase"]))
+    stretches = whole.select("document", F.col("first").alias("begin"), (F.col("last") + length).alias("end"), "source").union(
+        parts.select("document", F.col("start").alias("begin"), (F.col("start") + length).alias("end"), "source")
     )
 
-    found = whole.union(parts).distinct()
+    # windows of one document only; equal rows have been joined before
     order = Window.partitionBy("document").orderBy("begin", "end")
-    before = lambda column: F.lag(column).over(order)
-    distance = F.col("begin") - F.col("source_begin")
-    continues = (F.col("source") == before("source")) & (distance == before(distance)) & (F.col("begin") <= before("end"))
-    starts = found.withColumn("starts", F.when(continues, 0).otherwise(1))
-    factors = starts.withColumn("factor", F.sum("starts").over(order)).groupBy("document", "factor")
-    return factors.agg(F.min("begin").alias("begin"), F.max("end").alias("end"), F.first("source").alias("source"), F.min("source_begin").alias("source_begin"))
-
-
-def _known_by(docs: DataFrame, id_col: str, text_col: str):
-    """A document is known by its id and a hash of its text, as ids may repeat."""
-    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    continues = (F.col("source") == F.lag("source").over(order)) & (F.col("begin") <= F.lag("end").over(order))
+    starts = stretches.distinct().withColumn("starts", F.when(continues, 0).otherwise(1))
+    factors = starts.withColumn("factor", F.sum("starts").over(order)).groupBy("document", "factor", "source")
+    return factors.agg(F.min("begin").alias("begin"), F.max("end").alias("end")).drop("factor")
 
 
 def repeated_passages(docs: DataFrame, length: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Where ``docs`` hold passages of at least ``length`` words that also stand elsewhere, in the same document or another.
 
     One row per factor: the document's id, ``begin`` and ``end`` (in words, the
-    end not included), ``source_id`` and ``source_begin``, the first place of the
-    same words, which may be this one. Words are runs of anything but ASCII white
-    space. Factors of a document may overlap. Documents without repeated passages,
-    NULL and short texts have no rows; fully repeated rows share theirs.
+    end not included) and ``source_id``, a document that all documents with these
+    words name as their source (one of them names itself). Words are runs of
+    anything but ASCII white space. Factors of a document may overlap. Documents
+    without repeated passages, NULL and short texts have no rows; fully repeated
+    rows share theirs.
     """
-    rows = docs.select(_known_by(docs, id_col, text_col).alias("document"), F.col(text_col).alias("text"))
-    return _factors(rows, length).select(F.col("document.id").alias(id_col), "begin", "end", F.col("source.id").alias("source_id"), "source_begin")
+    document, number = F.xxhash64(id_col, text_col).alias("document"), F.xxhash64(id_col, text_col).alias("source")
+    factors = _factors(docs.select(document, F.col(text_col).alias("text")), "document", "text", length)
+    named = factors.join(docs.select(document, id_col).distinct(), "document")
+    return named.join(docs.select(number, F.col(id_col).alias("source_id")).distinct(), "source").select(id_col, "begin", "end", "source_id")
 
 
 def remove_passages(docs: DataFrame, length: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -196,9 +186,9 @@ def remove_passages(docs: DataFrame, length: int = 35, id_col: str = "doc_id", t
     replaced.
     """
     document, found = spare_names(docs, "document", "factors")
-    keyed = docs.withColumn(document, _known_by(docs, id_col, text_col))
-    factors = _factors(keyed.select(F.col(document).alias("document"), F.col(text_col).alias("text")), length)
-    spans = factors.groupBy(F.col("document").alias(document)).agg(F.collect_list(F.struct("begin", "end")).alias(found))
+    # ids may repeat, so a row is known by its id and text
+    keyed = docs.withColumn(document, F.xxhash64(id_col, text_col))
+    spans = _factors(keyed, document, text_col, length).groupBy(F.col("document").alias(document)).agg(F.collect_list(F.struct("begin", "end")).alias(found))
 
     @F.arrow_udf("struct<kept: string, n_words: long, n_removed: long>")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

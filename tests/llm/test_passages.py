@@ -41,15 +41,16 @@ def test_removes_exactly_the_words_of_repeated_windows(frame):
     assert got == dict(enumerate(expected(texts)))
 
 
-def test_factors_name_the_first_place_of_their_words(frame):
+def test_factors_stand_in_their_source_too(frame):
     texts = made_up()
     factors = passages.repeated_passages(frame(list(enumerate(texts)), "doc_id long, text string"), LENGTH).collect()
     words = [(text or "").encode().split() for text in texts]
+    windows = [{tuple(w[i : i + LENGTH]) for i in range(len(w) - LENGTH + 1)} for w in words]
     covered = [set() for _ in texts]
     for f in factors:
         assert f.end - f.begin >= LENGTH
-        length = f.end - f.begin
-        assert words[f.doc_id][f.begin : f.end] == words[f.source_id][f.source_begin : f.source_begin + length]
+        assert tuple(words[f.doc_id][f.begin : f.begin + LENGTH]) in windows[f.source_id]
+        assert tuple(words[f.doc_id][f.end - LENGTH : f.end]) in windows[f.source_id]
         covered[f.doc_id].update(range(f.begin, f.end))
     assert [len(c) for c in covered] == [removed for _, removed, _ in expected(texts)]
     # a passage that two documents share whole is one factor in each
