@@ -4,16 +4,24 @@
 the tables it needs lazily through a :class:`~rentlens.sources.Catalog` and
 returns the query's DataFrame with default parameters; nothing runs until the
 caller acts on the result (jobs that write tables or run streams say so).
+
+Instead of a folder, a mapping from table names to DataFrames can be given, such
+as ``JdbcSource.catalog`` reads from a database. Only streams need a folder.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.plans import (
     approx,
     catalog,
     customers,
+    loans,
     ml,
     network,
     primitives,
@@ -22,16 +30,23 @@ from rentlens.plans import (
     rentals,
     reports,
     revenue,
+    snapshots,
+    stock,
     suite,
+    warehouse,
 )
 from rentlens.sources import RENTAL_TABLES, Catalog
+from rentlens.sources.jdbc import SOURCE_NAMES
 from rentlens.sources.tables import read_table, table_path
 from rentlens.sources.tablestore import TableStore
-from rentlens.streaming import feeds
+from rentlens.streaming import feeds, matches
+
 
+Tables = str | Mapping[str, DataFrame]
 
-def _tables(spark: SparkSession, folder: str) -> Catalog:
-    return Catalog(spark, folder)
+
+def _tables(spark: SparkSession, folder: Tables) -> Mapping[str, DataFrame]:
+    return Catalog(spark, folder) if isinstance(folder, str) else folder
 
 
 # Catalog reports -----------------------------------------------------------
@@ -72,7 +87,7 @@ def top_cities_by_active_customers(spark: SparkSession, folder: str) -> DataFram
     return reports.top_cities_by_active_customers(t["city"], t["address"], t["renter"])
 
 
-def _pair_tables(t: Catalog) -> tuple[DataFrame, ...]:
+def _pair_tables(t: Mapping[str, DataFrame]) -> tuple[DataFrame, ...]:
     return (
         t["film"], t["film_category"], t["category"], t["inventory"],
         t["store"], t["address"], t["city"], t["renter"],
@@ -525,15 +540,90 @@ def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_table_load(spark: SparkSession, folder: str, prefix: str = "snapshot_") -> DataFrame:
     """Load all twelve tables, write one snapshot table each and return the rows stored per table."""
     t = _tables(spark, folder)
-    return suite.snapshot_tables(spark, {name: t[name] for name in RENTAL_TABLES}, prefix)
+    return suite.snapshot_tables(spark, {name: t[name] for name in RENTAL_TABLES if name != "staff"}, prefix)
 
 
 def report_suite_run(spark: SparkSession, folder: str, prefix: str = "report_") -> DataFrame:
     """Load the ten catalog tables once, write the eight reports and return their row counts."""
-    tables = {name: read_table(spark, folder, name, check=False) for name in suite.REPORT_COLUMNS}
+    # the reports check the columns they need themselves
+    given = isinstance(folder, Mapping)
+    tables = {name: folder[name] if given else read_table(spark, folder, name, check=False) for name in suite.REPORT_COLUMNS}
     return suite.run_report_suite(spark, tables, prefix)
 
 
+def catalog_incremental_load(
+    spark: SparkSession, folder: str, since: dt.datetime = dt.datetime(2026, 12, 1), name: str | None = None
+) -> DataFrame:
+    """Bring a snapshot of every table up to date with what changed after ``since``; report rows per table."""
+    t = _tables(spark, folder)
+    source = {SOURCE_NAMES.get(table, table): t[table] for table in RENTAL_TABLES}
+    return snapshots.load_changes(spark, source, RENTAL_TABLES, since, name or _set_name("rental_snapshots", folder))
+
+
+def _set_name(kind: str, folder: Tables) -> str:
+    """A table set of its own for every folder that a job is run on."""
+    return f"{kind}_{hashlib.sha1(folder.encode()).hexdigest()[:10]}" if isinstance(folder, str) else kind
+
+
+def rental_star_schema_build(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Publish a fact table of all rentals with the tables its keys refer to, and return the facts."""
+    published = warehouse.rental_star_schema(spark, _tables(spark, folder), name or _set_name("rental_warehouse", folder))
+    return published.read(warehouse.FACT)
+
+
+# Loans, stock and accounts ----------------------------------------------------
+
+def overlapping_copy_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of loans of one copy that are out at the same time."""
+    return loans.overlapping_copy_loans(_tables(spark, folder)["rental"])
+
+
+def loan_length_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of loans still out after each day, per category, with open loans as censored."""
+    t = _tables(spark, folder)
+    return loans.loan_length_survival(t["rental"], t["inventory"], t["film_category"], t["category"])
+
+
+def stock_rebalance_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """How many copies of each film every store should hold, given where its renters are registered."""
+    t = _tables(spark, folder)
+    return stock.stock_rebalance_plan(t["inventory"], t["rental"], t["renter"])
+
+
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Money taken by store, category and month with all subtotals and the grand total."""
+    t = _tables(spark, folder)
+    return revenue.revenue_cube(t["payment"], t["rental"], t["inventory"], t["film_category"], t["category"])
+
+
+def staff_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals handled and money taken by each employee per calendar month."""
+    t = _tables(spark, folder)
+    return revenue.staff_monthly_activity(t["staff"], t["rental"], t["payment"])
+
+
+def renter_balances_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """What every renter's rentals cost, what they paid and what they owe."""
+    t = _tables(spark, folder)
+    return customers.renter_balances_asof(t["renter"], t["rental"], t["payment"], t["inventory"], t["film"])
+
+
+def film_title_fuzzy_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of film titles that at most two typing errors tell apart."""
+    return catalog.film_title_fuzzy_pairs(_tables(spark, folder)["film"])
+
+
+def actor_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep each actor sits in the co-star network (k-core number)."""
+    return network.actor_core_numbers(_tables(spark, folder)["film_actor"])
+
+
+def film_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of three or more films that the same people rented."""
+    t = _tables(spark, folder)
+    return network.film_bundles(t["rental"], t["inventory"])
+
+
 # Streams (run until the feed is drained, then return the maintained table) ----
 
 def rental_stream_current_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -583,6 +673,14 @@ def late_rental_versions_stream(spark: SparkSession, folder: str) -> DataFrame:
     return late.select("rental_id", "last_update", "delay_hours").distinct()
 
 
+def rental_payment_stream_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream rentals and payments, match them however late they come, and return the matches once drained."""
+    sources = [table_path(folder, name) for name in ("rental", "payment")]
+    prefix, checkpoint = feeds.stream_names(spark, "rental_payment_match", "\n".join(sources))
+    matches.rental_payment_matches(spark, *sources, checkpoint, prefix).awaitTermination()
+    return feeds.read_table(spark, f"{prefix}_matches", matches.MATCH_SCHEMA)
+
+
 # Single operators ------------------------------------------------------------
 
 def project_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -348,3 +348,43 @@ FROM film f LEFT JOIN names n ON n.film_id = f.film_id LEFT JOIN casts ca ON ca.
      LEFT JOIN stock s ON s.film_id = f.film_id
 WHERE f.film_id IS NOT NULL
 """
+
+
+def film_title_fuzzy_pairs(film: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Pairs of different titles, white space and case aside, that at most ``max_edits`` typing errors tell apart.
+
+    A title is cut into ``max_edits + 1`` pieces. Typing errors leave at least one
+    piece whole, moved by no more places than there are errors. So each title is
+    looked up by the parts of it that could be such a piece of another one, and only
+    titles that share a piece are compared.
+    """
+    titles = film.select(normalized_text("title").alias("title")).where("title IS NOT NULL").distinct()
+    pieces = max_edits + 1
+    length = F.char_length("title")
+
+    def piece(size: Column, number: int) -> tuple[Column, Column]:
+        """Where piece ``number`` of a title of ``size`` characters starts (from 0), and its length; the last ones are longer."""
+        base, longer = F.floor(size / pieces), size % pieces
+        later = F.greatest(F.lit(0), longer - (pieces - 1 - number) - 1)
+        return number * base + later, base + (longer > pieces - 1 - number).cast("int")
+
+    def key(size: Column, number: int, start: Column, count: Column) -> Column:
+        text = F.substring("title", (start + 1).cast("int"), count.cast("int"))
+        return F.struct(size.cast("int").alias("size"), F.lit(number).alias("piece"), text.alias("text"))
+
+    cut = titles.select("title", F.explode(F.array(*[key(length, i, *piece(length, i)) for i in range(pieces)])).alias("piece"))
+    probes = []
+    for shorter in range(max_edits + 1):
+        size = length - shorter
+        for i in range(pieces):
+            start, count = piece(size, i)
+            # errors before the piece move it, and those after it must make up for the rest
+            for moved in range(-((max_edits - shorter) // 2), (max_edits + shorter) // 2 + 1):
+                fits = (size >= 0) & (start + moved >= 0) & (start + moved + count <= length)
+                probes.append(F.when(fits, key(size, i, start + moved, count)))
+    looked_up = titles.select(F.col("title").alias("other"), F.explode(F.array_distinct(F.array_compact(F.array(*probes)))).alias("piece"))
+    pairs = cut.join(looked_up, "piece").where(F.col("title") != F.col("other")).select(
+        F.least("title", "other").alias("title_a"), F.greatest("title", "other").alias("title_b")
+    )
+    edits = F.levenshtein("title_a", "title_b", max_edits).alias("edits")
+    return pairs.distinct().select("title_a", "title_b", edits).where("edits > 0")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions import micros_between, month_start
-from rentlens.operators import cut_lineage, smaller_counts
+from rentlens.operators import cut_lineage, dedup_by_key, smaller_counts
 from rentlens.plans.common import current_rentals, unique_payments
 from rentlens.plans.rentals import DEFAULT_AS_OF, MICROS_PER_DAY
 
@@ -270,3 +270,47 @@ s AS (SELECT *, sum(starts) OVER (PARTITION BY customer_id ORDER BY rental_date
 SELECT customer_id, min(rental_date) AS session_start, max(rental_date) AS session_end, count(*) AS rentals
 FROM s GROUP BY customer_id, session_no
 """
+
+
+def renter_balances_asof(
+    renter: DataFrame, rental: DataFrame, payment: DataFrame, inventory: DataFrame, film: DataFrame,
+    as_of: str | dt.datetime = DEFAULT_AS_OF, late_fee: float = 1.0,
+) -> DataFrame:
+    """Per renter row what their rentals cost by ``as_of``, what they paid and what they owe.
+
+    A rental costs its film's rate and ``late_fee`` for every whole day that its
+    copy was, or still is, out after the loan period.
+    """
+    at = _timestamp(as_of)
+    films = dedup_by_key(film.select("film_id", "rental_rate", "rental_duration").where("film_id IS NOT NULL"), "film_id")
+    copies = dedup_by_key(inventory.select("inventory_id", "film_id"), "inventory_id").join(films, "film_id")
+    due = F.timestamp_add("DAY", F.col("rental_duration"), F.col("rental_date"))
+    days_late = F.floor(micros_between(due, F.least(F.coalesce("return_date", at), at)) / MICROS_PER_DAY)
+    fee = F.greatest(F.coalesce(days_late, F.lit(0)), F.lit(0)) * F.lit(late_fee).cast("decimal(7,2)")
+    loans = current_rentals(rental).where(F.col("rental_date") < at).join(copies, "inventory_id", "left")
+    money = lambda amount: F.coalesce(amount, F.lit(0)).cast("decimal(18,2)")
+    charged = loans.groupBy("customer_id").agg(F.sum(money("rental_rate") + fee).alias("_charged"))
+    paid = unique_payments(payment).where(F.col("payment_date") < at).groupBy("customer_id").agg(F.sum("amount").alias("_paid"))
+    accounts = renter.select("customer_id").join(charged, "customer_id", "left").join(paid, "customer_id", "left")
+    return accounts.select("customer_id", money("_charged").alias("charged"), money("_paid").alias("paid")).withColumn(
+        "balance", (F.col("charged") - F.col("paid")).cast("decimal(18,2)")
+    )
+
+
+RENTER_BALANCES_ASOF_SQL = f"""
+WITH {_CURRENT_RENTAL_CTE},
+loans AS (
+  SELECT r.customer_id, coalesce(f.rental_rate, 0) AS rate,
+         date_diff('microsecond', r.rental_date + to_days(f.rental_duration),
+                   least(coalesce(r.return_date, TIMESTAMP '2027-01-01'), TIMESTAMP '2027-01-01')) AS late
+  FROM current_rental r LEFT JOIN (SELECT DISTINCT inventory_id, film_id FROM inventory) i ON r.inventory_id = i.inventory_id
+       LEFT JOIN (SELECT DISTINCT film_id, rental_rate, rental_duration FROM film) f ON i.film_id = f.film_id
+  WHERE r.rental_date < TIMESTAMP '2027-01-01'
+),
+charged AS (SELECT customer_id, sum(rate + CASE WHEN late > 0 THEN late // 86400000000 ELSE 0 END) AS charged FROM loans GROUP BY 1),
+paid AS (SELECT customer_id, sum(amount) AS paid FROM (SELECT DISTINCT * FROM payment)
+         WHERE payment_date < TIMESTAMP '2027-01-01' GROUP BY 1)
+SELECT k.customer_id, CAST(coalesce(c.charged, 0) AS DECIMAL(18,2)) AS charged, CAST(coalesce(p.paid, 0) AS DECIMAL(18,2)) AS paid,
+       CAST(coalesce(c.charged, 0) - coalesce(p.paid, 0) AS DECIMAL(18,2)) AS balance
+FROM renter k LEFT JOIN charged c ON k.customer_id = c.customer_id LEFT JOIN paid p ON k.customer_id = p.customer_id
+"""

@@ -82,9 +82,10 @@ SELECT rental_id, rental_date, inventory_id, customer_id, return_date, staff_id,
 BLOCK_SIZE = 1_000_000
 
 
-def in_blocks(df: DataFrame, key: str, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Add ``id_block``, the range of ``block_size`` keys that the row's key lies in."""
-    return df.withColumn("id_block", F.floor(F.col(key) / F.lit(block_size)))
+def in_blocks(df: DataFrame, key: str | Sequence[str], block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Add ``id_block``, the range of ``block_size`` keys that the row's key (the first of several) lies in."""
+    first = key if isinstance(key, str) else key[0]
+    return df.withColumn("id_block", F.floor(F.col(first) / F.lit(block_size)))
 
 
 def touched_blocks(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def touched_blocks(current: DataFrame, incoming: DataFrame) -> DataFrame:
 def upsert_current_state(
     versions: DataFrame,
     table: str,
-    key: str = "rental_id",
+    key: str | Sequence[str] = "rental_id",
     version: str = "last_update",
     block_size: int = BLOCK_SIZE,
     store: TableStore | None = None,

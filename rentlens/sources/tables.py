@@ -11,6 +11,7 @@ TABLE_COLUMNS: Mapping[str, tuple[str, ...]] = {
     "category": ("category_id", "name", "last_update"),
     "city": ("city_id", "city", "country_id", "last_update"),
     "store": ("store_id", "manager_staff_id", "address_id", "last_update"),
+    "staff": ("staff_id", "first_name", "last_name", "email", "store_id", "active", "last_update"),
     "film": (
         "film_id", "title", "description", "release_year", "language_id",
         "rental_duration", "rental_rate", "length", "replacement_cost",
@@ -38,7 +39,7 @@ TABLE_COLUMNS: Mapping[str, tuple[str, ...]] = {
     ),
 }
 
-# The twelve tables of the rental database, catalog tables first.
+# The thirteen tables of the rental database, catalog tables first.
 RENTAL_TABLES: tuple[str, ...] = tuple(TABLE_COLUMNS)
 
 

@@ -14,11 +14,13 @@ from rentlens.streaming.feeds import (
     rental_store_day_counts,
     stream_table,
 )
+from rentlens.streaming.matches import rental_payment_matches
 
 __all__ = [
     "late_rental_versions",
     "open_rentals_per_store",
     "payment_customer_totals",
+    "rental_payment_matches",
     "rental_current_state_stream",
     "rental_store_day_counts",
     "stream_table",

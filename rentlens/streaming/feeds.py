@@ -42,7 +42,8 @@ def stream_table(spark: SparkSession, path: str, schema: str, max_files_per_trig
     return reader.parquet(_as_pattern(path))
 
 
-def _start(stream: DataFrame, each_batch, checkpoint: str, name: str, available_now: bool, interval: str) -> StreamingQuery:
+def start_batches(stream: DataFrame, each_batch, checkpoint: str, name: str, available_now: bool, interval: str) -> StreamingQuery:
+    """Run ``each_batch`` on every micro-batch of ``stream``, until the source is drained or for good."""
     writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
@@ -63,7 +64,7 @@ def rental_current_state_stream(
         upsert_current_state(batch, state_table)
 
     stream = stream_table(spark, source, RENTAL_SCHEMA, max_files_per_trigger)
-    return _start(stream, each, checkpoint, f"current_state_{state_table}", available_now, interval)
+    return start_batches(stream, each, checkpoint, f"current_state_{state_table}", available_now, interval)
 
 
 def _store_day(inventory: DataFrame):
@@ -115,7 +116,7 @@ def rental_store_day_counts(
         TableStore(spark).overwrite(counts, totals)
 
     stream = stream_table(spark, source, RENTAL_SCHEMA, max_files_per_trigger)
-    return _start(stream, each, checkpoint, f"store_day_{table_prefix}", available_now, interval)
+    return start_batches(stream, each, checkpoint, f"store_day_{table_prefix}", available_now, interval)
 
 
 def open_rentals_per_store(
@@ -145,7 +146,7 @@ def open_rentals_per_store(
         TableStore(spark).overwrite(result, totals)
 
     stream = stream_table(spark, source, RENTAL_SCHEMA, max_files_per_trigger)
-    return _start(stream, each, checkpoint, f"open_{table_prefix}", available_now, interval)
+    return start_batches(stream, each, checkpoint, f"open_{table_prefix}", available_now, interval)
 
 
 def payment_customer_totals(
@@ -223,7 +224,7 @@ def late_rental_versions(
         )
 
     stream = stream_table(spark, source, RENTAL_SCHEMA, max_files_per_trigger)
-    return _start(stream, each, checkpoint, f"late_{late_table}", available_now, interval)
+    return start_batches(stream, each, checkpoint, f"late_{late_table}", available_now, interval)
 
 
 def stream_names(spark: SparkSession, job: str, source: str) -> tuple[str, str]:

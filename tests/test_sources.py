@@ -29,7 +29,7 @@ def test_report_suite_rejects_a_table_without_a_needed_column(spark, sf001):
 def test_catalog_reads_each_table_once(spark, sf001):
     catalog = Catalog(spark, sf001)
     assert catalog["film"] is catalog["film"]
-    assert len(catalog) == 12
+    assert len(catalog) == 13
     with pytest.raises(KeyError):
         catalog["lineitem"]
 

@@ -25,6 +25,10 @@ SCHEMAS = {
     "category": "category_id BIGINT, name STRING, last_update TIMESTAMP_NTZ",
     "city": "city_id BIGINT, city STRING, country_id BIGINT, last_update TIMESTAMP_NTZ",
     "store": "store_id BIGINT, manager_staff_id BIGINT, address_id BIGINT, last_update TIMESTAMP_NTZ",
+    "staff": (
+        "staff_id BIGINT, first_name STRING, last_name STRING, email STRING, store_id BIGINT, active BOOLEAN, "
+        "last_update TIMESTAMP_NTZ"
+    ),
     "film": (
         "film_id BIGINT, title STRING, description STRING, release_year INT, language_id BIGINT, "
         "rental_duration INT, rental_rate DECIMAL(4,2), length INT, replacement_cost DECIMAL(5,2), "
@@ -96,6 +100,7 @@ def tiny_tables(spark: SparkSession) -> dict[str, DataFrame]:
             (c, s, f"F{c}", f"L{c}", None, a, True, dt.date(2020, 1, 1), T0, act)
             for c, s, a, act in [(1, 1, 1, 1), (2, 1, 3, 1), (3, 1, 2, 0), (4, 2, 2, 0), (5, 1, 4, None), (6, 2, 4, 2)]
         ],
+        "staff": [(1, "FAY", "ORR", None, 1, True, T0), (2, "GUS", None, None, None, False, T0)],
         "store": [(1, 1, 1, T0), (2, 2, 2, T0), (3, 3, 5, T0)],
         "rental": [
             (r, ts(start), inv, cust, ts(end) if end else None, 1, ts(end) if end else ts(start))
