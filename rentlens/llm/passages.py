@@ -126,7 +126,9 @@ def _factors(docs: DataFrame, document: str, text_col: str, length: int) -> Data
     keys = index.groupBy("key").agg(
         F.count("*").alias("places"), F.min("document").alias("source"), (F.min("phrase") < F.max("phrase")).alias("mixed")
     )
-    found = stored(index.join(keys.where("places > 1").drop("places"), "key"))
+    # stored, so that the join below can split a key that very many places share
+    repeated_keys = stored(keys.where("places > 1").drop("places"))
+    found = stored(index.join(repeated_keys, "key"))
 
     # different phrases with one key may still share windows, so one example of each is taken apart
     example = [F.first(name).alias(name) for name in ("document", "first", "last")]
