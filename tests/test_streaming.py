@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentlens.plans import quality, rentals
 from rentlens.sources.tablestore import TableStore
-from rentlens.streaming import feeds
+from rentlens.streaming import feeds, matches
 from rentlens.streaming.state import merge_with_deltas
 from row_compare import same_rows
 
@@ -132,3 +132,45 @@ def test_counts_stay_right_when_files_arrive_later(spark, sf001, scratch):
     run(feeds.rental_store_day_counts(spark, landing, inventory, checkpoint, "t_land", max_files_per_trigger=1))
     final = feeds.read_table(spark, "t_land_counts").collect()
     assert same_rows(final, rentals.daily_rentals_per_store(source, inventory).collect())
+
+
+def expected_matches(spark, sf001, rental=None):
+    rental = spark.read.parquet(f"{sf001}/rental.parquet") if rental is None else rental
+    payment = spark.read.parquet(f"{sf001}/payment.parquet").dropDuplicates(["payment_id"])
+    paid = payment.groupBy("rental_id").agg(F.count("*").alias("payments"), F.sum("amount").alias("paid"))
+    return (
+        quality.rental_current_state(rental).join(paid, "rental_id", "left")
+        .select("rental_id", "customer_id", F.col("return_date").isNotNull(), F.coalesce("payments", F.lit(0)), F.coalesce("paid", F.lit(0)))
+        .collect()
+    )
+
+
+def test_matches_survive_a_stop_between_writes(spark, sf001, rental_feed, payment_feed, scratch, monkeypatch):
+    """The job stops after a batch's events are stored but before its matches are."""
+    overwrite = TableStore.overwrite_partitions
+    writes = []
+
+    def stopping(self, name, df, partition_by):
+        writes.append(name)
+        if writes.count("t_match_matches") == 2:
+            raise RuntimeError("stopped for the test")
+        overwrite(self, name, df, partition_by)
+
+    start = lambda: matches.rental_payment_matches(spark, rental_feed, payment_feed, str(scratch / "ck_match"), "t_match", max_files_per_trigger=1)
+    monkeypatch.setattr(TableStore, "overwrite_partitions", stopping)
+    with pytest.raises(Exception, match="stopped for the test"):
+        start().awaitTermination()
+    assert writes[-2:] == ["t_match_events", "t_match_matches"]
+    monkeypatch.undo()
+    run(start())
+    assert same_rows(feeds.read_table(spark, "t_match_matches").collect(), expected_matches(spark, sf001))
+
+
+def test_payments_wait_for_rentals_that_come_much_later(spark, sf001, payment_feed, scratch):
+    source = spark.read.parquet(f"{sf001}/rental.parquet")
+    landing = str(scratch / "feeds" / "late_rentals")
+    early, late = (source.where(F.pmod("rental_id", F.lit(5)) == 0), source.where(F.pmod("rental_id", F.lit(5)) != 0))
+    for rows, known in ((early, early), (late, source)):
+        rows.repartition(2).write.mode("append").parquet(landing)
+        run(matches.rental_payment_matches(spark, landing, payment_feed, str(scratch / "ck_waiting"), "t_waiting"))
+        assert same_rows(feeds.read_table(spark, "t_waiting_matches").collect(), expected_matches(spark, sf001, known))
