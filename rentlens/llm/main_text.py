@@ -21,11 +21,11 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentlens.sources.tables import read_table
@@ -47,8 +47,6 @@ INLINE = set(
     "small span strike strong sub sup time tt u var wbr".split()
 )
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that say nothing about their text: lists, tables and layout occur in articles and menus alike.
-NEUTRAL = INLINE | set("html body div section ul ol li dl dt dd table thead tbody tfoot tr td th caption center".split())
 #: Container names, as elements or classes, that hold page furniture on nearly all sites.
 FURNITURE = set(
     "ad ads advert advertisement aside banner breadcrumb breadcrumbs button comment comments consent cookie "
@@ -57,7 +55,12 @@ FURNITURE = set(
 )
 #: Furniture that has prose and articles of its own, often more than the main text.
 TALK = {"comment", "comments", "disqus", "reply"}
+#: Elements that say what their text is. All others, such as paragraphs, lists and quotations, occur in
+#: articles, menus and comments alike, so the containers around them decide.
+TELLING = FURNITURE | {"article", "main"}
 UNKNOWN_WORD, MOST = 0.3, 4.0
+#: A name is furniture when less than this share of the words under it is main text.
+FURNITURE_SHARE = 0.01
 #: Text runs of at least so many words are prose.
 PROSE_WORDS = 10
 
@@ -87,9 +90,9 @@ class Container:
 
 
 def container_names(tag: str, attributes: str) -> tuple[str, ...]:
-    """The element's name, if it says anything, and its whole class names, id and role; numbers in them count as 0."""
+    """The element's name, if it tells anything, and its whole class names, id and role; numbers in them count as 0."""
     named = {DIGITS.sub("0", n) for m in NAMED.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()}
-    return tuple(sorted(named | ({tag} - NEUTRAL)))
+    return tuple(sorted(named | ({tag} & TELLING)))
 
 
 def pieces(page: str) -> list[Piece]:
@@ -177,11 +180,25 @@ def tag_weight(odds: float) -> float:
     return -max(0.01, min(MOST, 1 - odds / 2))
 
 
+def best_region(scores: Sequence[float]) -> tuple[int, int]:
+    """Begin and end of the first contiguous run of ``scores`` with the highest sum; empty if no sum is positive."""
+    best = total = 0.0
+    first = start = end = 0
+    for at, score in enumerate(scores):
+        if total <= 0:
+            total, start = 0.0, at
+        total += score
+        if total > best:
+            best, first, end = total, start, at + 1
+    return first, end
+
+
 @dataclass(frozen=True)
 class Weights:
     """What a word in a container and a tag add to a region's score.
 
-    ``tags`` holds tags by name, for text in unknown containers, and by container
+    ``containers`` holds names that speak for main text (positive) and names of
+    furniture (negative); names used for both are not in it. ``tags`` holds tags by name, for text in unknown containers, and by container
     and name where such containers have the tag outside of main text too.
     """
 
@@ -205,31 +222,30 @@ class Weights:
 
     def extract(self, page: str) -> str:
         """The blocks of the best region, white space collapsed, joined by blank lines."""
-        scored = []
-        for piece in pieces(page):
+        found = pieces(page)
+        scores = []
+        for piece in found:
             weight = self.word(piece)
             if piece.tag:
                 # furniture inside an article is left out anyway, so it may lie in the region
                 weight = self.tag(piece) if weight else -0.01
-            scored.append((weight * (1 if piece.tag else len(piece.text.split())), piece))
-        best = total = 0.0
-        first = start = end = 0
-        for at, (weight, _) in enumerate(scored):
-            if total <= 0:
-                total, start = 0.0, at
-            total += weight
-            if total > best:
-                best, first, end = total, start, at + 1
+            scores.append(weight * (1 if piece.tag else len(piece.text.split())))
+        first, end = best_region(scores)
         blocks: dict[int, list[str]] = {}
-        for _, piece in scored[first:end]:
+        for piece in found[first:end]:
             if piece.text and self.word(piece) > 0:
                 blocks.setdefault(piece.block, []).append(piece.text)
         texts = (" ".join("".join(parts).split()) for parts in blocks.values())
         return "\n\n".join(text for text in texts if text)
 
 
-def fit_weights(pages: DataFrame, max_pages: int = 20_000, max_names: int = 10_000) -> Weights:
-    """Learn the weights from about ``max_pages`` of the labelled pages, for the ``max_names`` most frequent names."""
+def fit_weights(pages: DataFrame, max_pages: int = 20_000, least_share: float = 1e-5) -> Weights:
+    """Learn the weights from about ``max_pages`` of the labelled pages (column ``html``).
+
+    A name or tag counts as unknown when it makes up less than ``least_share`` of
+    all words or tags counted, which also bounds how many weights there are. NULL
+    pages tell nothing, and without labelled pages all weights are the defaults.
+    """
     labelled = pages.where(F.col("html").contains("<article")).select("html")
     share = min(1.0, max_pages / max(1, labelled.count()))
     sample = labelled.where(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < share * (1 << 20))
@@ -245,12 +261,17 @@ def fit_weights(pages: DataFrame, max_pages: int = 20_000, max_names: int = 10_0
     main, times = F.col("main"), F.col("times")
     counted = sample.mapInArrow(count, "kind string, name string, main boolean, times long").groupBy("kind", "name")
     sums = counted.agg(F.sum(F.when(main, times).otherwise(0)).alias("main"), F.sum(F.when(main, 0).otherwise(times)).alias("rest"))
-    sums = sums.where((F.col("kind") != "tag in") | (F.col("rest") > 0))
-    odds = {(r.kind, r.name): math.log((r.main + 1) / (r.rest + 1)) for r in sums.orderBy(F.col("kind") == "tag in", F.desc(F.col("main") + F.col("rest")), "kind", "name").limit(max_names).collect()}
-    return Weights(
-        {name: max(-MOST, min(MOST, value)) for (kind, name), value in odds.items() if kind == "words"},
-        {name: tag_weight(value) for (kind, name), value in odds.items() if kind != "words"},
-    )
+    share = (F.col("main") + F.col("rest")) / F.sum(F.col("main") + F.col("rest")).over(Window.partitionBy("kind"))
+    containers, tags = {}, {}
+    for row in sums.withColumn("share", share).where((F.col("share") >= least_share) & ((F.col("kind") != "tag in") | (F.col("rest") > 0))).collect():
+        odds = math.log((row.main + 1) / (row.rest + 1))
+        if row.kind != "words":
+            tags[row.name] = tag_weight(odds)
+        elif row.main < FURNITURE_SHARE * row.rest:
+            containers[row.name] = -MOST
+        elif odds > 0:
+            containers[row.name] = min(MOST, odds)
+    return Weights(containers, tags)
 
 
 def main_text(page: Column, weights: Weights) -> Column:

@@ -1,5 +1,7 @@
 """The pages are made up for these tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,8 +49,33 @@ def test_extraction(weights, page, text):
     assert weights.extract(page) == text
 
 
+def test_the_region_has_the_highest_sum():
+    rng = random.Random(1)
+    for _ in range(300):
+        scores = [rng.choice([-3, -1, -0.5, 0, 1, 2.5]) for _ in range(rng.randint(0, 12))]
+        sums = [sum(scores[a:b]) for a in range(len(scores) + 1) for b in range(a, len(scores) + 1)]
+        first, end = main_text.best_region(scores)
+        assert sum(scores[first:end]) == max(sums)
+
+
+@pytest.mark.parametrize("comments", [0, 4, 5, 12, 100])
+@pytest.mark.parametrize("around", ["<div class='comments'>{}</div>", "<div class='responses'>{}</div>"])
+def test_comment_threads_of_any_length_leave_articles_whole(frame, comments, around):
+    """Comments stand in paragraphs, like articles do, and quotations mostly in sidebars."""
+    quote = f"<blockquote>{PROSE}</blockquote>"
+    said = around.format(f"<div class='text'><p>{PROSE} {PROSE}</p></div>" * comments)
+    body = f"<div class='text'><p>{PROSE}</p><p>{PROSE}</p>{{}}<p>{PROSE}</p><p>{PROSE}</p></div>"
+    side = f"<aside>{quote * 20}</aside>"
+    labelled = [f"<nav>Home</nav><article class='post'>{body.format(quote if i == 0 else '')}</article>{said}{side}" for i in range(40)]
+    weights = main_text.fit_weights(frame([(page,) for page in labelled], "html string"))
+    for element in ("article", "div"):
+        for thread in (said, ""):
+            page = f"<nav>Home</nav><{element} class='post'>{body.format(quote)}</{element}>{thread}{side}"
+            assert weights.extract(page) == "\n\n".join([PROSE] * 5)
+
+
 def test_every_row_gets_a_text_even_without_labelled_pages(frame):
-    pages = frame([(1, f"<div>{PROSE}</div>"), (None, None), (1, f"<div>{PROSE}</div>")], "page_id long, html string")
+    pages = frame([(1, f"<div>{PROSE}</div>"), (None, None), (1, f"<div>{PROSE}</div>")], "page_id long, html string").selectExpr("*", "1 as main", "2 as name")
     for sample in (pages, pages.limit(0)):
         learned = main_text.fit_weights(sample)
         got = pages.select("page_id", main_text.main_text(F.col("html"), learned).alias("text")).collect()
