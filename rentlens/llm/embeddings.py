@@ -7,8 +7,8 @@ those of the axes it nearly chose. Vectors that meet in a bucket are compared by
 exact cosine.
 
 A bucket of many vectors is cut into chunks that are compared pair by pair in
-separate tasks, and tasks return counts per vector instead of pairs. So a large
-group of copies neither lands in one task nor is written out pairwise.
+separate tasks, and tasks return counts per vector instead of pairs. Equal vectors
+are compared once and count as often as they occur, so copies cost no comparisons.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlens.llm.columns import stored
 from rentlens.operators.components import connected_components
 from rentlens.operators.lineage import cut_lineage
 from rentlens.sources.tables import read_table
@@ -87,11 +88,15 @@ def first_meeting(own: np.ndarray, probed: np.ndarray) -> np.ndarray:
     return np.where(met, own, np.iinfo(np.int64).max).min(axis=1)
 
 
-def count_links(bucket: int, rows: np.ndarray, chunks: np.ndarray, own: np.ndarray, unit: np.ndarray, hasher: CrossPolytope, least: float) -> Iterator[tuple[int, int, int]]:
+def count_links(
+    bucket: int, rows: np.ndarray, copies: np.ndarray, chunks: np.ndarray, own: np.ndarray, unit: np.ndarray, buckets: np.ndarray, least: float
+) -> Iterator[tuple[int, int, int]]:
     """Compare the vectors of one bucket, or of two chunks of it.
 
-    Yields (row, links, smallest row it is connected to here). A pair counts only
-    in the smallest bucket in which it meets, so it counts once over all tables.
+    Yields (row, links, smallest row it is connected to here); a link counts once
+    for each of the other vector's ``copies``. ``buckets`` (vector, table, probe)
+    has all buckets of each vector: a pair counts only in the smallest one in which
+    it meets, so it counts once over all tables.
     """
     close = unit @ unit.T >= least
     close &= own[:, None] | own[None, :]
@@ -100,15 +105,14 @@ def count_links(bucket: int, rows: np.ndarray, chunks: np.ndarray, own: np.ndarr
     left, right = np.nonzero(np.triu(close, 1))
     if not len(left):
         return
-    linked = np.unique(np.concatenate([left, right]))
-    buckets = np.zeros((len(rows), hasher.tables, hasher.probes), np.int64)
-    buckets[linked] = hasher.buckets(unit[linked])
     counted = np.zeros(len(left), bool)
     for at in range(0, len(left), 1 << 16):
         a, b = buckets[left[at : at + (1 << 16)]], buckets[right[at : at + (1 << 16)]]
         counted[at : at + (1 << 16)] = np.minimum(first_meeting(a[:, :, 0], b), first_meeting(b[:, :, 0], a)) == bucket
     left, right = left[counted], right[counted]
-    links = np.bincount(left, minlength=len(rows)) + np.bincount(right, minlength=len(rows))
+    links = np.zeros(len(rows), np.int64)
+    np.add.at(links, left, copies[right])
+    np.add.at(links, right, copies[left])
     reach = rows.copy()
     while True:
         lower = reach.copy()
@@ -139,10 +143,14 @@ def near_duplicates(
     hasher = hasher or CrossPolytope()
     parts = F.col(vector_col)
     finite = F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists(parts, lambda x: x != 0)
-    stored = cut_lineage(
+    numbered = cut_lineage(
         vectors.select(F.col(id_col).alias("id"), F.when(finite, parts).alias("vector"), F.monotonically_increasing_id().alias("row"))
     )
-    usable = stored.where("vector is not null").select("row", "vector", F.size("vector").alias("length"))
+    # equal vectors have equal pairs of hashes
+    content = F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")).alias("content")
+    usable = numbered.where("vector is not null").select("row", content, "vector", F.size("vector").alias("length"))
+    examples = cut_lineage(usable.groupBy("content").agg(F.min("row").alias("example"), F.count("*").alias("copies")))
+    different = usable.join(examples.select(F.col("example").alias("row"), "copies"), "row").select("row", "copies", "length", "vector")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,18 +158,19 @@ def near_duplicates(
             for length in np.unique(lengths):
                 part = batch.filter(pa.array(lengths == length))
                 buckets = hasher.buckets(unit_vectors(part["vector"]))
-                yield pa.RecordBatch.from_arrays([part["row"], part["length"], pa.array(list(buckets.reshape(len(buckets), -1)))], ["row", "length", "buckets"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(buckets.reshape(len(buckets), -1)))], [*part.schema.names, "buckets"])
 
-    placed = usable.mapInArrow(hashed, "row long, length int, buckets array<long>")
-    placed = cut_lineage(placed.select("row", "length", F.posexplode("buckets").alias("probe", "bucket")))
+    kind = different.schema["vector"].dataType.simpleString()
+    with_buckets = stored(different.mapInArrow(hashed, f"row long, copies long, length int, vector {kind}, buckets array<long>"))
+    placed = cut_lineage(with_buckets.select("row", "length", F.posexplode("buckets").alias("probe", "bucket")))
     placed = placed.withColumn("own", F.col("probe") % hasher.probes == 0)
     sizes = placed.groupBy("length", "bucket").agg(F.count("*").alias("rows"), F.count_if("own").alias("owners")).where("rows > 1 and owners > 0")
     chunks = F.ceil(F.col("rows") / CHUNK_ROWS).cast("int")
     chunked = placed.join(sizes, ["length", "bucket"]).withColumns({"chunks": chunks, "chunk": F.pmod(F.xxhash64("row"), chunks).cast("int")})
     dealt = chunked.select("length", "bucket", "row", "own", "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
     keys = ["length", "bucket", "low", "high"]
-    meeting = dealt.join(usable.select("row", "vector"), "row").select(
-        "length", "bucket", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "row", "chunk", "own", "vector"
+    meeting = dealt.join(with_buckets.drop("length"), "row").select(
+        "length", "bucket", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "row", "copies", "chunk", "own", "vector", "buckets"
     )
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,11 +181,14 @@ def near_duplicates(
             marks = np.stack([np.asarray(table[k]) for k in keys])
             starts = np.flatnonzero(np.append(True, (marks[:, 1:] != marks[:, :-1]).any(axis=0)))
             found: list[tuple[int, int, int]] = []
-            rows, chunk, own = (np.asarray(table[c]) for c in ("row", "chunk", "own"))
+            rows, copies, chunk, own = (np.asarray(table[c]) for c in ("row", "copies", "chunk", "own"))
             vector = table["vector"].combine_chunks()
+            buckets = np.asarray(table["buckets"].combine_chunks().flatten()).reshape(len(rows), hasher.tables, hasher.probes)
             for a, b in zip(starts, [*starts[1:], len(rows)], strict=True):
                 if b - a > 1:
-                    found += count_links(int(marks[1, a]), rows[a:b], chunk[a:b], own[a:b], unit_vectors(vector[a:b]), hasher, least)
+                    found += count_links(
+                        int(marks[1, a]), rows[a:b], copies[a:b], chunk[a:b], own[a:b], unit_vectors(vector[a:b]), buckets[a:b], least
+                    )
             columns = zip(*found, strict=True) if found else ([], [], [])
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=schema)
 
@@ -195,10 +207,16 @@ def near_duplicates(
 
     grouped = meeting.repartition(*keys).sortWithinPartitions(*keys)
     found = cut_lineage(grouped.mapInArrow(compared, "row long, links long, reach long"))
-    links = found.groupBy("row").agg(F.sum("links").alias("n_links"))
+    links = found.groupBy("row").agg(F.sum("links").alias("links"))
     components = connected_components(found, "row", "reach").withColumnRenamed("node", "row")
-    joined = stored.select("id", "row").join(links, "row", "left").join(components, "row", "left").withColumn("component", F.coalesce("component", "row"))
-    smallest = joined.groupBy("component").agg(F.min("id").alias("component_id"))
+    grouped = cut_lineage(
+        examples.withColumnRenamed("example", "row").join(links, "row", "left").join(components, "row", "left")
+        .select("content", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "row").alias("component"))
+    )
+    every = numbered.select("id", "row", F.when(F.col("vector").isNotNull(), content).alias("content"))
+    joined = every.join(grouped, "content", "left").withColumn("component", F.coalesce("component", "row"))
+    # stored, like the table above, so that the join can split a very large group
+    smallest = cut_lineage(joined.groupBy("component").agg(F.min("id").alias("component_id")))
     return joined.join(smallest, "component").select(
         F.col("id").alias(id_col),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

@@ -49,6 +49,18 @@ def test_links_and_groups_match_brute_force(frame, monkeypatch):
     assert [f for f in found if f[0] >= 5000] == [e for e in expected if e[0] >= 5000]
 
 
+def test_thousands_of_copies_cost_no_comparisons(frame, monkeypatch):
+    """A copy links to all others and to whatever is close to it."""
+    rng = np.random.default_rng(6)
+    centre = rng.normal(size=24)
+    close = (centre + rng.normal(size=24) * 0.05).tolist()
+    rows = [(i, centre.tolist()) for i in range(3000)] + [(3000 + i, close) for i in range(1500)] + [(9000, rng.normal(size=24).tolist())]
+    # chunks this small would make 3000 x 300 rows of the copies
+    monkeypatch.setattr(embeddings, "CHUNK_ROWS", 10)
+    got = sorted(map(tuple, embeddings.near_duplicates(frame(rows, SCHEMA)).collect()))
+    assert got == brute_force(rows)
+
+
 def test_missing_ids_and_an_empty_table(frame):
     rows = [(None, [1.0, 2.0]), (3, [1.0, 2.0]), (None, None)]
     docs = frame(rows, SCHEMA).selectExpr("*", "1 as row", "2 as bucket")
