@@ -8,10 +8,11 @@ Comparing all fingerprints is avoided by embedding each one as a vector of bit
 counts: the 64 bits are cut into 32 segments of two bits, and a coordinate is
 the number of ones in a segment. The Manhattan distance of two such vectors
 never exceeds the number of differing bits. The segments are dealt into
-``max_bits // 2 + 1`` bands, so a linked pair is at most one step apart in some
-band. Each band is a grid whose cells are its count vectors. A fingerprint
-meets those of its own cell and of the cells one step away, and every pair that
-meets is verified on the full fingerprints inside the join.
+``max_bits // 3 + 1`` bands, so a linked pair is at most two steps apart in some
+band. Each band is a grid whose cells are its count vectors. A fingerprint is
+listed in its own cell and in those one step away, so two that are two steps apart
+meet half-way. Every pair that meets is verified on the full fingerprints inside
+the join.
 """
 
 from __future__ import annotations
@@ -96,14 +97,12 @@ def _signed(bits: int) -> Column:
     return F.lit(bits - (1 << 64) if bits >> 63 else bits).cast("long")
 
 
-def linked_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
-    """Pairs ``low < high`` of the distinct values in ``prints.fingerprint`` that differ in few bits.
-
-    A pair may appear once for each band in which it meets.
-    """
-    bands = max_bits // 2 + 1
+def meetings(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Pairs ``low < high`` of the distinct values in ``prints.fingerprint`` that share a cell, perhaps several times."""
+    bands = max_bits // 3 + 1
+    apart = max_bits // bands
     counted = prints.select("fingerprint", _bit_counts(F.col("fingerprint")).alias("counts"))
-    own, near = [], []
+    near, own = [], []
     for band in range(bands):
         segments = range(band, SEGMENTS, bands)
         cell = F.col("counts").bitwiseAND(_signed(sum(3 << 2 * s for s in segments)))
@@ -113,13 +112,23 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
             # flipping the low bit moves a count between 0 and 1, flipping both between 1 and 2
             steps.append(F.when(count < 2, cell.bitwiseXOR(_signed(1 << 2 * s))))
             steps.append(F.when(count > 0, cell.bitwiseXOR(_signed(3 << 2 * s))))
-        own.append(F.struct(F.lit(band).alias("band"), cell.alias("cell")))
-        near.append(F.struct(F.lit(band).alias("band"), F.array_compact(F.array(cell, *steps)).alias("cells")))
-    left = counted.select(F.col("fingerprint").alias("low"), F.explode(F.array(*own)).alias("at")).select("low", "at.*")
-    around = counted.select(F.col("fingerprint").alias("high"), F.explode(F.array(*near)).alias("at"))
-    right = around.select("high", "at.band", F.explode("at.cells").alias("cell"))
-    close = (F.col("low") < F.col("high")) & (F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_bits)
-    return left.join(right, ["band", "cell"]).where(close).select("low", "high")
+        for sides, reach in ((near, apart > 0), (own, apart > 1)):
+            cells = F.array_compact(F.array(cell, *steps)) if reach else F.array(cell)
+            sides.append(F.struct(F.lit(band).alias("band"), cells.alias("cells")))
+
+    def listed(name: str, cells: list[Column]) -> DataFrame:
+        at = counted.select(F.col("fingerprint").alias(name), F.explode(F.array(*cells)).alias("at"))
+        return at.select(name, "at.band", F.explode("at.cells").alias("cell"))
+
+    return listed("low", own).join(listed("high", near), ["band", "cell"]).where("low < high").select("low", "high")
+
+
+def linked_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
+    """Pairs ``low < high`` of the distinct values in ``prints.fingerprint`` that differ in few bits.
+
+    A pair may appear once for each cell in which it meets.
+    """
+    return meetings(prints, max_bits).where(F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_bits)
 
 
 def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -145,8 +154,9 @@ def near_duplicates(
     grouped = prints.join(_groups(prints, max_bits), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
-    smallest = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    named = grouped.join(smallest, "component").select("fingerprint", "component_id")
+    # both are stored, so that the joins can split a component or fingerprint with very many rows
+    smallest = cut_lineage(grouped.groupBy("component").agg(F.min("smallest").alias("component_id")))
+    named = cut_lineage(grouped.join(smallest, "component").select("fingerprint", "component_id"))
     return hashed.join(named, "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
