@@ -1,7 +1,5 @@
 import random
 
-import numpy as np
-
 from rentlens.llm import decontamination as dec
 
 VOCABULARY = ["the", "of", "and", *[f"term{i}" for i in range(300)]]
@@ -15,22 +13,36 @@ def made_up_items(rng, n):
     return [(i, f"{sentence(rng, rng.randint(8, 40))} {sentence(rng, rng.randint(1, 6))}") for i in range(n)]
 
 
-def test_pruned_search_finds_every_item_above_the_threshold(monkeypatch):
+def test_skipping_search_finds_every_item_above_the_threshold(monkeypatch):
+    monkeypatch.setattr(dec, "MOST_SUMS", 100)
     rng = random.Random(3)
-    items = [dec.Item.parse(i, t) for i, t in made_up_items(rng, 60)]
-    index = dec.BenchmarkIndex(items)
-    monkeypatch.setattr(dec, "CHUNK_PASSAGES", 3)
-    for _ in range(20):
-        words = dec.words_of(" ".join(sentence(rng, rng.randint(1, 90)) + " " + " ".join(rng.choice(items).words[:25]) for _ in range(6)))
-        expected = set()
-        for p in range(max(1, -(-len(words) // index.stride))):
-            held = set(words[p * index.stride : (p + 2) * index.stride])
-            scores = sum((index.weights[index.words[w]] for w in held if w in index.words), np.zeros(index.weights.shape[1]))
-            expected |= {(p, int(i)) for i in np.flatnonzero(scores >= 0.5)}
-        # the last, half-filled passage lies whole in the one before it and may be left out
-        last = max(1, -(-len(words) // index.stride) - 1)
-        found = {(p, i) for p, i in index.candidates(words, 0.5) if p < last}
-        assert found == {(p, i) for p, i in expected if p < last}
+    items = [dec.Item.parse(i, t) for i, t in made_up_items(rng, 150)]
+    found_items = 0
+    for threshold in (0.3, 0.5, 0.9):
+        index = dec.BenchmarkIndex(items, threshold)
+        weights = {(word, item): w for word, at in index.words.items() for item, w in zip(index.postings[at].items, index.postings[at].weights, strict=True)}
+        for _ in range(12):
+            words = dec.words_of(" ".join(sentence(rng, rng.randint(1, 90)) + " " + " ".join(rng.choice(items).words[:25]) for _ in range(6)))
+            expected = set()
+            # the last, half-filled passage lies whole in the one before it
+            for p in range(max(1, -(-len(words) // index.stride) - 1)):
+                held = set(words[p * index.stride : (p + 2) * index.stride])
+                expected |= {(p, i) for i in range(len(items)) if sum(weights.get((w, i), 0) for w in held) >= threshold}
+            assert set(index.candidates(words)) == expected
+            found_items += len(expected)
+    assert found_items > 300
+
+
+def test_thousands_of_items_need_one_pass(frame):
+    rng = random.Random(8)
+    items = made_up_items(rng, 3000)
+    docs = [(i, f"{sentence(rng, 60)} {items[i * 40][1]} {sentence(rng, 60)}") for i in range(30)] + [(99, sentence(rng, 500))]
+    benchmark = frame(items, "item_id long, text string")
+    assert len(list(dec.index_parts(benchmark, 0.6))) == 1
+    got = dec.contaminated_documents(frame(docs, "doc_id long, text string"), benchmark).collect()
+    parsed = [dec.Item.parse(i, text) for i, text in items]
+    contained = {(i, item.item_id) for i, text in docs for item in parsed if f" {' '.join(item.words)} " in f" {' '.join(dec.words_of(text))} "}
+    assert contained <= set(map(tuple, got)) and len(contained) >= 30
 
 
 def test_documents_with_items_are_found_and_others_left(frame):
@@ -70,12 +82,19 @@ def test_removal_keeps_clean_rows_whole_whatever_the_number_of_index_parts(frame
     benchmark = frame(items, "item_id long, text string")
     parts = dec.index_parts
     for size in (512, 5):
-        monkeypatch.setattr(dec, "index_parts", lambda b, size=size: parts(b, size))
+        monkeypatch.setattr(dec, "index_parts", lambda b, threshold, size=size: parts(b, threshold, size))
         kept = dec.remove_contaminated(docs, benchmark)
         assert kept.columns == docs.columns
         assert sorted(map(tuple, kept.collect()), key=repr) == sorted([tuple(r) for r in docs.collect() if r.doc_id != 1], key=repr)
 
 
+def test_a_short_item_alone_removes_nothing(frame):
+    docs = frame([(1, "one quokka among many other animals"), (2, "what do quokkas eat all day long")], "doc_id long, text string")
+    benchmark = frame([(1, "Quokka"), (2, "What do quokkas eat all day?")], "item_id long, text string")
+    assert sorted(map(tuple, dec.contaminated_documents(docs, benchmark).collect())) == [(1, 1), (2, 2)]
+    assert [r.doc_id for r in dec.remove_contaminated(docs, benchmark).collect()] == [1]
+
+
 def test_empty_tables(frame):
     docs, none = frame([(1, "some text")], "doc_id long, text string"), frame([], "item_id long, text string")
     assert dec.contaminated_documents(docs, none).collect() == []
