@@ -51,7 +51,8 @@ def _spans(turns: DataFrame, budget: int, history: int) -> DataFrame:
     same = F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("turn") == F.col("at"))
     first = turns.groupBy("conv_id").agg(F.min(F.struct("turn", "role", "text", "tokens")).alias("first"))
     system = first.where("first.role = 'system'").select(F.col("conv_id").alias("of"), F.col("first").alias("system"))
-    placed = turns.join(sums, same).join(system, F.col("conv_id").eqNullSafe(F.col("of")), "left")
+    # stored, so that the join can split a conversation with very many turns
+    placed = turns.join(sums, same).join(cut_lineage(system), F.col("conv_id").eqNullSafe(F.col("of")), "left")
     step = F.greatest(F.lit(1), F.floor((budget - history - F.coalesce("system.tokens", F.lit(0))) / 2))
     window = F.floor((F.col("through") - 1) / step) * 2 + (F.col("weight") <= step).cast("long")
     return placed.withColumn("window", window).drop("conv", "at", "of", "weight")

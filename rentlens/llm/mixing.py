@@ -8,7 +8,8 @@ reach a target entropy, or no source is repeated more often than a limit.
 The weights are realised without leaving anything out. The least favoured source
 is read once and every other source as often as its weight asks for, each time in
 the same random order. The passes over a source are spread evenly over blocks of
-a token budget, so that every block holds the sources in the target weights.
+a token budget, so that every block holds the sources in the target weights. Within
+a block all rows stand in a random order of the block's own.
 
 All work is done by DataFrame functions. Positions in the random order come from
 token counts of hash slices, so no source, however large, is sorted or gathered.
@@ -75,16 +76,17 @@ def mix(
     source_col: str = "source",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows of ``docs`` repeated to the target weights, with ``mix_pass`` and ``mix_block`` after them.
+    """The rows of ``docs`` repeated to the target weights, with ``mix_pass``, ``mix_block`` and ``mix_place`` after them.
 
-    ``mix_pass`` counts the readings of the row from 0, and ``mix_block`` says
-    which block of about ``block_tokens`` tokens it belongs to. Every row occurs
+    ``mix_pass`` counts the readings of the row from 0, ``mix_block`` says which
+    block of about ``block_tokens`` tokens it belongs to, and ``mix_place`` is its
+    place there, counted from 0. Every row occurs
     at least once. With ``target_entropy`` (nats) the weights meet that entropy;
     otherwise no source is read more than ``max_repeats`` times. Rows without a
-    source form a source of their own. Existing columns of those two names are
+    source form a source of their own. Existing columns of those names are
     replaced.
     """
-    docs = docs.drop("mix_pass", "mix_block")
+    docs = docs.drop("mix_pass", "mix_block", "mix_place")
     at, tokens, spot = spare_names(docs, "slice", "tokens", "spot")
     order = F.xxhash64(F.col(id_col), F.col(text_col))
     # the low bits choose the slice, the others the place inside it
@@ -118,9 +120,12 @@ def mix(
     copies = F.greatest(F.lit(1), F.ceil(F.col(f"{step}.repeats") - through)).cast("int")
     read = placed.join(plan, here).withColumn("mix_pass", F.explode(F.sequence(F.lit(0), copies - 1)))
     block = F.floor((F.col("mix_pass") + through) / F.col(f"{step}.repeats") * blocks)
-    return read.withColumn("mix_block", F.least(block, F.lit(blocks - 1)).cast("int")).select(*docs.columns, "mix_pass", "mix_block")
+    dealt = read.withColumn("mix_block", F.least(block, F.lit(blocks - 1)).cast("int"))
+    # a block's rows are bounded by its tokens
+    shuffled = Window.partitionBy("mix_block").orderBy(F.xxhash64(F.col(id_col), F.col(at), F.col(spot), "mix_pass", "mix_block"))
+    return dealt.withColumn("mix_place", F.row_number().over(shuffled) - 1).select(*docs.columns, "mix_pass", "mix_block", "mix_place")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The reading plan of all ``documents``: small sources are read up to twice for each reading of the largest."""
-    return mix(read_table(spark, folder, "documents")).select("doc_id", "source", "mix_pass", "mix_block")
+    return mix(read_table(spark, folder, "documents")).select("doc_id", "source", "mix_pass", "mix_block", "mix_place")

@@ -6,7 +6,8 @@ file in it, covers a narrow range of every column. Readers that filter on any of
 these columns can then skip most files.
 
 Shards hold equal numbers of rows. Ranks come from counts per grid cell and hash
-slice, so a cell that holds most of the corpus is still spread over many tasks.
+slice. A cell has one slice for so many rows, so slices stay small however many
+rows one cell holds.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from rentlens.operators.ordering import group_prefix_sums
 from rentlens.sources.tables import read_table
 
 BITS = 3
-SLICES = 128
+SLICE_ROWS = 100_000
 
 
 def hilbert_order(dimensions: int, bits: int) -> list[int]:
@@ -78,16 +79,22 @@ def shard(docs: DataFrame, dimensions: Mapping[str, Column], shards: int = 8, id
     ``dimensions`` maps names to the metadata expressions that span the grid.
     Shard sizes differ by at most one row, and ``slot`` counts the rows of a
     shard from 0 without gaps. Rows lie in curve order across partitions, so the
-    files of a written result cover narrow ranges. Rows whose metadata are equal
-    are ordered by a hash of the id; repeated rows each take a slot. Existing
-    columns named ``shard`` and ``slot`` are replaced.
+    files of a written result cover narrow ranges. Rows of one cell are ordered by
+    a hash of the id. A repeated row takes a slot of its own behind the other rows
+    of its slice, so copies are not read one after the other. Existing columns
+    named ``shard`` and ``slot`` are replaced.
     """
     docs = docs.drop("shard", "slot")
-    curve, at, rank, first = spare_names(docs, "curve", "slice", "rank", "first")
+    curve, at, rank, first, copy = spare_names(docs, "curve", "slice", "rank", "first", "copy")
     coordinates = [F.shiftleft(_quantised(docs, value), BITS * i) for i, value in enumerate(dimensions.values())]
     order = F.lit(hilbert_order(len(dimensions), BITS))
     id_hash = F.xxhash64(F.col(id_col))
-    placed = docs.withColumns({curve: F.get(order, sum(coordinates, F.lit(0))), at: F.pmod(id_hash, F.lit(SLICES)).cast("int")})
+    placed = docs.withColumn(curve, F.get(order, sum(coordinates, F.lit(0))))
+    # one number per cell of the grid
+    slices = [1] * (1 << BITS * len(dimensions))
+    for row in placed.groupBy(curve).count().collect():
+        slices[row[0]] = row["count"] // SLICE_ROWS + 1
+    placed = placed.withColumn(at, F.pmod(id_hash, F.get(F.lit(slices), F.col(curve))).cast("int"))
 
     counts = cut_lineage(placed.groupBy(F.col(curve).alias("curve"), F.col(at).alias("slice")).agg(F.count("*").alias("rows")))
     preceding = (Window.unboundedPreceding, -1)
@@ -99,9 +106,10 @@ def shard(docs: DataFrame, dimensions: Mapping[str, Column], shards: int = 8, id
     )
     total = F.lit(counts.agg(F.sum("rows")).first()[0] or 1)
 
-    # one row per cell and slice at most, a number fixed by BITS and SLICES
+    # one row for each cell and each SLICE_ROWS documents
     ranged = placed.repartitionByRange(curve, at).join(F.broadcast(starts), [curve, at])
-    within = Window.partitionBy(curve, at).orderBy(id_hash, id_col)
+    ranged = ranged.withColumn(copy, F.row_number().over(Window.partitionBy(curve, at, id_col).orderBy(id_hash)))
+    within = Window.partitionBy(curve, at).orderBy(copy, id_hash, id_col)
     ranked = ranged.withColumn(rank, F.col(first) + F.row_number().over(within) - 1)
     numbered = ranked.withColumn("shard", F.floor(F.col(rank) * shards / total).cast("int"))
     start = F.ceil(F.col("shard") * total / shards)

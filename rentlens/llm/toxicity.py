@@ -115,12 +115,15 @@ def _fit_weights(rows: list[np.ndarray], toxic: np.ndarray, scale: np.ndarray, p
 
 
 def fit_toxicity(
-    labelled: DataFrame, features: int = 8192, smoothing: float = 1.0, penalty: float = 1e-6, steps: int = 1000
+    labelled: DataFrame, features: int = 8192, smoothing: float = 1.0, penalty: float = 1e-6, steps: int = 1000,
+    max_entries: int = 30_000_000,
 ) -> NgramModel:
     """Fit the classifier on ``labelled`` (``text``, ``toxic`` boolean), a table small enough to fit on.
 
     N-grams are ranked by their log-count ratio times the root of the number of
-    texts that have them, and the best ``features`` are kept. When one of the
+    texts that have them, and the best ``features`` are kept. The weights are fitted
+    in the driver's memory; if all texts together hold more than ``max_entries`` of
+    these n-grams, as very long ones do, a share of the texts is picked by hash. When one of the
     two classes is missing, the model returns the share of toxic rows for every
     text (0 without any rows).
     """
@@ -146,7 +149,11 @@ def fit_toxicity(
         for texts in batches:
             yield pa.array([present(t.as_py() or "", table) for t in texts], pa.list_(pa.int32()))
 
-    fitted = sample.select("toxic", selected("text").alias("found")).toArrow()
+    found = cut_lineage(sample.select("toxic", selected("text").alias("found")))
+    entries = found.agg(F.sum(F.size("found"))).first()[0] or 1
+    if entries > max_entries:
+        found = found.where(F.pmod(F.xxhash64("found"), F.lit(1 << 20)) < (1 << 20) * max_entries / entries)
+    fitted = found.toArrow()
     rows = [np.asarray(r.values, np.int32) for r in fitted["found"]]
     weights, base = _fit_weights(rows, np.asarray(fitted["toxic"], float), scale, penalty, steps)
     return NgramModel(model.buckets, weights, base)

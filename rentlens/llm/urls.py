@@ -38,6 +38,10 @@ RULES = (
 )
 
 
+#: Hosts under a suffix of two labels, such as example.co.uk or example.com.au.
+SHARED_SUFFIX = r"(^|\.)(ac|co|com|edu|go|gov|ne|net|or|org)\.[a-z]{2}$"
+
+
 def url_host(url: Column) -> Column:
     """What lies between the first ``://`` and the next ``/``, ``?`` or ``#``, with A-Z lower-cased; else empty."""
     host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
@@ -86,10 +90,15 @@ def host_reputation(hosts: DataFrame, certainty: float = 1.645) -> DataFrame:
     """Per host its bad share (``mean``) and the lower end of what it may be (``bound``).
 
     ``hosts`` has one row per ``host`` with its labelled ``pages`` and how many
-    are ``bad``. The registered domain is taken to be the last two labels of the
-    host, the suffix the last one. ``certainty`` is in standard deviations.
+    are ``bad``. The suffix is the last label of the host, or the last two under
+    countries that register names below a label such as ``co`` (``co.uk``). The
+    registered domain is one label more; ports belong to neither. ``certainty`` is
+    in standard deviations.
     """
-    named = hosts.withColumns({"suffix": F.substring_index("host", ".", -1), "domain": F.substring_index("host", ".", -2)})
+    name = F.regexp_replace("host", ":[0-9]*$", "")
+    labels = F.when(name.rlike(SHARED_SUFFIX), 2).otherwise(1)
+    last = lambda count: F.array_join(F.slice(F.split(name, r"\."), -F.least(count, F.size(F.split(name, r"\."))), count), ".")
+    named = hosts.withColumns({"suffix": last(labels), "domain": last(labels + 1)})
     domains = named.groupBy("domain", "suffix").agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
     whole = suffixes.agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad")).first()
@@ -115,7 +124,8 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = RU
     labelled = parts.join(labels, "page_id", "left").groupBy("host")
     hosts = labelled.agg(F.count("bad").alias("pages"), F.count_if("bad").alias("bad"))
     known = host_reputation(cut_lineage(hosts)).select("host", F.col("mean").alias("bad_share"), F.col("bound").alias("bad_bound"))
-    judged = parts.join(known, "host").withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
+    # stored, so that the join can split a host with very many pages
+    judged = parts.join(cut_lineage(known), "host").withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
     by_host = F.when(F.col("bad_bound") > threshold, "block").otherwise("allow")
     return judged.select(
         "page_id", "host", "path", "fit.rule", F.coalesce("fit.verdict", by_host).alias("verdict"), "bad_share", "bad_bound"

@@ -48,6 +48,14 @@ def test_every_block_holds_the_target_weights(frame):
         blocks[r["mix_block"]].append(r)
     assert sorted(blocks) == list(range(len(blocks)))
     share = read_tokens(mixed)["small"] / sum(read_tokens(mixed).values())
+    orders = []
+    for rows in blocks.values():
+        assert sorted(r["mix_place"] for r in rows) == list(range(len(rows)))
+        ids = [r["doc_id"] for r in sorted(rows, key=lambda r: r["mix_place"])]
+        # in a random order about half of all neighbours go up
+        assert sum(a < b for a, b in zip(ids, ids[1:])) == pytest.approx(len(ids) / 2, rel=0.25)
+        orders.append(sum(r["mix_place"] for r in rows if r["source"] == "small") / sum(r["source"] == "small" for r in rows) / len(rows))
+    assert sum(orders) / len(orders) == pytest.approx(0.5, abs=0.05)
     for rows in blocks.values():
         tokens = read_tokens(rows)
         assert sum(tokens.values()) <= 20_000 * 1.05
@@ -68,7 +76,7 @@ def test_odd_rows_and_clashing_columns(frame):
     rows = [(None, None, None, 1)] * 2 + [(4, "", "a", 2), (4, "", "a", 2), (5, "x y", "b", None), (6, "word " * 50_000, "b", 3)]
     docs = frame(rows, f"{SCHEMA}, Plan int").selectExpr("*", "1 as tokens", "2 as spot", "3 as mix_pass")
     mixed = mixing.mix(docs)
-    assert mixed.columns == ["doc_id", "text", "source", "Plan", "tokens", "spot", "mix_pass", "mix_block"]
+    assert mixed.columns == ["doc_id", "text", "source", "Plan", "tokens", "spot", "mix_pass", "mix_block", "mix_place"]
     first = Counter(tuple(r)[:4] for r in mixed.where("mix_pass = 0").collect())
     assert first == Counter(rows)
     assert mixing.mix(docs.limit(0)).collect() == []

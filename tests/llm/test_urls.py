@@ -47,6 +47,52 @@ def test_reputation_needs_evidence_and_borrows_it_from_the_domain(frame):
     assert by_host["once.org"].verdict == "allow"
 
 
+def plain_reputation(hosts, certainty):
+    """The same estimate, written out for one table of (host, pages, bad)."""
+
+    def shrink(groups, prior_of):
+        used = [(n, bad, *prior_of(name)) for name, (n, bad) in groups.items() if n]
+        seen = sum((bad - n * p) ** 2 / n / (p * (1 - p)) for n, bad, p, _ in used)
+        total = sum(n for n, *_ in used)
+        room = total - sum(n * n for n, *_ in used) / total
+        alike = min(max((seen - len(used)) / max(room, 1), 0.001), 1 / 3)
+        found = {}
+        for name, (n, bad) in groups.items():
+            prior, known = prior_of(name)
+            weight = min((1 - alike) / alike, known)
+            found[name] = (bad + weight * prior) / (n + weight), n + weight
+        return found
+
+    def grouped(cut):
+        sums = {}
+        for host, n, bad in hosts:
+            before = sums.get(cut(host), (0, 0))
+            sums[cut(host)] = before[0] + n, before[1] + bad
+        return sums
+
+    def suffix(host):
+        labels = host.partition(":")[0].split(".")
+        return labels[-2:] if len(labels) > 1 and labels[-2] in ("co", "com") and len(labels[-1]) == 2 else labels[-1:]
+
+    domain = lambda host: ".".join(host.partition(":")[0].split(".")[-len(suffix(host)) - 1 :])
+    pages, bad = sum(n for _, n, _ in hosts), sum(b for *_, b in hosts)
+    suffixes = shrink(grouped(lambda host: ".".join(suffix(host))), lambda _: ((bad + 0.5) / (pages + 1), 1 + pages))
+    domains = shrink(grouped(domain), lambda name: suffixes[".".join(suffix(name))])
+    judged = shrink(grouped(lambda host: host), lambda host: domains[domain(host)])
+    return {host: (mean, mean - certainty * (mean * (1 - mean) / (n + 1)) ** 0.5) for host, (mean, n) in judged.items()}
+
+
+def test_reputation_equals_the_estimate_written_out(frame):
+    rng = random.Random(2)
+    names = [f"{a}{b}" for b in ("x.org", "y.org", "x.co.uk", "y.co.uk", "shop.com.au", "z.com", "z.com:8080", "net") for a in ("", "a.", "b.c.", "d.")]
+    hosts = [(name, n := rng.choice([0, 1, 5, 60]), rng.randint(0, n)) for name in names]
+    got = {r.host: (r.mean, r.bound) for r in urls.host_reputation(frame(hosts, "host string, pages long, bad long"), certainty=1.5).collect()}
+    expected = plain_reputation(hosts, 1.5)
+    assert got.keys() == expected.keys()
+    for host, values in expected.items():
+        assert got[host] == pytest.approx(values)
+
+
 def test_posterior_matches_hand_computation(frame):
     hosts = frame([("a.x.org", 10, 9), ("b.x.org", 10, 1), ("c.y.org", 0, 0)], "host string, pages long, bad long")
     got = {r.host: r for r in urls.host_reputation(hosts, certainty=0.0).collect()}
