@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Columns each rental table must provide; any others are carried along unread.
 TABLE_COLUMNS: Mapping[str, tuple[str, ...]] = {
@@ -70,9 +72,36 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+#: Schemas by path, with what the files looked like when they were read.
+_schemas: dict[str, tuple[tuple[int, int, int], StructType]] = {}
+
+
+def _files_now(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Change time, total size and number of the files at ``path``; a table written anew differs in one of them."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    contents = files.getContentSummary(location)
+    return files.getFileStatus(location).getModificationTime(), contents.getLength(), contents.getFileCount()
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet files lazily, without the Spark job that finds out their schema if they haven't changed since the last read."""
+    try:
+        files = _files_now(spark, path)
+    except Py4JJavaError:
+        # a pattern, or nothing there: let Spark find the files or name the fault
+        return spark.read.parquet(path)
+    known = _schemas.get(path)
+    if known and known[0] == files:
+        return spark.read.schema(known[1]).parquet(path)
+    df = spark.read.parquet(path)
+    _schemas[path] = files, df.schema
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
     """Read one Parquet table lazily; the scan only reads the columns a query uses."""
-    df = spark.read.parquet(table_path(root, name))
+    df = read_parquet(spark, table_path(root, name))
     return require_columns(df, name) if check else df
 
 
