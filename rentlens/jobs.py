@@ -521,15 +521,11 @@ def rental_current_state(spark: SparkSession, folder: str) -> DataFrame:
     return quality.current_state_table(spark, table).select(*quality.RENTAL_COLUMNS)
 
 
-def rental_validate_quarantine(
-    spark: SparkSession, folder: str, clean_table: str = "rental_clean", quarantine_table: str = "rental_quarantine"
-) -> DataFrame:
-    """Split the rental rows into a clean and a quarantine table; return the quarantined rows."""
+def rental_validate_quarantine(spark: SparkSession, folder: str, table: str = "rental_checked") -> DataFrame:
+    """Write clean and quarantined rental rows to separate parts of ``table``; return the quarantined rows."""
     t = _tables(spark, folder)
-    quality.split_validated(
-        quality.rental_validation(t["rental"], t["inventory"], t["renter"]), clean_table, quarantine_table
-    )
-    return TableStore(spark).read(quarantine_table).select("rental_id", "last_update", "reason")
+    quality.split_validated(quality.rental_validation(t["rental"], t["inventory"], t["renter"]), table)
+    return quality.quarantined_rows(spark, table).select("rental_id", "last_update", "reason")
 
 
 def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:

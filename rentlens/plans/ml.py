@@ -9,8 +9,12 @@ summary numbers (means, standard deviations, cluster centres) do.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -20,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions import micros_between
-from rentlens.operators import cut_lineage, group_prefix_sums, split_join, top_k_with_ties
+from rentlens.operators import cut_lineage, group_prefix_sums, split_join
 from rentlens.plans.common import current_rentals, film_loan_days, rentals_with_copy, unique_payments
 from rentlens.plans.customers import rfm_features
 from rentlens.plans.rentals import DEFAULT_AS_OF, MICROS_PER_DAY, daily_rentals_per_store
@@ -139,8 +143,8 @@ def late_return_classifier(
     """Probability of a late return for held-out rentals (rental_id divisible by 5).
 
     Logistic regression is trained on the other rentals only. Besides film
-    and timing features, each renter's smoothed late share is taken from
-    training rentals alone, so no held-out label leaks into a feature. The
+    and timing features, each renter's smoothed late share is taken from their
+    other training rentals, so no row's own label leaks into its features. The
     labelled examples are checkpointed once and read by both fitting and
     scoring.
     """
@@ -149,13 +153,13 @@ def late_return_classifier(
     train = examples.where(~held_out)
     prior = 0.5
     history = train.groupBy("customer_id").agg(F.sum("late").alias("_late"), F.count("*").alias("_n"))
-    history = history.select(
-        "customer_id", ((F.col("_late") + F.lit(prior * 5)) / (F.col("_n") + F.lit(5))).alias("f_customer_late")
-    )
+    own = (~held_out).cast("int")
+    others_late = F.coalesce(F.col("_late") - own * F.col("late"), F.lit(0))
+    others = F.coalesce(F.col("_n") - own, F.lit(0))
     with_history = cut_lineage(
-        split_join(examples, history, "customer_id", "rental_id", "left").withColumn(
-            "f_customer_late", F.coalesce("f_customer_late", F.lit(prior))
-        )
+        split_join(examples, history, "customer_id", "rental_id", "left")
+        .withColumn("f_customer_late", (others_late + prior * 5) / (others + 5))
+        .drop("_late", "_n")
     )
     if with_history.where(~held_out).limit(1).count() == 0:
         # nothing to learn from: every held-out rental gets the uninformed probability
@@ -179,6 +183,73 @@ def _numbered(df: DataFrame, order: str, name: str) -> DataFrame:
     return places.select(order, F.col("before").cast("int").alias(name))
 
 
+def _score_films(numbers: np.ndarray, factors: np.ndarray, lengths: np.ndarray, count: int):
+    """A step of :func:`best_unseen_films`: improve renters' lists by a block of films, the longest factors first."""
+    order = np.argsort(numbers)
+
+    def improved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                renters = np.array(part["features"].to_pylist(), np.float64).reshape(part.num_rows, -1)
+                scores = renters @ factors.T
+                lists, places, still = [], [], []
+                for row, (known, films, best) in enumerate(zip(part["known"], part["films"], part["scores"], strict=True)):
+                    known = known.values.to_numpy()
+                    found = order[np.minimum(np.searchsorted(numbers, known, sorter=order), len(order) - 1)]
+                    scores[row, found[numbers[found] == known]] = -np.inf
+                    every = np.append(best.values.to_numpy(), scores[row])
+                    ids = np.append(films.values.to_numpy(), numbers)
+                    if len(every) > count:
+                        near = every >= np.partition(every, -count)[-count]
+                        every, ids = every[near], ids[near]
+                    top = np.lexsort((ids, -every))[:count]
+                    top = top[every[top] > -np.inf]
+                    lists.append(ids[top])
+                    places.append(every[top])
+                    # no later film can score more than the product of both lengths
+                    still.append(len(top) < count or every[top[-1]] < np.linalg.norm(renters[row]) * lengths[-1])
+                yield pa.RecordBatch.from_arrays(
+                    [part["_user"], part["features"], part["known"], pa.array(lists, pa.list_(pa.int32())), pa.array(places, pa.list_(pa.float64())), pa.array(still)],
+                    ["_user", "features", "known", "films", "scores", "open"],
+                )
+
+    return improved
+
+
+def best_unseen_films(renters: DataFrame, films: DataFrame, count: int, first_block: int = 4096, largest_block: int = 65_536) -> DataFrame:
+    """For each renter the ``count`` films with the highest product of factors that they don't know: ``_user``, ``films``, ``scores``.
+
+    ``renters`` has ``_user``, ``features`` and the array ``known`` of film numbers,
+    ``films`` has ``id`` and ``features``. Films are taken in blocks, those with the
+    longest factors first. A renter is finished when the length of the next factors
+    can't reach their last place any more, so most films are scored for few renters,
+    and the lists are still exact. Only one block at a time passes through the driver.
+    """
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+    ranked = films.select("id", "features", F.struct((-length).alias("length"), "id").alias("_order"), F.lit(1).alias("_one"))
+    places = group_prefix_sums(ranked, [], "_order", "_one").select(F.col("_order.id").alias("id"), (-F.col("_order.length")).alias("length"), F.col("before").alias("place"))
+    ranked = cut_lineage(films.join(places, "id"))
+    shape = "_user int, features array<float>, known array<int>, films array<int>, scores array<double>, open boolean"
+    waiting = renters.select("_user", "features", "known", F.array().cast("array<int>").alias("films"), F.array().cast("array<double>").alias("scores"))
+    finished = []
+    at, size = 0, first_block
+    while True:
+        block = ranked.where(F.col("place").between(at, at + size - 1)).orderBy("place").toArrow()
+        if not block.num_rows:
+            break
+        factors = np.array(block["features"].to_pylist(), np.float64)
+        step = _score_films(block["id"].to_numpy(), factors, block["length"].to_numpy(), count)
+        scored = cut_lineage(waiting.select("_user", "features", "known", "films", "scores").mapInArrow(step, shape))
+        finished.append(scored.where(~F.col("open")))
+        waiting = scored.where("open")
+        if waiting.isEmpty():
+            break
+        at, size = at + size, min(2 * size, largest_block)
+    columns = ["_user", "films", "scores"]
+    return reduce(DataFrame.union, [part.select(*columns) for part in [*finished, waiting]])
+
+
 def film_recommendations_als(
     rental: DataFrame,
     inventory: DataFrame,
@@ -189,14 +260,9 @@ def film_recommendations_als(
 ) -> DataFrame:
     """Ten films each renter has not rented, ranked by an implicit-feedback ALS model.
 
-    Every film that anyone has rented is ranked for every renter. MLlib scores
-    blocks of renters against blocks of films and keeps only the best of each
-    renter, in a list long enough to hold ``count`` unseen films after the known
-    ones are removed. Renters are grouped by the power of two at or above their
-    number of known films, so an account with a huge history does not lengthen
-    everyone else's list. Renters who rented almost everything get as many films
-    as remain. The finished lists are checkpointed, because scoring is by far the
-    largest part and would be repeated by every use of the result.
+    Every film that anyone has rented counts for every renter
+    (:func:`best_unseen_films`). Renters who rented almost everything get as many
+    films as remain.
 
     ALS needs small whole numbers: renters are numbered in order of their id and
     films in order of popularity, so ids of any size work.
@@ -221,15 +287,12 @@ def film_recommendations_als(
         userCol="_user", itemCol="_item", ratingCol="_rentals",
     ).fit(ratings)
 
-    known = ratings.groupBy("_user").agg(F.count("*").alias("_known"))
-    grouped = cut_lineage(known.select("_user", F.greatest(F.lit(4), F.ceil(F.log2("_known"))).cast("int").alias("_power")))
-    powers = sorted(r["_power"] for r in grouped.select("_power").distinct().collect())
-    lists = [model.recommendForUserSubset(grouped.where(F.col("_power") == p), (1 << p) + count) for p in powers]
-    ranked = reduce(DataFrame.union, lists).select("_user", F.explode("recommendations").alias("_film"))
-    scored = ranked.select("_user", "_film._item", F.col("_film.rating").cast("double").alias("score"))
-    unseen = scored.join(ratings, ["_user", "_item"], "left_anti")
-    best = cut_lineage(top_k_with_ties(unseen, count, [F.desc("score"), F.asc("_item")], ["_user"]))
-    return best.join(users, "_user").join(items, "_item").select("customer_id", "film_id", "score", F.col("place").cast("int"))
+    known = ratings.groupBy("_user").agg(F.collect_list("_item").alias("known"))
+    renters = model.userFactors.withColumnRenamed("id", "_user").join(known, "_user")
+    best = best_unseen_films(renters, model.itemFactors, count)
+    listed = best.select("_user", F.posexplode(F.arrays_zip("films", "scores")).alias("at", "film"))
+    named = listed.select("_user", F.col("film.films").alias("_item"), F.col("film.scores").alias("score"), (F.col("at") + 1).alias("place"))
+    return named.join(users, "_user").join(items, "_item").select("customer_id", "film_id", "score", "place")
 
 
 def store_demand_forecast(

@@ -196,17 +196,28 @@ WHERE inventory_id IS NULL OR return_date < rental_date
 """
 
 
-def split_validated(
-    validated: DataFrame, clean_table: str, quarantine_table: str, store: TableStore | None = None
-) -> None:
-    """Write passing rows unchanged to ``clean_table`` and failing rows with reason to ``quarantine_table``.
+CLEAN = "clean"
+
 
-    The validated rows are checkpointed once so both writes read the same rows.
+def split_validated(validated: DataFrame, table: str, store: TableStore | None = None) -> None:
+    """Write validated rows to ``table``, partitioned by reason, in one pass.
+
+    Passing rows go to a partition of their own, whose files have just the columns
+    of the feed (:func:`clean_rows`); the others are the quarantine
+    (:func:`quarantined_rows`).
     """
     tables = store or TableStore(validated.sparkSession)
-    stable = cut_lineage(validated)
-    tables.overwrite(clean_table, stable.where(F.col("reason").isNull()).drop("reason"))
-    tables.overwrite(quarantine_table, stable.where(F.col("reason").isNotNull()))
+    tables.overwrite(table, validated.withColumn("reason", F.coalesce("reason", F.lit(CLEAN))), ["reason"])
+
+
+def clean_rows(spark, table: str, store: TableStore | None = None) -> DataFrame:
+    """The rows that passed every check, unchanged."""
+    return (store or TableStore(spark)).read_or_empty(f"{table}/reason={CLEAN}", RENTAL_SCHEMA)
+
+
+def quarantined_rows(spark, table: str, store: TableStore | None = None) -> DataFrame:
+    """The rows that failed a check, with the ``reason``."""
+    return (store or TableStore(spark)).read_or_empty(table, f"{RENTAL_SCHEMA}, reason STRING").where(F.col("reason") != CLEAN)
 
 
 # Foreign keys between the rental tables: (child table, column, parent table).

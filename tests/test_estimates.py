@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -187,6 +188,26 @@ def test_recommendations_are_the_best_of_all_unseen_films(spark, monkeypatch):
     assert {c: len(scores) for c, scores in got.items()} == {c: min(10, len(films) - sum(x == c for x, _ in rented)) for c in renters}
 
 
+def test_films_are_scored_only_while_they_can_matter(spark, monkeypatch):
+    """Made-up factors, taken in blocks of four films."""
+    rng = np.random.default_rng(3)
+    factors = rng.normal(size=(200, 5)) * np.linspace(4, 0.01, 200)[:, None]
+    renters = rng.normal(size=(30, 5))
+    known = [sorted(rng.choice(200, rng.choice([0, 3, 195]), replace=False).tolist()) for _ in renters]
+    blocks = []
+    score = ml._score_films
+    monkeypatch.setattr(ml, "_score_films", lambda numbers, *rest: blocks.append(numbers) or score(numbers, *rest))
+    films = spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(factors)], "id int, features array<float>")
+    make = lambda rows: spark.createDataFrame([(i, renters[i].tolist(), known[i]) for i in rows], "_user int, features array<float>, known array<int>")
+    got = {r["_user"]: r["films"] for r in ml.best_unseen_films(make(range(30)), films, 10, first_block=4).collect()}
+    for i, renter in enumerate(renters):
+        order = [f for f in np.argsort(-(factors @ renter)).tolist() if f not in known[i]]
+        assert got[i] == order[:10]
+    blocks.clear()
+    ml.best_unseen_films(make([i for i in range(30) if len(known[i]) < 100]), films, 10, first_block=4)
+    assert sum(map(len, blocks)) < 200
+
+
 def test_forecast_covers_fourteen_days_per_store(spark, sf001):
     forecast = jobs.store_demand_forecast(spark, sf001).collect()
     stores = {s for (s,) in duckdb_rows(sf001, "SELECT DISTINCT store_id FROM inventory")}

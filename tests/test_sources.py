@@ -120,11 +120,11 @@ def test_slice_options_cover_the_whole_key_range():
 def test_quarantine_split_keeps_every_row_once(spark, odd):
     from rentlens import jobs
 
-    quarantined = jobs.rental_validate_quarantine(spark, odd, clean_table="t_clean", quarantine_table="t_quarantine")
-    store = TableStore(spark)
+    quarantined = jobs.rental_validate_quarantine(spark, odd, table="t_checked")
     rental = spark.read.parquet(f"{odd}/rental.parquet")
-    clean = store.read("t_clean").select(*rental.columns)
-    bad = store.read("t_quarantine").select(*rental.columns)
+    clean = quality.clean_rows(spark, "t_checked")
+    assert clean.columns == rental.columns
+    bad = quality.quarantined_rows(spark, "t_checked").select(*rental.columns)
     both = clean.unionByName(bad)
     assert both.exceptAll(rental).count() == 0 and rental.exceptAll(both).count() == 0
     assert quarantined.count() == bad.count()
