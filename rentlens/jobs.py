@@ -18,8 +18,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.plans import (
+    accounts,
     approx,
     catalog,
+    clean,
     customers,
     loans,
     ml,
@@ -586,6 +588,27 @@ def stock_rebalance_plan(spark: SparkSession, folder: str) -> DataFrame:
     return stock.stock_rebalance_plan(t["inventory"], t["rental"], t["renter"])
 
 
+def store_daily_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies of every store, and how many were out when each day ended."""
+    t = _tables(spark, folder)
+    return loans.store_daily_stock(t["rental"], t["inventory"])
+
+
+def renter_data_erasure(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Publish renters and addresses without the personal data of long inactive renters; list those erased."""
+    return accounts.erase_inactive_renters(spark, _tables(spark, folder), name or _set_name("renters_erased", folder))
+
+
+def renter_account_merge(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Publish renters, rentals and payments with one account per person; report each person."""
+    return accounts.merge_renter_accounts(spark, _tables(spark, folder), name or _set_name("renters_merged", folder))
+
+
+def clean_database_build(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Publish all tables without rows that break references, and the rejected rows; count both per table."""
+    return clean.build_clean_database(spark, _tables(spark, folder), name or _set_name("clean_database", folder))
+
+
 def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Money taken by store, category and month with all subtotals and the grand total."""
     t = _tables(spark, folder)

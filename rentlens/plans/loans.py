@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions import micros_between
+from rentlens.operators import dedup_by_key, group_prefix_sums
 from rentlens.plans.common import current_rentals, film_category_names
 
 MICROS_PER_DAY = 86_400_000_000
@@ -119,3 +120,44 @@ SELECT category_name, CAST(day AS INT) AS day, at_risk, returned,
        product(1 - returned / at_risk) OVER (PARTITION BY category_name ORDER BY day) AS still_out
 FROM counted WHERE at_risk > 0
 """
+
+
+def store_daily_stock(rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """How many of its copies every store holds, and how many were out on loan at the midnight that ended each day.
+
+    A copy's loans are added up over time from its checkouts and returns, so a copy
+    with several loans at once counts as out once, from the first checkout to the
+    last return.
+    """
+    copies = inventory.groupBy("store_id").agg(F.count("*").alias("copies"))
+    places = dedup_by_key(inventory.select("inventory_id", "store_id"), "inventory_id")
+    known = current_rentals(rental).where("inventory_id IS NOT NULL AND (return_date IS NULL OR return_date > rental_date)")
+    # midnights are numbered by the day they end; one belongs to a loan that begins at that instant
+    day_of = lambda moment: F.to_date(F.timestamp_add("MICROSECOND", F.lit(-1), moment))
+    out = known.select("inventory_id", day_of(F.col("rental_date")).alias("day"), F.lit(1).alias("loans"))
+    back = known.where("return_date IS NOT NULL").select("inventory_id", day_of(F.col("return_date")).alias("day"), F.lit(-1).alias("loans"))
+    totals = group_prefix_sums(out.union(back), ["inventory_id"], "day", "loans")
+    turned = totals.withColumn("change", (F.col("through") > 0).cast("int") - (F.col("before") > 0).cast("int")).where("change != 0")
+    changes = turned.join(places, "inventory_id").groupBy("store_id", "day").agg(F.sum("change").alias("change"))
+
+    end = lambda bound: rental.select(F.to_date(bound("rental_date"))).scalar()
+    days = copies.select("store_id", F.explode(F.sequence(end(F.min), end(F.max))).alias("day"), F.lit(True).alias("shown"))
+    every = changes.join(days, ["store_id", "day"], "full")
+    running = F.sum(F.coalesce("change", F.lit(0))).over(Window.partitionBy("store_id").orderBy("day"))
+    stock = every.withColumn("copies_out", running).where("shown").join(copies, "store_id")
+    return stock.select("store_id", "day", "copies", F.col("copies_out").cast("bigint").alias("copies_out"))
+
+
+STORE_DAILY_STOCK_SQL = f"""
+WITH {_CURRENT_RENTAL_CTE},
+days AS (SELECT CAST(unnest(generate_series(CAST(min(rental_date) AS DATE), CAST(max(rental_date) AS DATE), INTERVAL 1 DAY)) AS DATE) AS day FROM rental),
+copies AS (SELECT store_id, count(*) AS copies FROM inventory GROUP BY 1),
+out AS (
+  SELECT i.store_id, d.day, count(DISTINCT r.inventory_id) AS copies_out
+  FROM current_rental r JOIN (SELECT DISTINCT inventory_id, store_id FROM inventory) i ON r.inventory_id = i.inventory_id
+       JOIN days d ON r.rental_date <= d.day + INTERVAL 1 DAY AND (r.return_date IS NULL OR r.return_date > d.day + INTERVAL 1 DAY)
+  GROUP BY 1, 2
+)
+SELECT c.store_id, d.day, c.copies, coalesce(o.copies_out, 0) AS copies_out
+FROM copies c CROSS JOIN days d LEFT JOIN out o ON o.store_id = c.store_id AND o.day = d.day
+"""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentlens import jobs
-from rentlens.plans import snapshots, warehouse
+from rentlens.plans import clean, quality, snapshots, warehouse
 from rentlens.sources.published import PublishedTables
 from row_compare import same_rows
 from tiny_tables import SCHEMAS, tiny_tables
@@ -92,6 +92,66 @@ def test_facts_find_their_lookup_rows(spark):
     assert {r.store_id: r.city for r in published.read("store").collect()} == {1: "Avon", 2: "Bel-Air", 3: "Nowhere"}
 
 
+def plain_clean(rows: dict[str, list[dict]]) -> dict[str, int]:
+    """Reject rows with dangling references until none is left."""
+    ids = clean.IDS
+    while True:
+        known = {table: {row[key] for row in rows[table]} for table, key in ids.items()}
+        kept = {
+            table: [
+                row for row in listed
+                if all(row[c] is None or row[c] in known[parent] for c, parent in clean.references(table, list(row)).items())
+                and (table != "film" or row["film_id"] is not None)
+            ]
+            for table, listed in rows.items()
+        }
+        if {t: len(r) for t, r in kept.items()} == {t: len(r) for t, r in rows.items()}:
+            return {t: len(r) for t, r in rows.items()}
+        rows = kept
+
+
+def test_the_clean_database_is_the_largest_without_broken_references(spark, sf001):
+    folder = sf001.replace("sf0.01", "sf0.001")
+    report = {r["table"]: r for r in jobs.clean_database_build(spark, folder, "t_clean_database").collect()}
+    published = PublishedTables(spark, "t_clean_database")
+    rows = {}
+    for table in report:
+        source = spark.read.parquet(f"{folder}/{table}.parquet")
+        single = quality.rental_current_state(source) if table == "rental" else source.distinct()
+        rows[table] = [r.asDict() for r in single.collect()]
+        r = report[table]
+        assert r.rows_read == source.count() == r.rows_dropped + r.rows_rejected + r.rows_clean
+        assert published.read(table).columns == source.columns
+        assert published.read(f"rejected_{table}").where("reason IS NOT NULL").count() == r.rows_rejected
+    assert {t: r.rows_clean for t, r in report.items()} == plain_clean(rows)
+    assert sum(r.rows_rejected for r in report.values()) > 0
+    again = clean.build_clean_database(spark, {t: published.read(t) for t in report}, "t_clean_again").collect()
+    assert {r.rows_dropped + r.rows_rejected for r in again} == {0}
+
+
+def test_erasing_and_merging_leave_all_else_as_it_was(spark, sf001):
+    read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
+    erased = jobs.renter_data_erasure(spark, sf001, "t_erased")
+    gone = {r.customer_id for r in erased.collect()}
+    after = PublishedTables(spark, "t_erased")
+    assert gone and after.read("renter").columns == read("renter").columns
+    stays = ~F.col("customer_id").isin(gone)
+    assert same_rows(after.read("renter").where(stays).collect(), read("renter").where(stays).collect())
+    assert after.read("renter").where(~stays & F.coalesce("first_name", "last_name", "email").isNotNull()).count() == 0
+    homes = {r.address_id for r in erased.where("address_erased").collect()}
+    assert homes and after.read("address").count() == read("address").count()
+    blank = after.read("address").where(F.col("address_id").isin(homes))
+    assert blank.where(F.coalesce("address", "address2", "postal_code", "phone").isNotNull()).count() == 0
+
+    people = jobs.renter_account_merge(spark, sf001, "t_merged").collect()
+    merged = PublishedTables(spark, "t_merged")
+    assert merged.read("renter").count() == len(people) < read("renter").count()
+    for table in ("rental", "payment"):
+        assert same_rows(merged.read(table).drop("customer_id").collect(), read(table).drop("customer_id").collect())
+    joined = {i for p in people for i in p.account_ids if i != p.customer_id}
+    assert joined and merged.read("rental").where(F.col("customer_id").isin(joined)).count() == 0
+
+
 def test_reports_run_on_tables_in_memory(spark):
     tables = tiny_tables(spark)
     assert jobs.films_per_category(spark, tables).first().category_name == "Children"
