@@ -2,6 +2,7 @@
 
 Each module holds one operator over DataFrames: near-duplicate search over
 texts and embeddings, URL reputation, source mixing, benchmark
-decontamination, chat formatting, sharding, toxicity scores, archive audits
-and main-text extraction.
+decontamination, chat formatting, sharding, toxicity scores, archive audits,
+main-text extraction, repair of conversations, repeated passages and the alignment
+of tokenizers.
 """

@@ -181,6 +181,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all ``documents``, learned from the labels of four fifths of them.
 
     ``held_out`` marks the fifth (by a checksum of the id) whose labels were not used.
+    Every row gets a score, repeated ones the same; texts that are NULL or empty get
+    the base rate.
     """
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
