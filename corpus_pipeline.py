@@ -4,6 +4,10 @@ Reads the tables ``documents``, ``labels`` and ``benchmark`` of a folder. Each
 stage works on all documents that the one before it kept. Between stages the
 documents are written as Parquet under the session's checkpoint folder, so a
 lost executor never repeats more than one stage.
+
+Documents without text pass as clean and count as copies of each other. Repeated
+rows are copies too, NULLs in other columns change nothing, and empty tables give an
+empty corpus. Columns beside the usual ones are kept.
 """
 
 from __future__ import annotations

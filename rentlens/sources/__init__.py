@@ -13,6 +13,7 @@ from rentlens.sources.jdbc import (
     postgres_url,
     slice_options,
 )
+from rentlens.sources.published import PublishedTables
 
 __all__ = [
     "RENTAL_TABLES",
@@ -22,6 +23,7 @@ __all__ = [
     "read_table",
     "require_columns",
     "JdbcSource",
+    "PublishedTables",
     "postgres_url",
     "slice_options",
 ]

@@ -10,6 +10,7 @@ and projection run there rather than after a full transfer.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
@@ -58,6 +59,14 @@ class JdbcSource:
     fetchsize: int = 10_000
     extra: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def from_file(cls, path: str) -> JdbcSource:
+        """Settings of a PostgreSQL database from a JSON file with ``host``, ``dbname``, ``user``, ``password`` and ``port``."""
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        url = postgres_url(settings["host"], settings.get("port", 5432), settings["dbname"])
+        return cls(url, settings.get("user"), settings.get("password"), driver="org.postgresql.Driver")
+
     def options(self) -> dict[str, str]:
         opts = {"url": self.url, "fetchsize": str(self.fetchsize)}
         if self.user is not None:

@@ -42,6 +42,23 @@ def test_jdbc_settings_keep_credentials_out_of_repr():
     assert "not-a-real-secret" not in repr(source)
 
 
+def test_jdbc_settings_come_from_a_file(tmp_path):
+    # made-up credentials for the test
+    path = tmp_path / "settings.json"
+    path.write_text('{"host": "db.example", "dbname": "rentals", "user": "reader", "password": "not-a-real-secret", "port": 5433}')
+    source = JdbcSource.from_file(str(path))
+    assert source.url == "jdbc:postgresql://db.example:5433/rentals"
+    assert (source.options()["user"], source.options()["password"]) == ("reader", "not-a-real-secret")
+
+
+def test_a_rewritten_table_is_read_with_its_new_columns(spark, tmp_path):
+    path = f"{tmp_path}/film.parquet"
+    spark.range(3).write.parquet(path)
+    assert read_table(spark, str(tmp_path), "film", check=False).columns == ["id"]
+    spark.range(3).selectExpr("id", "'x' AS title").write.mode("overwrite").parquet(path)
+    assert read_table(spark, str(tmp_path), "film", check=False).columns == ["id", "title"]
+
+
 def test_extract_sql_quotes_its_literal():
     assert quality.film_extract_sql("PG-13") == "SELECT film_id, title, rental_rate FROM film WHERE rating = 'PG-13'"
     assert quality.film_extract_sql("O'Neil").endswith("'O''Neil'")
