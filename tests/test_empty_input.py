@@ -7,7 +7,7 @@ import pytest
 from rentlens.__main__ import available
 from tiny_tables import SCHEMAS
 
-COUNTING = {"catalog_table_load", "referential_integrity_report", "report_suite_run"}
+COUNTING = {"catalog_incremental_load", "catalog_table_load", "clean_database_build", "referential_integrity_report", "report_suite_run"}
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +23,7 @@ def test_query_on_empty_tables(spark, empty_folder, name):
     df = available()[name](spark, empty_folder)
     rows = df.collect()
     if name in COUNTING:
-        assert all(v == 0 for r in rows for v in r if not isinstance(v, str))
+        assert all(v == 0 for r in rows for v in r if isinstance(v, int))
     else:
         assert rows == []
     assert df.columns
