@@ -6,8 +6,8 @@ file in it, covers a narrow range of every column. Readers that filter on any of
 these columns can then skip most files.
 
 Shards hold equal numbers of rows. Ranks come from counts per grid cell and hash
-slice. A cell has one slice for so many rows, so slices stay small however many
-rows one cell holds.
+slice. The number of slices grows with a cell's rows, so slices stay small however
+many rows one cell holds.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from rentlens.operators.ordering import group_prefix_sums
 from rentlens.sources.tables import read_table
 
 BITS = 3
-SLICE_ROWS = 100_000
+#: A cell has so many slices at least, and one more for each SLICE_ROWS documents.
+LEAST_SLICES, SLICE_ROWS = 16, 100_000
 
 
 def hilbert_order(dimensions: int, bits: int) -> list[int]:
@@ -91,9 +92,9 @@ def shard(docs: DataFrame, dimensions: Mapping[str, Column], shards: int = 8, id
     id_hash = F.xxhash64(F.col(id_col))
     placed = docs.withColumn(curve, F.get(order, sum(coordinates, F.lit(0))))
     # one number per cell of the grid
-    slices = [1] * (1 << BITS * len(dimensions))
+    slices = [LEAST_SLICES] * (1 << BITS * len(dimensions))
     for row in placed.groupBy(curve).count().collect():
-        slices[row[0]] = row["count"] // SLICE_ROWS + 1
+        slices[row[0]] = LEAST_SLICES + row["count"] // SLICE_ROWS
     placed = placed.withColumn(at, F.pmod(id_hash, F.get(F.lit(slices), F.col(curve))).cast("int"))
 
     counts = cut_lineage(placed.groupBy(F.col(curve).alias("curve"), F.col(at).alias("slice")).agg(F.count("*").alias("rows")))
@@ -106,7 +107,7 @@ def shard(docs: DataFrame, dimensions: Mapping[str, Column], shards: int = 8, id
     )
     total = F.lit(counts.agg(F.sum("rows")).first()[0] or 1)
 
-    # one row for each cell and each SLICE_ROWS documents
+    # LEAST_SLICES rows for each cell, and one for each SLICE_ROWS documents
     ranged = placed.repartitionByRange(curve, at).join(F.broadcast(starts), [curve, at])
     ranged = ranged.withColumn(copy, F.row_number().over(Window.partitionBy(curve, at, id_col).orderBy(id_hash)))
     within = Window.partitionBy(curve, at).orderBy(copy, id_hash, id_col)
