@@ -136,6 +136,12 @@ def test_split_join_equals_a_plain_join_on_hot_and_missing_keys(spark, how):
     assert sorted(map(str, got.collect())) == sorted(map(str, plain.collect()))
 
 
+def test_split_join_never_broadcasts_repeated_rows(spark):
+    lookup = spark.range(3).withColumnRenamed("id", "k")
+    joined = split_join(spark.range(9).withColumn("k", F.col("id") % 3), lookup, "k", "id")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_order_statistics_without_groups(spark):
     values = [5, 3, 9, 3, 1, 7, 7, 2]
     df = spark.createDataFrame([(v,) for v in values], "v int")

@@ -6,6 +6,8 @@ import pytest
 
 from rentlens import jobs
 from rentlens.__main__ import available
+from rentlens.plans import ml, quality, stock, warehouse
+from rentlens.sources import Catalog
 
 
 def plan(df) -> str:
@@ -72,3 +74,13 @@ def test_every_plan_is_join_keyed_and_jvm_only(spark, data_root_sf0001, name):
 @pytest.fixture(scope="module")
 def data_root_sf0001(sf001):
     return sf001.replace("sf0.01", "sf0.001")
+
+
+def joins_in_parts(df) -> set[str]:
+    """The kinds of join that meet lookup rows repeated for each part."""
+    return {line.split("[")[0].split()[-1] for line in plan(df).splitlines() if "Join [" in line and "_part#" in line}
+
+
+def test_late_return_examples_do_not_broadcast_all_renters(spark, sf001):
+    t = Catalog(spark, sf001)
+    assert joins_in_parts(ml.late_return_examples(t["rental"], t["inventory"], t["film"], t["renter"])) == {"SortMergeJoin"}
