@@ -84,3 +84,8 @@ def joins_in_parts(df) -> set[str]:
 def test_late_return_examples_do_not_broadcast_all_renters(spark, sf001):
     t = Catalog(spark, sf001)
     assert joins_in_parts(ml.late_return_examples(t["rental"], t["inventory"], t["film"], t["renter"])) == {"SortMergeJoin"}
+
+
+def test_validation_does_not_broadcast_all_copies_and_renters(spark, sf001):
+    t = Catalog(spark, sf001)
+    assert joins_in_parts(quality.rental_validation(t["rental"], t["inventory"], t["renter"])) == {"SortMergeJoin"}
