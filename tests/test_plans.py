@@ -89,3 +89,8 @@ def test_late_return_examples_do_not_broadcast_all_renters(spark, sf001):
 def test_validation_does_not_broadcast_all_copies_and_renters(spark, sf001):
     t = Catalog(spark, sf001)
     assert joins_in_parts(quality.rental_validation(t["rental"], t["inventory"], t["renter"])) == {"SortMergeJoin"}
+
+
+def test_store_demand_does_not_broadcast_all_renters(spark, sf001):
+    t = Catalog(spark, sf001)
+    assert joins_in_parts(stock.film_store_demand(t["inventory"], t["rental"], t["renter"])) == {"SortMergeJoin"}
