@@ -94,3 +94,9 @@ def test_validation_does_not_broadcast_all_copies_and_renters(spark, sf001):
 def test_store_demand_does_not_broadcast_all_renters(spark, sf001):
     t = Catalog(spark, sf001)
     assert joins_in_parts(stock.film_store_demand(t["inventory"], t["rental"], t["renter"])) == {"SortMergeJoin"}
+
+
+def test_rental_facts_do_not_broadcast_all_renters(spark, sf001):
+    t = Catalog(spark, sf001)
+    renters = t["renter"].withColumnRenamed("email", "home_city")
+    assert joins_in_parts(warehouse.rental_facts(t["rental"], t["payment"], t["inventory"], renters)) == {"SortMergeJoin"}
