@@ -139,3 +139,20 @@ def test_bundles_equal_a_count_of_all_sets(spark):
     assert got == {s: n for s, n in sets.items() if n >= 5}
     assert got and max(map(len, got)) > 3
     assert network.film_bundles(rental_rows(spark, rows), inventory, min_support=100).collect() == []
+
+
+def test_bundle_search_gets_only_films_in_two_frequent_pairs(spark, monkeypatch):
+    searched = []
+
+    class Recorded(network.FPGrowth):
+        def fit(self, baskets):
+            searched.extend(film for row in baskets.collect() for film in row.films)
+            return super().fit(baskets)
+
+    monkeypatch.setattr(network, "FPGrowth", Recorded)
+    # films 1 to 3 are a bundle; 4 and 5 are only a pair, and nobody shares the others
+    rented = [(who, film) for who in range(6) for film in (1, 2, 3, 10 + who)] + [(who, film) for who in range(6, 12) for film in (4, 5, 10 + who)]
+    inventory = spark.createDataFrame([(f, f, 1, T0) for f in range(1, 30)], SCHEMAS["inventory"])
+    rental = rental_rows(spark, [(r, film, who, r, None) for r, (who, film) in enumerate(rented)])
+    assert [tuple(r) for r in network.film_bundles(rental, inventory, min_support=5).collect()] == [([1, 2, 3], 6)]
+    assert set(searched) == {1, 2, 3}
