@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+from rentlens.operators import co_occurrence_pairs
 from rentlens.plans import catalog, loans, network, stock
 from tiny_tables import SCHEMAS
 
@@ -156,3 +157,19 @@ def test_bundle_search_gets_only_films_in_two_frequent_pairs(spark, monkeypatch)
     rental = rental_rows(spark, [(r, film, who, r, None) for r, (who, film) in enumerate(rented)])
     assert [tuple(r) for r in network.film_bundles(rental, inventory, min_support=5).collect()] == [([1, 2, 3], 6)]
     assert set(searched) == {1, 2, 3}
+
+
+def test_films_that_share_only_a_house_account_are_no_candidates(spark, monkeypatch):
+    found = []
+
+    def recorded(*args):
+        found.append(co_occurrence_pairs(*args))
+        return found[-1]
+
+    monkeypatch.setattr(network, "co_occurrence_pairs", recorded)
+    # renter 0 rented every film, and each film has one more renter; films 1 and 2 have the same
+    rented = [(0, film) for film in range(1, 80)] + [(max(film, 2), film) for film in range(1, 80)]
+    inventory = spark.createDataFrame([(f, f, 1, T0) for f in range(1, 80)], SCHEMAS["inventory"])
+    rental = rental_rows(spark, [(r, film, who, r, None) for r, (who, film) in enumerate(rented)])
+    assert [tuple(r) for r in network.similar_films_minhash(rental, inventory).collect()] == [(1, 2, 1.0)]
+    assert [(r.film_a, r.film_b) for r in found[0].collect()] == [(1, 2)]
