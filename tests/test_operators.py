@@ -125,6 +125,13 @@ def test_top_values_keeps_everyone_at_the_cut(spark, k, expected):
     assert top_values(df.where("id = 6"), k, "score").count() == 0
 
 
+def test_pairs_are_listed_only_after_the_last_shuffle(spark):
+    links = spark.range(50).select((F.col("id") % 5).alias("grp"), F.col("id").alias("item"))
+    text = co_occurrence_pairs(links, "grp", "item")._jdf.queryExecution().executedPlan().toString()
+    # a plan starts with its last step
+    assert text.index("Generate explode") < text.index("Exchange")
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_split_join_equals_a_plain_join_on_hot_and_missing_keys(spark, how):
     keys = [1] * 200 + [None] * 50 + [2, 3, 3, 4]
