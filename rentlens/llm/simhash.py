@@ -11,8 +11,7 @@ never exceeds the number of differing bits. The segments are dealt into
 ``max_bits // 3 + 1`` bands, so a linked pair is at most two steps apart in some
 band. Each band is a grid whose cells are its count vectors. A fingerprint is
 listed in its own cell and in those one step away, so two that are two steps apart
-meet half-way. Every pair that meets is verified on the full fingerprints inside
-the join.
+meet half-way. Links are always verified on the full fingerprints.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentlens.llm.columns import spare_names
@@ -34,6 +33,8 @@ SEGMENTS = 32
 LOW_BITS = 0x5555555555555555
 HASH_SEED = 42
 CHUNK = 1 << 16
+#: Up to so many members of a cell are all compared with each other.
+FEW = 16
 
 
 def _count_bits(hashes: np.ndarray) -> np.ndarray:
@@ -97,30 +98,27 @@ def _signed(bits: int) -> Column:
     return F.lit(bits - (1 << 64) if bits >> 63 else bits).cast("long")
 
 
-def meetings(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs ``low < high`` of the distinct values in ``prints.fingerprint`` that share a cell, perhaps several times."""
+def in_cells(prints: DataFrame, max_bits: int, near: bool = True) -> DataFrame:
+    """List each value of ``prints.fingerprint`` by ``band`` under its ``cell`` and, if ``near``, those one step away."""
     bands = max_bits // 3 + 1
-    apart = max_bits // bands
     counted = prints.select("fingerprint", _bit_counts(F.col("fingerprint")).alias("counts"))
-    near, own = [], []
+    sides = []
     for band in range(bands):
         segments = range(band, SEGMENTS, bands)
         cell = F.col("counts").bitwiseAND(_signed(sum(3 << 2 * s for s in segments)))
-        steps = []
-        for s in segments:
+        cells = [cell]
+        for s in segments if near else ():
             count = F.shiftrightunsigned("counts", 2 * s).bitwiseAND(F.lit(3))
             # flipping the low bit moves a count between 0 and 1, flipping both between 1 and 2
-            steps.append(F.when(count < 2, cell.bitwiseXOR(_signed(1 << 2 * s))))
-            steps.append(F.when(count > 0, cell.bitwiseXOR(_signed(3 << 2 * s))))
-        for sides, reach in ((near, apart > 0), (own, apart > 1)):
-            cells = F.array_compact(F.array(cell, *steps)) if reach else F.array(cell)
-            sides.append(F.struct(F.lit(band).alias("band"), cells.alias("cells")))
+            cells.append(F.when(count < 2, cell.bitwiseXOR(_signed(1 << 2 * s))))
+            cells.append(F.when(count > 0, cell.bitwiseXOR(_signed(3 << 2 * s))))
+        sides.append(F.struct(F.lit(band).alias("band"), F.array_compact(F.array(*cells)).alias("cells")))
+    at = counted.select("fingerprint", F.explode(F.array(*sides)).alias("at"))
+    return at.select("fingerprint", "at.band", F.explode("at.cells").alias("cell"))
 
-    def listed(name: str, cells: list[Column]) -> DataFrame:
-        at = counted.select(F.col("fingerprint").alias(name), F.explode(F.array(*cells)).alias("at"))
-        return at.select(name, "at.band", F.explode("at.cells").alias("cell"))
 
-    return listed("low", own).join(listed("high", near), ["band", "cell"]).where("low < high").select("low", "high")
+def _close(one: str, other: str, max_bits: int) -> Column:
+    return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) <= max_bits
 
 
 def linked_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
@@ -128,14 +126,41 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 
     A pair may appear once for each cell in which it meets.
     """
-    return meetings(prints, max_bits).where(F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_bits)
+    apart = max_bits // (max_bits // 3 + 1)
+    own = in_cells(prints, max_bits, near=apart > 1).withColumnRenamed("fingerprint", "low")
+    near = in_cells(prints, max_bits, near=apart > 0).withColumnRenamed("fingerprint", "high")
+    met = own.join(near, ["band", "cell"]).where("low < high")
+    return met.where(_close("low", "high", max_bits)).select("low", "high")
+
+
+def _pairs_in_cells(members: DataFrame) -> DataFrame:
+    """Pairs of ``low`` and ``high`` rows of ``members`` that share a cell and have components in this order."""
+    member = F.struct("fingerprint", "component")
+    low, high = (members.select("band", "cell", member.alias(side)) for side in ("low", "high"))
+    return low.join(high, ["band", "cell"]).where("low.component < high.component")
 
 
 def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Map each fingerprint that has links to the ``component`` it belongs to."""
-    return connected_components(linked_fingerprints(prints, max_bits), "low", "high").select(
-        F.col("node").alias("fingerprint"), "component"
-    )
+    """Map each fingerprint that has links to the ``component`` it belongs to.
+
+    Many near copies of one text have a link for almost every pair, and few of those
+    links are needed to connect them. So in a cell with more than ``FEW`` members, they
+    are first compared with its smallest and largest only. Then pairs are searched for
+    links between the groups found so far, which adds what the first step has missed.
+    """
+    cell = Window.partitionBy("band", "cell")
+    ends = {"members": F.count("*").over(cell), "first": F.min("fingerprint").over(cell), "last": F.max("fingerprint").over(cell)}
+    met = cut_lineage(in_cells(prints, max_bits).withColumns(ends).where("members > 1"))
+    close = _close("low.fingerprint", "high.fingerprint", max_bits)
+    few = _pairs_in_cells(met.where(F.col("members") <= FEW).withColumn("component", F.col("fingerprint")))
+    many = met.where(F.col("members") > FEW)
+    to_ends = many.select("fingerprint", F.explode(F.array("first", "last")).alias("end")).where(_close("fingerprint", "end", max_bits))
+    found = few.where(close).select("low.fingerprint", F.col("high.fingerprint").alias("end")).union(to_ends)
+    joined = cut_lineage(connected_components(found, "fingerprint", "end"))
+    grouped = many.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    between = _pairs_in_cells(grouped.withColumn("component", F.coalesce("component", "fingerprint"))).where(close)
+    links = joined.union(between.select("low.component", "high.component"))
+    return connected_components(links, "node", "component").withColumnRenamed("node", "fingerprint")
 
 
 def near_duplicates(

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 import xxhash
 
 from rentlens.llm import simhash
@@ -63,6 +64,30 @@ def test_close_fingerprints_are_all_found(spark, frame):
     assert {tuple(r) for r in got.collect()} == expected
 
 
+def test_near_copies_are_connected_without_a_row_per_pair(spark, frame):
+    rng = random.Random(3)
+    base = rng.getrandbits(62)
+    prints = sorted({base ^ sum(1 << b for b in rng.sample(range(62), rng.choice([1, 2, 3, 5]))) for _ in range(400)})
+    group = {p: p for p in prints}
+    for a in prints:
+        for b in prints:
+            if (a ^ b).bit_count() <= 4 and group[a] != group[b]:
+                old, new = sorted((group[a], group[b]), reverse=True)
+                group = {p: new if g == old else g for p, g in group.items()}
+    links = []
+
+    def noted(found, left, right, connect=simhash.connected_components):
+        links.append(found.count())
+        return connect(found, left, right)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(simhash, "connected_components", noted)
+        got = dict(map(tuple, simhash._groups(frame([(p,) for p in prints], "fingerprint long"), 4).collect()))
+    assert {p: got.get(p, p) for p in prints} == group
+    all_pairs = simhash.linked_fingerprints(frame([(p,) for p in prints], "fingerprint long")).count()
+    assert links and max(links) < all_pairs / 4
+
+
 def test_one_document_of_each_group_stays_with_all_columns(frame):
     long = " ".join(f"word{i}" for i in range(300))
     rows = [(3, long, "a"), (2, long + " end", "b"), (2, long + " end", "b"), (None, long, "c"), (7, "other text", None), (None, None, None)]
