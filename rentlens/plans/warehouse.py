@@ -16,10 +16,14 @@ FACT = "rental_fact"
 
 
 def with_city(places: DataFrame, key: str, address: DataFrame, city: DataFrame, name: str) -> DataFrame:
-    """One row of ``places`` per ``key`` with the ``name`` of the city of its address, NULL where either is unknown."""
+    """One row of ``places`` per ``key`` with the ``name`` of the city of its address, NULL where either is unknown.
+
+    Addresses are never broadcast: the two columns read here are a small part of their
+    files, by which Spark estimates their size, so it would broadcast millions of rows.
+    """
     cities = dedup_by_key(city.select("city_id", F.col("city").alias(name)), "city_id")
     addresses = dedup_by_key(address.select("address_id", "city_id"), "address_id").join(cities, "city_id")
-    return dedup_by_key(places, key).join(addresses.drop("city_id"), "address_id", "left")
+    return dedup_by_key(places, key).join(addresses.drop("city_id").hint("merge"), "address_id", "left")
 
 
 def rental_facts(rental: DataFrame, payment: DataFrame, inventory: DataFrame, renters: DataFrame) -> DataFrame:

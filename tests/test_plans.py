@@ -100,3 +100,9 @@ def test_rental_facts_do_not_broadcast_all_renters(spark, sf001):
     t = Catalog(spark, sf001)
     renters = t["renter"].withColumnRenamed("email", "home_city")
     assert joins_in_parts(warehouse.rental_facts(t["rental"], t["payment"], t["inventory"], renters)) == {"SortMergeJoin"}
+
+
+def test_home_cities_do_not_broadcast_all_addresses(spark, sf001):
+    t = Catalog(spark, sf001)
+    text = plan(warehouse.with_city(t["renter"], "customer_id", t["address"], t["city"], "home_city"))
+    assert [line.split("Join [")[0].split()[-1] for line in text.splitlines() if "Join [address_id#" in line] == ["SortMerge"]
